@@ -8,6 +8,7 @@ Arrow batches, with the model loaded once per Python worker.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from typing import Callable
 
 import numpy as np
@@ -75,37 +76,38 @@ IMAGENET_STD = (0.229, 0.224, 0.225)
 PREPARED_SCHEMA = T.StructType([
     T.StructField("media_id", T.StringType()),
     T.StructField("frame_idx", T.LongType()),
-    T.StructField("tensor", T.ArrayType(T.FloatType())),
     T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("channel_mean", T.ArrayType(T.DoubleType())),
+    T.StructField("channel_std", T.ArrayType(T.DoubleType())),
+    T.StructField("tensor", T.ArrayType(T.FloatType())),
 ])
 
 
-def _resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-    """Antialiased bilinear resize of an HxWxC float image (triangle filter).
+@lru_cache(maxsize=64)
+def _resize_weights(in_size: int, out_size: int) -> np.ndarray:
+    """(out x in) triangle-filter weights; the support widens when shrinking."""
+    scale = in_size / out_size
+    support = max(scale, 1.0)
+    centers = (np.arange(out_size) + 0.5) * scale
+    lo = np.floor(centers - support).astype(int)
+    taps = int(np.ceil(2 * support)) + 2
+    idx = lo[:, None] + np.arange(taps)[None, :]
+    dist = (idx + 0.5 - centers[:, None]) / support
+    w = np.clip(1.0 - np.abs(dist), 0.0, None)
+    w = np.where((idx >= 0) & (idx < in_size), w, 0.0)
+    w /= w.sum(axis=1, keepdims=True)
+    m = np.zeros((out_size, in_size))
+    rows = np.repeat(np.arange(out_size), taps)
+    np.add.at(m, (rows, np.clip(idx, 0, in_size - 1).ravel()), w.ravel())
+    return m
 
-    When shrinking, the filter support widens by the scale factor, which is
-    what antialiasing resizers do; when enlarging it is plain bilinear.
-    """
-    def weights(in_size: int, out_size: int) -> np.ndarray:
-        scale = in_size / out_size
-        support = max(scale, 1.0)
-        centers = (np.arange(out_size) + 0.5) * scale
-        lo = np.floor(centers - support).astype(int)
-        taps = int(np.ceil(2 * support)) + 2
-        idx = lo[:, None] + np.arange(taps)[None, :]
-        dist = (idx + 0.5 - centers[:, None]) / support
-        w = np.clip(1.0 - np.abs(dist), 0.0, None)
-        valid = (idx >= 0) & (idx < in_size)
-        w = np.where(valid, w, 0.0)
-        w /= w.sum(axis=1, keepdims=True)
-        m = np.zeros((out_size, in_size))
-        rows = np.repeat(np.arange(out_size), taps)
-        np.add.at(m, (rows, np.clip(idx, 0, in_size - 1).ravel()), w.ravel())
-        return m
-
-    wy = weights(img.shape[0], out_h)
-    wx = weights(img.shape[1], out_w)
-    return np.einsum("oh,hwc,pw->opc", wy, img, wx)
+
+def _resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Antialiased bilinear resize of an HxWxC float image (separable, two products)."""
+    h, w, c = img.shape
+    rows = _resize_weights(h, out_h) @ img.reshape(h, w * c)            # out_h x (w*c)
+    cols = _resize_weights(w, out_w) @ rows.reshape(out_h, w, c).transpose(1, 0, 2).reshape(w, -1)
+    return cols.reshape(out_w, out_h, c).transpose(1, 0, 2)
 
 
 def prepare_image(rgb: np.ndarray, resize_short: int = 256, crop: int = 224) -> np.ndarray:
@@ -143,68 +145,103 @@ def decode_pixels(width: int, height: int, channels: int, data: bytes,
 
 
 def prepare_frames(images: DataFrame, resize_short: int = 256, crop: int = 224,
-                   order: str = "rgb") -> DataFrame:
-    """Model-ready tensors from decoded frames.
+                   order: str = "rgb", keep_tensor: bool = True) -> DataFrame:
+    """Model-ready tensors from decoded frames, with per-channel statistics.
 
     ``images``: media_id, frame_idx, width, height, n_channels, data (raw
     interleaved 8-bit pixels; ``order='bgr'`` for Spark's image source).
-    Filter and sample frames before this step: Catalyst cannot push
-    predicates through Python.
+    ``keep_tensor=False`` returns only shapes and channel statistics, for
+    checking a preprocessing run without moving 600 KB per frame.  Filter
+    and sample frames before this step: Catalyst cannot push predicates
+    through Python.
     """
     cols = images.select("media_id", "frame_idx", "width", "height", "n_channels", "data")
 
     def run(batches):
         for pdf in batches:
-            tensors, shapes = [], []
+            shapes, means, stds, tensors = [], [], [], []
             for w, h, c, data in zip(pdf.width, pdf.height, pdf.n_channels, pdf.data):
                 t = prepare_image(decode_pixels(int(w), int(h), int(c), data, order),
                                   resize_short, crop)
-                tensors.append(t.ravel())
                 shapes.append(list(t.shape))
+                means.append(t.mean(axis=(1, 2)).astype(float).tolist())
+                stds.append(t.std(axis=(1, 2)).astype(float).tolist())
+                tensors.append(t.ravel() if keep_tensor else None)
             yield pd.DataFrame({"media_id": pdf.media_id, "frame_idx": pdf.frame_idx,
-                                "tensor": tensors, "shape": shapes})
+                                "shape": shapes, "channel_mean": means, "channel_std": stds,
+                                "tensor": tensors})
 
     return cols.mapInPandas(run, PREPARED_SCHEMA)
 
 
+EMBEDDED_SCHEMA = T.StructType([
+    T.StructField("media_id", T.StringType()),
+    T.StructField("frame_idx", T.LongType()),
+    T.StructField("embedding", T.ArrayType(T.FloatType())),
+])
+
+
+def _run_model(model, tensors: list, dim: int) -> list:
+    """Run a model over tensors grouped by shape; returns one vector per tensor."""
+    out = [None] * len(tensors)
+    groups: dict = {}
+    for i, t in enumerate(tensors):
+        groups.setdefault(t.shape, []).append(i)
+    for _, idx in groups.items():
+        y = np.asarray(model(np.stack([tensors[i] for i in idx])), dtype=np.float32)
+        if y.shape != (len(idx), dim):
+            raise ValueError(f"model returned shape {y.shape}, expected {(len(idx), dim)}")
+        for j, i in enumerate(idx):
+            out[i] = y[j]
+    return out
+
+
+def embed_images(images: DataFrame, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],
+                 dim: int, resize_short: int = 224, crop: int = 224, order: str = "rgb") -> DataFrame:
+    """Prepare and embed frames in one Python pass, so pixels never cross a shuffle.
+
+    ``model_factory`` is called once per Python worker and returns a function
+    mapping a batch (N x 3 x crop x crop float32) to features (N x dim).
+    """
+    holder: dict = {}
+
+    def run(batches):
+        if "model" not in holder:
+            holder["model"] = model_factory()
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            tensors = [prepare_image(decode_pixels(int(w), int(h), int(c), d, order),
+                                     resize_short, crop)
+                       for w, h, c, d in zip(pdf.width, pdf.height, pdf.n_channels, pdf.data)]
+            yield pd.DataFrame({"media_id": pdf.media_id, "frame_idx": pdf.frame_idx,
+                                "embedding": _run_model(holder["model"], tensors, dim)})
+
+    return (images.select("media_id", "frame_idx", "width", "height", "n_channels", "data")
+            .mapInPandas(run, EMBEDDED_SCHEMA))
+
+
 def embed_frames(prepared: DataFrame, model_factory: Callable[[], Callable[[np.ndarray], np.ndarray]],
                  dim: int) -> DataFrame:
-    """Run a caller-supplied image model on every prepared frame.
+    """Run a caller-supplied image model on prepared tensors (with ``tensor`` kept).
 
     ``model_factory`` is called once per Python worker and returns a function
-    mapping a batch (N x C x H x W float32) to features (N x dim).  Rows with
-    a different tensor shape than the batch's first are run separately.
+    mapping a batch (N x C x H x W float32) to features (N x dim).
     """
-    schema = T.StructType([
-        T.StructField("media_id", T.StringType()),
-        T.StructField("frame_idx", T.LongType()),
-        T.StructField("embedding", T.ArrayType(T.FloatType())),
-    ])
     holder: dict = {}
 
     def run(batches):
         if "model" not in holder:
             holder["model"] = model_factory()
-        model = holder["model"]
         for pdf in batches:
             if pdf.empty:
                 continue
-            out = [None] * len(pdf)
-            groups: dict = {}
-            for i, shape in enumerate(pdf["shape"]):
-                groups.setdefault(tuple(int(s) for s in shape), []).append(i)
-            for shape, idx in groups.items():
-                x = np.stack([np.asarray(pdf["tensor"].iloc[i], dtype=np.float32).reshape(shape)
-                              for i in idx])
-                y = np.asarray(model(x), dtype=np.float32)
-                if y.shape != (len(idx), dim):
-                    raise ValueError(f"model returned shape {y.shape}, expected {(len(idx), dim)}")
-                for j, i in enumerate(idx):
-                    out[i] = y[j]
+            tensors = [np.asarray(t, dtype=np.float32).reshape([int(s) for s in shape])
+                       for t, shape in zip(pdf["tensor"], pdf["shape"])]
             yield pd.DataFrame({"media_id": pdf.media_id, "frame_idx": pdf.frame_idx,
-                                "embedding": out})
+                                "embedding": _run_model(holder["model"], tensors, dim)})
 
-    return prepared.select("media_id", "frame_idx", "tensor", "shape").mapInPandas(run, schema)
+    return prepared.select("media_id", "frame_idx", "tensor", "shape").mapInPandas(run, EMBEDDED_SCHEMA)
 
 
 def recognize_frames(images: DataFrame,

@@ -49,3 +49,25 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession, scratch_dir: str, package_dir: str | None = None) -> str:
+    """Zip a package (by default this one) into ``scratch_dir`` and add it to
+    the Python path of every executor, for clusters where it is not installed.
+
+    Returns the path of the zip.  Installing the package in the executors'
+    Python environment makes this unnecessary.
+    """
+    import os
+    import zipfile
+
+    root = package_dir or os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(scratch_dir, os.path.basename(root.rstrip("/")) + ".zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    return target
