@@ -107,7 +107,8 @@ def upload_sessions(videos: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return numbered.groupBy("uploader", "session_no").agg(
         F.min("uploaded_at").alias("session_start"), F.max("uploaded_at").alias("session_end"),
         F.count(F.lit(1)).alias("n_videos"),
-        F.sum("duration_ms").cast("bigint").alias("total_ms"))
+        # Sum of the known lengths; a session of unknown lengths sums to 0.
+        F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("total_ms"))
 
 
 def frame_norm_quantiles(frames: DataFrame, videos: DataFrame, accuracy: int = 10_000) -> DataFrame:
