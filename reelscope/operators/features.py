@@ -17,7 +17,11 @@ from reelscope.operators.text import segment_texts, tfidf_vectors
 from reelscope.operators.timeline import fixed_segments
 
 SEGMENT_KEYS = ["media_id", "start_ms", "end_ms"]
-EMBED_ZERO = F.array_repeat(F.lit(0.0), 16)
+
+
+def zero_vector(dim: int = 16):
+    """A column holding ``dim`` zeros (built per call: columns need a session)."""
+    return F.array_repeat(F.lit(0.0), dim)
 
 
 def segment_features(ranges: DataFrame, frames: DataFrame, frame_text: DataFrame,
@@ -189,6 +193,6 @@ def padded_mean_pool(ok: DataFrame, frames: DataFrame, batch_size: int = 8) -> D
     sums = _video_frame_sums(frames).select("media_id", "_sum")
     return (lens.join(sums, "media_id", "left")
             .select("ann_id", "batch_id", "padded_len",
-                    F.when((F.col("padded_len") == 0) | F.col("_sum").isNull(), EMBED_ZERO)
+                    F.when((F.col("padded_len") == 0) | F.col("_sum").isNull(), zero_vector())
                     .otherwise(F.transform("_sum", lambda v: v / F.col("padded_len")))
                     .alias("image_vec")))
