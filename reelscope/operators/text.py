@@ -75,7 +75,8 @@ def attach_text(annotations: DataFrame, frame_text: DataFrame) -> DataFrame:
 
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
-               "emptyValue": '""'}
+               "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 ATTACHED_SCHEMA = T.StructType([
     T.StructField("ann_id", T.LongType()),
@@ -94,8 +95,10 @@ def write_attached_csv(attached: DataFrame, path: str) -> None:
 
 def read_attached_csv(spark, path: str) -> DataFrame:
     """Read :func:`write_attached_csv` output; a quoted empty text stays ''."""
+    # An unquoted empty field is NULL and a quoted one (""), the empty text.
+    # The null marker must differ from "" or both would read back as NULL.
     return (spark.read.schema(ATTACHED_SCHEMA).options(**CSV_OPTIONS)
-            .option("emptyValue", "").csv(path))
+            .option("emptyValue", "").option("nullValue", "\u0000").csv(path))
 
 
 def segment_texts(ranges: DataFrame, frames: DataFrame, frame_text: DataFrame) -> DataFrame:
