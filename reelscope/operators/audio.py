@@ -20,6 +20,7 @@ from pyspark.sql.functions import pandas_udf
 
 from reelscope.functions.vectors import mean_vector
 from reelscope.operators import dsp
+from reelscope.session import materialize, task_slots
 
 CHUNK_FRAMES = 4096
 MARGIN_FRAMES = 2048     # neighbour context: FFT half-frame and resampler support
@@ -133,14 +134,19 @@ def with_neighbours(grid: DataFrame, margin: int = MARGIN_FRAMES,
                             F.expr("substring(pcm, 1, channels * 2 * %d)" % margin))
                      .otherwise(silent).alias("data")),
         )).alias("p"))
-    grouped = (pieces.filter((F.col("p.target") >= 0) & (F.col("p.target") <= F.col("last_chunk")))
-               .groupBy("media_id", F.col("p.target").alias("chunk_idx"))
+    # The explicit partition count keeps the FFT and resampling work that
+    # follows spread over all task slots (see task_slots).
+    flat = (pieces.filter((F.col("p.target") >= 0) & (F.col("p.target") <= F.col("last_chunk")))
+            .select("media_id", F.col("p.target").alias("chunk_idx"), "sample_rate", "channels",
+                    "last_chunk", F.col("p.role").alias("role"), F.col("p.data").alias("data"))
+            .repartition(task_slots(grid.sparkSession), "media_id", "chunk_idx"))
+    grouped = (flat.groupBy("media_id", "chunk_idx")
                .agg(F.first("sample_rate").alias("sample_rate"),
                     F.first("channels").alias("channels"),
                     F.first("last_chunk").alias("last_chunk"),
-                    F.max(F.when(F.col("p.role") == 0, F.col("p.data"))).alias("pcm"),
-                    F.max(F.when(F.col("p.role") == -1, F.col("p.data"))).alias("prev_tail"),
-                    F.max(F.when(F.col("p.role") == 1, F.col("p.data"))).alias("next_head")))
+                    F.max(F.when(F.col("role") == 0, F.col("data"))).alias("pcm"),
+                    F.max(F.when(F.col("role") == -1, F.col("data"))).alias("prev_tail"),
+                    F.max(F.when(F.col("role") == 1, F.col("data"))).alias("next_head")))
     return grouped.withColumn("first_sample", F.col("chunk_idx") * chunk_frames)
 
 
@@ -179,7 +185,7 @@ def _conform(batches, chunk_frames=CHUNK_FRAMES, margin=MARGIN_FRAMES, rate=dsp.
             if j1 <= j0:
                 continue
             j = np.arange(j0, j1, dtype=np.int64)
-            y = dsp.resample_points(sig, base, j * (sr / rate), sr, rate)
+            y = dsp.resample_at(sig, base, j, sr, rate)
             q = dsp.quantize16(y)
             # Split at fixed 16 kHz chunk boundaries for the output layout.
             k0, k1 = j0 // chunk_frames, (j1 - 1) // chunk_frames
@@ -275,21 +281,23 @@ def _hop_tasks(neighbours: DataFrame, cuts: DataFrame) -> DataFrame:
     """Pair each cut ``[lo, hi)`` with the chunks holding its hop centres.
 
     ``cuts``: media_id, start_ms, end_ms, lo, hi (absolute samples, hi
-    clipped to the signal's end).  Hop t is centred at ``lo + 512 t`` for
+    clipped to the signal's end) and ``_last``, the video's last chunk.
+    Hop t is centred at ``lo + 512 t`` for
     t = 0 .. (hi - lo) DIV 512, and is computed by the chunk holding its
     centre (the last chunk also takes centres at the very end).
     """
     c = (cuts.withColumn("n_hops_total", F.floor((F.col("hi") - F.col("lo")) / dsp.HOP) + 1)
          .withColumn("origin", F.col("lo"))
          .withColumn("first_chunk", F.floor(F.col("lo") / CHUNK_FRAMES).cast("bigint")))
-    last = neighbours.groupBy("media_id").agg(F.max("chunk_idx").alias("_last"))
-    c = (c.join(last, "media_id")
-         .withColumn("chunk_idx", F.explode(F.sequence(
+    c = (c.withColumn("chunk_idx", F.explode(F.sequence(
              F.col("first_chunk"),
              F.greatest(F.col("first_chunk"), F.least(
                  F.floor((F.col("origin") + dsp.HOP * (F.col("n_hops_total") - 1)) / CHUNK_FRAMES),
                  F.col("_last")).cast("bigint")))))
-         .drop("_last"))
+         .drop("_last")
+         .repartition(task_slots(cuts.sparkSession), "media_id", "chunk_idx"))
+    # Both sides now hash-partitioned alike: the join adds no exchange and the
+    # spectra run in task_slots partitions.
     return c.join(neighbours, ["media_id", "chunk_idx"])
 
 
@@ -301,24 +309,55 @@ def _spectra(neighbours: DataFrame, cuts: DataFrame, n_mels: int, as_db: bool) -
     return tasks.mapInPandas(lambda it: _hop_rows(it, n_mels, as_db), _HOP_SCHEMA)
 
 
+def conformed_extent(audio: DataFrame, rate: int = dsp.TARGET_RATE) -> DataFrame:
+    """Length and last chunk of each video's signal once converted to ``rate``.
+
+    Computed from the stored chunk lengths alone (no decoding), so jobs that
+    need the extent do not read the converted signal a second time.
+    """
+    end = F.max(F.col("first_sample") + F.length("pcm") / (2 * F.col("channels")))
+    layout = unique_chunks(audio).groupBy("media_id").agg(
+        F.max("sample_rate").alias("_sr"), end.cast("bigint").alias("_end"))
+    hi = F.ceil(F.col("_end") * rate / F.col("_sr")).cast("bigint")
+    return layout.select("media_id", hi.alias("hi"),
+                         F.floor((hi - 1) / CHUNK_FRAMES).cast("bigint").alias("last_chunk"))
+
+
 def mel_spectrogram(audio: DataFrame, conformed: DataFrame | None = None) -> DataFrame:
-    """64-band mel power per 32 ms hop of each video's 16 kHz signal."""
+    """64-band mel power per 32 ms hop of each video's 16 kHz signal.
+
+    ``conformed`` may be a stored output of :func:`conform_audio_16k`;
+    otherwise the conversion runs as part of this plan, and its output is
+    consumed exactly once.
+    """
     if conformed is None:
+        extent = conformed_extent(audio)
         conformed = conform_audio_16k(audio)
-    last = conformed.groupBy("media_id").agg(F.max("chunk_idx").alias("last_chunk"))
-    nb = with_neighbours(conformed.join(last, "media_id"))
-    sizes = (conformed.groupBy("media_id")
-             .agg(F.max(F.col("first_sample") + F.length("pcm") / 2).cast("bigint").alias("hi")))
-    cuts = sizes.select("media_id", F.lit(None).cast("bigint").alias("start_ms"),
-                        F.lit(None).cast("bigint").alias("end_ms"),
-                        F.lit(0).cast("bigint").alias("lo"), "hi")
+    else:
+        extent = (conformed.groupBy("media_id")
+                  .agg(F.max(F.col("first_sample") + F.length("pcm") / 2).cast("bigint").alias("hi"),
+                       F.max("chunk_idx").alias("last_chunk")))
+    # One row per video: adaptive execution broadcasts it when its measured
+    # size allows, and otherwise joins by key with skew splitting.
+    nb = with_neighbours(conformed.join(extent.select("media_id", "last_chunk"), "media_id"))
+    cuts = extent.select("media_id", F.lit(None).cast("bigint").alias("start_ms"),
+                         F.lit(None).cast("bigint").alias("end_ms"),
+                         F.lit(0).cast("bigint").alias("lo"), "hi",
+                         F.col("last_chunk").alias("_last"))
     hops = _spectra(nb, cuts, N_MELS_VIDEO, as_db=False)
     return hops.select("media_id", "hop_idx", (F.col("hop_idx") * 32).alias("t_ms"),
                        F.col("values").alias("mel"))
 
 
-def log_mel_db(mel: DataFrame) -> DataFrame:
-    """Decibels relative to each video's loudest cell, floored 80 dB below."""
+def log_mel_db(mel: DataFrame, materialized: bool = False) -> DataFrame:
+    """Decibels relative to each video's loudest cell, floored 80 dB below.
+
+    The spectrum is read twice (for the reference and for the transform), so
+    unless ``materialized`` says it already is, it is computed once into the
+    shared checkpoint folder first.
+    """
+    if not materialized:
+        mel = materialize(mel)
     ref = mel.groupBy("media_id").agg(F.max(F.array_max("mel")).alias("_ref"))
     ref_db = 10.0 * F.log10(F.greatest(F.col("_ref"), F.lit(1e-10)))
     return (mel.join(ref, "media_id")
@@ -347,12 +386,12 @@ def segment_cuts(ranges: DataFrame, layout: DataFrame) -> DataFrame:
 
     The end is clipped to the recording; ranges without a sample are dropped.
     """
-    j = ranges.join(layout.select("media_id", "sample_rate", "end_frame"), "media_id")
+    j = ranges.join(layout.select("media_id", "sample_rate", "end_frame", "_last"), "media_id")
     lo = F.floor((F.col("start_ms") * F.col("sample_rate") + 999) / 1000).cast("bigint")
     hi = F.least(F.floor((F.col("end_ms") * F.col("sample_rate") + 999) / 1000),
                  F.col("end_frame")).cast("bigint")
     return (j.select("media_id", "start_ms", "end_ms", F.greatest(lo, F.lit(0)).alias("lo"),
-                     hi.alias("hi"))
+                     hi.alias("hi"), "_last")
             .filter(F.col("hi") > F.col("lo")))
 
 
@@ -367,9 +406,11 @@ def segment_mfcc_means(audio: DataFrame, ranges: DataFrame) -> DataFrame:
     layout = (unique_chunks(audio).groupBy("media_id")
               .agg(F.max("sample_rate").alias("sample_rate"),
                    F.max(F.col("first_sample") + F.length("pcm") / (2 * F.col("channels")))
-                   .cast("bigint").alias("end_frame")))
+                   .cast("bigint").alias("end_frame"),
+                   F.max("chunk_idx").alias("_last")))
     cuts = segment_cuts(ranges.select("media_id", "start_ms", "end_ms").distinct(), layout)
-    hops = _spectra(nb, cuts, N_MELS_MFCC, as_db=True)
+    # Read twice below (segment peak, then the floor): computed once.
+    hops = materialize(_spectra(nb, cuts, N_MELS_MFCC, as_db=True))
     keys = ["media_id", "start_ms", "end_ms"]
     peak = hops.groupBy(*keys).agg(F.max(F.array_max("values")).alias("_top"))
     floored = hops.join(peak, keys).select(*keys, F.transform(

@@ -8,6 +8,7 @@ these functions only see one chunk and its two neighbours at a time.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import numpy as np
@@ -34,33 +35,52 @@ def quantize16(x: np.ndarray) -> np.ndarray:
     return np.clip(np.round(x * 32768.0), -32768, 32767).astype("<i2")
 
 
-def resample_points(signal: np.ndarray, base: int, positions: np.ndarray, rate_in: int,
-                    rate_out: int = TARGET_RATE) -> np.ndarray:
-    """Band-limited interpolation of ``signal`` at fractional input positions.
+@lru_cache(maxsize=16)
+def _polyphase(rate_in: int, rate_out: int) -> tuple[np.ndarray, int, int]:
+    """Kaiser-windowed sinc taps for every fractional phase of one rate pair.
 
-    ``signal[i]`` is input sample ``base + i``; samples outside it are zero.
-    Kaiser-windowed sinc with its cut-off at the lower of the two Nyquist
-    rates, so downsampling does not alias.
+    Output sample ``j`` sits at input position ``j * rate_in / rate_out``;
+    its fractional part takes only ``rate_out / gcd`` distinct values, so
+    the taps are computed once per phase instead of once per sample.
+    Returns (taps per phase, half width, gcd).
     """
-    if rate_in == rate_out:
-        idx = np.rint(positions).astype(np.int64) - base
-        ok = (idx >= 0) & (idx < signal.size)
-        out = np.zeros(positions.size)
-        out[ok] = signal[idx[ok]]
-        return out
+    g = math.gcd(rate_in, rate_out)
+    n_phase = rate_out // g
     cutoff = min(1.0, rate_out / rate_in)
     half = int(np.ceil(RESAMPLE_ZEROS / cutoff))
-    left = np.floor(positions).astype(np.int64) - half + 1
-    taps = np.arange(2 * half)
-    k = left[:, None] + taps[None, :]
-    t = positions[:, None] - k
+    frac = np.arange(n_phase) * g / rate_out
+    t = frac[:, None] + (half - 1) - np.arange(2 * half)[None, :]
     arg = np.clip(t / (half + 1.0), -1.0, 1.0)
     window = np.i0(KAISER_BETA * np.sqrt(1.0 - arg * arg)) / np.i0(KAISER_BETA)
-    kernel = cutoff * np.sinc(cutoff * t) * window
+    return cutoff * np.sinc(cutoff * t) * window, half, g
+
+
+def resample_at(signal: np.ndarray, base: int, out_idx: np.ndarray, rate_in: int,
+                rate_out: int = TARGET_RATE) -> np.ndarray:
+    """Band-limited values of output samples ``out_idx`` at ``rate_out``.
+
+    ``signal[i]`` is input sample ``base + i``; samples outside it are zero.
+    Kaiser-windowed sinc with its cut-off at the lower of the two Nyquist
+    rates, so downsampling does not alias.  Equal rates copy samples.
+    """
+    out_idx = np.asarray(out_idx, dtype=np.int64)
+    if rate_in == rate_out:
+        local = out_idx - base
+        ok = (local >= 0) & (local < signal.size)
+        out = np.zeros(out_idx.size)
+        out[ok] = signal[local[ok]]
+        return out
+    taps, half, g = _polyphase(rate_in, rate_out)
+    scaled = out_idx * rate_in
+    whole = scaled // rate_out                       # floor of the input position
+    phase = (scaled % rate_out) // g
+    k = (whole - half + 1)[:, None] + np.arange(2 * half)[None, :]
     local = k - base
     ok = (local >= 0) & (local < signal.size)
-    values = np.where(ok, signal[np.clip(local, 0, max(signal.size - 1, 0))] if signal.size else 0.0, 0.0)
-    return (values * kernel).sum(axis=1)
+    if not signal.size:
+        return np.zeros(out_idx.size)
+    values = np.where(ok, signal[np.clip(local, 0, signal.size - 1)], 0.0)
+    return np.einsum("ij,ij->i", values, taps[phase])
 
 
 def hz_to_mel(f):

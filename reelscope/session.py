@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: UTC timestamps, adaptive execution with
 # skew handling, and Arrow batches small enough for wide vector rows.
@@ -29,6 +29,30 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy Python stages: at least one per task slot.
+
+    Adaptive execution merges small shuffle outputs by size, which would put
+    a stage of heavy per-row work (FFTs, resampling, models) into a single
+    task; a repartition to this explicit count is never merged.
+    """
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For expensive intermediate results (Python FFTs, model passes) that a
+    plan consumes more than once: Spark cannot reuse a Python stage across
+    branches of one plan, so without this the work would run per branch.
+    The reliable checkpoint also cuts the lineage, so a lost executor does
+    not send recomputation back through the whole chain.
+    """
+    shared_dir(df.sparkSession)  # fail early with a clear message if unset
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
