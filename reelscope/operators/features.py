@@ -31,7 +31,12 @@ def segment_features(ranges: DataFrame, frames: DataFrame, frame_text: DataFrame
     Only ranges that have audio, a valid frame and a text row survive: the
     three inner joins drop a range that misses any modality.
     """
-    keys = ranges.select(*SEGMENT_KEYS).distinct()
+    # A range without audio never survives, so only videos with audio are
+    # cut: a semi-join with their distinct keys prunes frames and texts early.
+    with_audio = audio.select("media_id").distinct()
+    keys = ranges.select(*SEGMENT_KEYS).distinct().join(with_audio, "media_id", "left_semi")
+    frames = frames.join(with_audio, "media_id", "left_semi")
+    frame_text = frame_text.join(with_audio, "media_id", "left_semi")
     mfcc = A.segment_mfcc_means(audio, keys).select(*SEGMENT_KEYS, "mfcc")
     image = segment_image_means(keys, frames).select(*SEGMENT_KEYS, "image_vec")
     text = segment_texts(keys, frames, frame_text).filter(F.col("n_texts") > 0) \
@@ -57,6 +62,11 @@ def inference_table(videos: DataFrame, frames: DataFrame, frame_text: DataFrame,
     time (an equi-join); text only tests existence.
     """
     span = seconds * 1000
+    # Only videos with audio can qualify: prune every input to them first.
+    with_audio = audio.select("media_id").distinct()
+    videos = videos.join(with_audio, "media_id", "left_semi")
+    frames = frames.join(with_audio, "media_id", "left_semi")
+    frame_text = frame_text.join(with_audio, "media_id", "left_semi")
     segs = fixed_segments(videos, frames, seconds).filter(F.col("n_frames") > 0)
     placed = (unique_frames(frames.select("media_id", "frame_idx", "pts_ms", "frame_file"))
               .withColumn("seg_idx", F.floor(F.col("pts_ms") / span).cast("bigint")))

@@ -4,8 +4,8 @@ WITH ordered AS (
   FROM videos
 ),
 numbered AS (
-  SELECT *, sum(CASE WHEN prev_up_at IS NULL OR up_at - prev_up_at > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY uploader ORDER BY up_at, media_id ROWS UNBOUNDED PRECEDING) AS session_no
+  SELECT *, CAST(sum(CASE WHEN prev_up_at IS NULL OR up_at - prev_up_at > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY uploader ORDER BY up_at, media_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session_no
   FROM ordered
 )
 SELECT uploader, session_no, min(up_at) AS session_start, max(up_at) AS session_end, count(*) AS n_videos,
