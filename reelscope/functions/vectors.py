@@ -39,6 +39,20 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def dot_fixed(a: Column, b: Column, dim: int) -> Column:
+    """Dot product of two arrays of known length ``dim``, written out term by term.
+
+    Plain arithmetic on array elements compiles into the generated code of
+    the stage, unlike the lambda functions of :func:`dot`; use it in hot
+    loops such as scoring candidate pairs.
+    """
+    terms = [a.getItem(i) * b.getItem(i) for i in range(dim)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
+
+
 def norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, v: acc + v * v))
 

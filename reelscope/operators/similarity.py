@@ -20,10 +20,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
-from reelscope.functions.vectors import dot, norm
+from reelscope.functions.vectors import dot_fixed, norm
 from reelscope.session import materialize
 
 KEYS = ["media_id", "start_ms", "end_ms"]
@@ -36,16 +39,24 @@ def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
 
 
 def _cell_codes(vec, planes: np.ndarray):
-    """One integer cell code per hash table, as an array column."""
-    tables, bits, _ = planes.shape
-    codes = []
-    for t in range(tables):
-        code = F.lit(0)
-        for b in range(bits):
-            plane = F.array(*[F.lit(float(x)) for x in planes[t, b]])
-            code = code + F.when(dot(vec, plane) > 0, F.lit(1 << b)).otherwise(F.lit(0))
-        codes.append(code)
-    return F.array(*codes)
+    """One integer cell code per hash table, as an array column.
+
+    Hashing is one matrix product per Arrow batch (vectors x hyperplanes),
+    done with NumPy in a pandas UDF, then the signs are packed into bits.
+    """
+    tables, bits, dim = planes.shape
+    flat = planes.reshape(tables * bits, dim).T.copy()
+    weights = (1 << np.arange(bits)).astype(np.int64)
+
+    @pandas_udf(T.ArrayType(T.LongType()))
+    def codes(vecs: pd.Series) -> pd.Series:
+        if vecs.empty:
+            return pd.Series([], dtype=object)
+        m = np.stack(vecs.to_numpy()).astype(np.float64)
+        signs = (m @ flat > 0).reshape(len(m), tables, bits)
+        return pd.Series(list(signs @ weights))
+
+    return codes(vec)
 
 
 def _top_k(scored: DataFrame, k: int) -> DataFrame:
@@ -93,6 +104,8 @@ def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, bucket_size
     # vectors): computed once into the shared checkpoint folder.
     base = materialize(items.select(*KEYS, F.col("image_vec").cast("array<double>").alias("vec"))
                        .withColumn("_norm", norm(F.col("vec"))))
+    if base.filter(F.size("vec") != dim).limit(1).count():
+        raise ValueError(f"every image vector must have {dim} values")
     nonzero = base.filter(F.col("_norm") > 0)
     n_items = nonzero.count()
     bits = max(1, int(math.ceil(math.log2(max(n_items, 1) / bucket_size))))
@@ -115,7 +128,7 @@ def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, bucket_size
                     & (F.col("a.media_id") != F.col("b.media_id")))
              .select(*[F.col(f"a.{c}").alias(c) for c in KEYS],
                      *[F.col(f"b.{c}").alias(f"nb_{c}") for c in KEYS],
-                     (dot(F.col("a.vec"), F.col("b.vec"))
+                     (dot_fixed(F.col("a.vec"), F.col("b.vec"), dim)
                       / (F.col("a._norm") * F.col("b._norm"))).alias("similarity")))
     found = _top_k(pairs, k)
 
