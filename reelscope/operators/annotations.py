@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.keys import (dashed, range_key, segment_key, strip_ws,
                                       video_stem)
 from reelscope.functions.timecode import parse_clock_ms
+from reelscope.operators.timeline import next_in_order, running_count
 
 STATUS_OK = "ok"
 
@@ -199,13 +200,15 @@ def label_mix_by_game(ok: DataFrame, videos: DataFrame) -> DataFrame:
             .select(per["game"], "label", "n", "seconds", (F.col("n") / F.col("_g")).alias("share")))
 
 
-def annotation_coverage(ok: DataFrame, videos: DataFrame) -> DataFrame:
+def annotation_coverage(ok: DataFrame, videos: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Share of each video's length covered by the union of its valid ranges.
 
-    Interval union by a sweep: each clipped range becomes a +1 and a -1 event;
-    a running sum ordered by time inside each video finds where coverage
-    starts and stops.  Events are partitioned by video, and a video's events
-    are bounded by its annotations.
+    Interval union by a sweep: each clipped range becomes a +1 and a -1 event,
+    and the running sum of events in time order gives the coverage depth.
+    The running sum and each event's successor are computed per time bucket
+    with a small per-bucket summary (see :func:`running_count` and
+    :func:`next_in_order`), so a video with very many ranges is still spread
+    over many tasks.
     """
     vids = videos.filter(F.col("duration_ms").isNotNull()).select("media_id", "duration_ms")
     clipped = (ok.join(vids, "media_id")
@@ -216,12 +219,13 @@ def annotation_coverage(ok: DataFrame, videos: DataFrame) -> DataFrame:
     live = clipped.filter(F.col("s") < F.col("e"))
     events = (live.select("media_id", F.col("s").alias("t"), F.lit(1).alias("d"))
               .unionByName(live.select("media_id", F.col("e").alias("t"), F.lit(-1).alias("d")))
-              .groupBy("media_id", "t").agg(F.sum("d").alias("d")))
-    w = Window.partitionBy("media_id").orderBy("t")
-    sweep = (events.withColumn("depth", F.sum("d").over(w))
-             .withColumn("next_t", F.lead("t").over(w)))
+              .groupBy("media_id", "t").agg(F.sum("d").alias("d"))
+              .withColumn("_b", F.floor(F.col("t") / bucket_ms)))
+    depth = running_count(events, key="media_id", order=["t"], flag="d", bucket_col="_b",
+                          name="depth")
+    sweep = next_in_order(depth, key="media_id", order=["t"], carry=[], bucket_col="_b")
     covered = (sweep.filter(F.col("depth") > 0)
-               .groupBy("media_id").agg(F.sum(F.col("next_t") - F.col("t")).alias("covered_ms")))
+               .groupBy("media_id").agg(F.sum(F.col("t_next") - F.col("t")).alias("covered_ms")))
     return (vids.join(n_ranges, "media_id", "left").join(covered, "media_id", "left")
             .select("media_id", "duration_ms",
                     F.coalesce("n_ranges", F.lit(0)).cast("bigint").alias("n_ranges"),
