@@ -129,6 +129,53 @@ def fixed_segments(videos: DataFrame, frames: DataFrame, seconds: int = 10) -> D
                     F.coalesce(F.col("n_frames"), F.lit(0)).cast("bigint").alias("n_frames")))
 
 
+def segment_label_purity(ok: DataFrame, videos: DataFrame, frames: DataFrame,
+                         seconds: int = 10) -> DataFrame:
+    """Per fixed segment and label, how much of the segment the label covers.
+
+    Segments are those of :func:`fixed_segments`.  Each distinct valid range
+    is clipped to its video's length and listed under every segment it
+    touches (an equi-join on the segment index, not a range join); within a
+    (segment, label) group the pieces are merged as a union, so overlapping
+    and repeated ranges count once.  ``share`` is the covered part of the
+    segment's length.  Only labels that cover part of a segment give a row;
+    what no label covers is background, the training signal for a class of
+    its own.
+    """
+    span = seconds * 1000
+    lengths = video_lengths(videos, frames).filter(F.col("length_ms") > 0)
+    segs = fixed_segments(videos, frames, seconds).select(
+        "media_id", "segment_id", "seg_idx", "start_ms", "end_ms")
+    ranges = (ok.select("media_id", "label", F.col("start_ms").alias("s"),
+                        F.col("end_ms").alias("e")).distinct()
+              .join(lengths, "media_id")
+              .withColumn("e", F.least(F.col("e"), F.col("length_ms")))
+              .filter(F.col("e") > F.greatest(F.col("s"), F.lit(0))))
+    touched = ranges.withColumn("seg_idx", F.explode(F.sequence(
+        F.floor(F.greatest(F.col("s"), F.lit(0)) / span).cast("bigint"),
+        F.floor((F.col("e") - 1) / span).cast("bigint"))))
+    pieces = (touched.join(segs, ["media_id", "seg_idx"])
+              .select("media_id", "segment_id", "seg_idx", "start_ms", "end_ms", "label",
+                      F.greatest(F.col("s"), F.col("start_ms")).alias("ps"),
+                      F.least(F.col("e"), F.col("end_ms")).alias("pe"))
+              .filter(F.col("pe") > F.col("ps")))
+    group = ["media_id", "seg_idx", "label"]
+    # Gaps and islands inside one (segment, label) group: a group holds only
+    # the ranges of one label that touch one segment.
+    ordered = Window.partitionBy(*group).orderBy("ps", "pe")
+    reach = F.max("pe").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = pieces.withColumn("_new", (reach.isNull() | (F.col("ps") > reach)).cast("int"))
+    islands = flagged.withColumn("_island", F.sum("_new").over(
+        ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = (islands.groupBy(*group, "_island")
+              .agg(F.first("segment_id").alias("segment_id"), F.first("start_ms").alias("start_ms"),
+                   F.first("end_ms").alias("end_ms"),
+                   (F.max("pe") - F.min("ps")).alias("_len")))
+    return (merged.groupBy("media_id", "segment_id", "seg_idx", "start_ms", "end_ms", "label")
+            .agg(F.sum("_len").cast("bigint").alias("covered_ms"))
+            .withColumn("share", F.col("covered_ms") / (F.col("end_ms") - F.col("start_ms"))))
+
+
 def resample_frames_by_time(frames: DataFrame, fps: float = 1.0,
                             bucket_slots: int = 600) -> DataFrame:
     """Constant-rate frame series: one row per slot between first and last.

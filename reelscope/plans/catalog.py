@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelscope.operators import annotations as ann
 from reelscope.operators import audio as aud
 from reelscope.operators import quality as q
+from reelscope.operators import timeline as tl
 from reelscope.sources.tables import Tables
 
 
@@ -69,6 +70,12 @@ def annotation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.annotation_coverage(ok_annotations(t), t.videos)
 
 
+def segment_label_purity(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
+    """Share of each fixed segment covered by each label (the rest is background)."""
+    t = Tables(spark, tables_dir)
+    return tl.segment_label_purity(ok_annotations(t), t.videos, t.frame_vectors, seconds)
+
+
 def annotation_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.annotation_conflicts(ok_annotations(Tables(spark, tables_dir)))
 

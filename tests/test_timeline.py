@@ -106,6 +106,16 @@ def test_frame_gaps(spark, case):
     assert gaps == [(1, 2, 4200)]
 
 
+def test_segment_label_purity(spark, case):
+    rows = {(r.seg_idx, r.label): r for r in catalog.segment_label_purity(spark, case).collect()
+            if r.media_id == "v1"}
+    # ACE: [2,5) u [5,7) = [2,7) in segment 0; Clutch [4,6); Multi_K [20,60) clipped to [20,25).
+    assert (rows[(0, "ACE")].covered_ms, rows[(0, "ACE")].share) == (5000, 0.5)
+    assert rows[(0, "Clutch")].covered_ms == 2000
+    assert (rows[(2, "Multi_K")].covered_ms, rows[(2, "Multi_K")].share) == (5000, 1.0)
+    assert set(rows) == {(0, "ACE"), (0, "Clutch"), (2, "Multi_K")}
+
+
 def test_range_join_has_no_cartesian_product(spark, case):
     for plan in (media.cut_segments(spark, case), catalog.annotation_conflicts(spark, case)):
         text = plan._jdf.queryExecution().executedPlan().toString()
