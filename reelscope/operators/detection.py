@@ -33,3 +33,30 @@ def highlight_summary(highlights: DataFrame) -> DataFrame:
     return (lines.join(videos, "media_id")
             .select("media_id", "pred", F.col("n").cast("bigint").alias("n"), "total", "line",
                     "summary"))
+
+
+def detection_agreement(scored: DataFrame, purity: DataFrame,
+                        classes=HIGHLIGHT_CLASSES) -> DataFrame:
+    """Per video, how predictions on fixed segments line up with the labels.
+
+    ``scored``: media_id, segment_id, pred (every scored segment).
+    ``purity``: the label shares of :func:`segment_label_purity`.  A segment
+    is labelled when some label covers part of it; its main label is the one
+    with the largest share, ties to the smaller label.  Counts per video:
+    scored segments, labelled ones, ones predicted as a highlight class,
+    predicted highlights that are labelled, and segments whose prediction
+    equals their main label.
+    """
+    main = (purity.groupBy("media_id", "segment_id")
+            .agg(F.min(F.struct((-F.col("share")).alias("k"), "label")).alias("_m"))
+            .select("media_id", "segment_id", F.col("_m.label").alias("main_label")))
+    joined = scored.select("media_id", "segment_id", "pred").join(
+        main, ["media_id", "segment_id"], "left")
+    is_hl = F.col("pred").isin(*classes)
+    labelled = F.col("main_label").isNotNull()
+    return joined.groupBy("media_id").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count("main_label").alias("n_labelled"),
+        F.sum(is_hl.cast("long")).alias("n_predicted"),
+        F.sum((is_hl & labelled).cast("long")).alias("n_agree"),
+        F.sum(F.col("pred").eqNullSafe(F.col("main_label")).cast("long")).alias("n_same_class"))

@@ -69,6 +69,15 @@ def detect_highlights(spark: SparkSession, tables_dir: str, summary_path: str |
     return found
 
 
+def detection_agreement(spark: SparkSession, tables_dir: str, seconds: int = 10) -> DataFrame:
+    """Per video, stored-model highlights on fixed segments against the labelled ranges."""
+    t = Tables(spark, tables_dir)
+    scored = mo.predict(fe.inference_table(t.videos, t.frame_vectors, t.frame_text,
+                                           t.audio_chunks, seconds), stored_model(t))
+    purity = tl.segment_label_purity(ok_annotations(t), t.videos, t.frame_vectors, seconds)
+    return det.detection_agreement(scored, purity)
+
+
 def highlight_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return det.highlight_summary(_detections(Tables(spark, tables_dir)))
 

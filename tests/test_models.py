@@ -162,3 +162,28 @@ def test_stored_report_rows(spark, mid_dir):
         {"accuracy", "macro avg", "weighted avg"} <= set(names)
     total = {r.row_name: r.support for r in report.collect()}["accuracy"]
     assert total == modeling.segment_training_table(spark, mid_dir).count()
+
+
+def test_detection_agreement_counts(spark):
+    from reelscope.operators import detection as det
+    scored = spark.createDataFrame(
+        [("v", "seg_0000", "ACE"), ("v", "seg_0001", "none"), ("v", "seg_0002", "Clutch"),
+         ("v", "seg_0003", "ACE"), ("w", "seg_0000", "none")],
+        "media_id string, segment_id string, pred string")
+    purity = spark.createDataFrame(
+        [("v", "seg_0000", "ACE", 0.4), ("v", "seg_0000", "Clutch", 0.4),   # tie: ACE is main
+         ("v", "seg_0002", "ACE", 0.9), ("v", "seg_0002", "Clutch", 0.2),
+         ("v", "seg_0005", "ACE", 1.0)],                                    # not scored
+        "media_id string, segment_id string, label string, share double")
+    rows = {r.media_id: r for r in det.detection_agreement(scored, purity).collect()}
+    v = rows["v"]
+    assert (v.n_scored, v.n_labelled, v.n_predicted, v.n_agree, v.n_same_class) == (4, 2, 3, 2, 1)
+    w = rows["w"]
+    assert (w.n_scored, w.n_labelled, w.n_predicted, w.n_agree, w.n_same_class) == (1, 0, 0, 0, 0)
+
+
+def test_detection_agreement_on_tables(spark, mid_dir):
+    rows = modeling.detection_agreement(spark, mid_dir).collect()
+    scored = modeling.inference_table(spark, mid_dir).count()
+    assert sum(r.n_scored for r in rows) == scored
+    assert all(r.n_agree <= min(r.n_labelled, r.n_predicted) for r in rows)
