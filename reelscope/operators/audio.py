@@ -352,9 +352,9 @@ def mel_spectrogram(audio: DataFrame, conformed: DataFrame | None = None) -> Dat
 def log_mel_db(mel: DataFrame, materialized: bool = False) -> DataFrame:
     """Decibels relative to each video's loudest cell, floored 80 dB below.
 
-    The spectrum is read twice (for the reference and for the transform), so
-    unless ``materialized`` says it already is, it is computed once into the
-    shared checkpoint folder first.
+    The spectrum is read twice (for the decibel reference level and for the
+    transform), so unless ``materialized`` says it already is, it is
+    computed once into the shared checkpoint folder first.
     """
     if not materialized:
         mel = materialize(mel)

@@ -1,6 +1,6 @@
 """Audio jobs against a direct NumPy computation on small made-up signals.
 
-The reference side here is written from the formulas (Slaney mel scale,
+The expected values here are computed from the formulas (Slaney mel scale,
 periodic Hann window, centred frames, orthonormal DCT-II) with plain NumPy
 over the whole signal at once, while the jobs work chunk by chunk on
 executors; agreement also shows that chunk edges do not leak.
