@@ -20,6 +20,17 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when the session starts: pass them to the builder.  The
+# checkpoint cleaner removes the files of intermediate results (see
+# materialize) once nothing refers to them; without it they stay in the
+# shared folder.
+BUILD_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the operators assume to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
