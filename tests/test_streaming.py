@@ -64,3 +64,15 @@ def test_arrivals_count_each_frame_once(spark, tmp_path):
     second = {(r.media_id, r.minute): r.n_frames
               for r in st.frame_arrivals_per_minute(spark, src, out, ckpt).collect()}
     assert sorted(second.values()) == [1, 4, 10]
+
+
+def test_stream_jobs_read_both_table_layouts(spark, tmp_path, small_dir):
+    from reelscope.plans import streams
+    from tables import frame, write_tables
+    # A folder of part files, as Spark writes tables.
+    folder = write_tables(spark, str(tmp_path), frame_vectors=[frame("v", i, 500 * i) for i in range(6)])
+    assert streams.frame_stream_ingest(spark, folder, out_dir=str(tmp_path / "a")).count() == 6
+    # One file per table, picked out of the folder by name.
+    n = spark.read.parquet(f"{small_dir}/frame_vectors.parquet").dropDuplicates(["media_id", "frame_idx"]) \
+        .filter("size(embedding) = 16 AND NOT exists(embedding, x -> x IS NULL)").count()
+    assert streams.frame_stream_ingest(spark, small_dir, out_dir=str(tmp_path / "b")).count() == n
