@@ -215,3 +215,10 @@ def test_timeline_uses_decoded_length(spark, audio_case):
     rows = {r.media_id: r for r in catalog.timeline_validation(spark, folder).collect()}
     assert rows["clip16"].audio_ms == 1600
     assert rows["clip16"].missing_frames is True
+
+
+def test_python_stages_keep_an_explicit_partition_count(spark, audio_case):
+    # Adaptive execution never merges an explicit-count repartition, so the
+    # FFT work stays spread over all task slots however small the input is.
+    plan = media.mel_spectrogram(spark, audio_case[0])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "MapInPandas" in plan
