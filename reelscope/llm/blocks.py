@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 12 << 20
 KEY_BYTES = 5          # of a name, besides the part that it is dealt to
-NO_ID = np.iinfo(np.int64).max
+NO_ID = 2**62 - 1      # leaves a bit free beside an id
 
 
 def text_blocks(docs: DataFrame, id_col: str, text_col: str, size: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -30,7 +30,7 @@ def text_blocks(docs: DataFrame, id_col: str, text_col: str, size: int = BLOCK_B
     """
     total = docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0
     parts = max(1, math.ceil(total / size))
-    ident = F.coalesce(F.col(id_col).cast("long"), F.lit(int(NO_ID)))
+    ident = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     rows = docs.select(F.pmod(F.xxhash64(ident, F.col(text_col)), F.lit(parts)).cast("int").alias("block"),
                        ident.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return rows.repartition("block"), parts

@@ -13,6 +13,7 @@ string.  Equal windows share it too, so they meet in the same task.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from reelscope.llm.blocks import NO_ID, by_key, cut, part_edges, shared_names, s
 
 BYTE_CODE = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 PLACE = np.uint64(2**32 - 1)
+TOGETHER = 8_000   # strings whose suffixes are ordered at once: they stay in the processor's cache
 
 
 class Strings(NamedTuple):
@@ -102,6 +104,21 @@ def earliest_holder(data: np.ndarray, start: np.ndarray, size: np.ndarray, ids:
     return lowest
 
 
+def holder_runs(data: np.ndarray, start: np.ndarray, size: np.ndarray, ids: np.ndarray, width: int,
+                names: np.ndarray) -> np.ndarray:
+    """Windows in a row with the same earliest holder: string name, first and last window, and that holder."""
+    begin = np.cumsum(size + 1) - size - 1
+    joined = np.zeros(int((size + 1).sum()), dtype=np.uint8)
+    joined[np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())] = gathered(data, start, size)
+    holder = earliest_holder(joined, begin, size, ids, width)
+    count = size - width + 1
+    at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    owner, value = np.repeat(np.arange(len(start)), count), holder[at]
+    new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])]))
+    end = np.append(new[1:], len(at)) - 1
+    return np.stack([names[owner[new]], at[new] - begin[owner[new]], at[end] - begin[owner[new]], value[new]])
+
+
 def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                width: int = 50) -> DataFrame:
     """Drop every byte inside a ``width``-byte string that also starts in a document with a smaller id.
@@ -141,38 +158,39 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
             size = s.windows[row] + width - 1
             for p in np.flatnonzero(np.diff(edge)):
                 mine = slice(edge[p], edge[p + 1])
-                out.append((p, key[0], np.stack([same[mine].view(np.int64), low[mine], high[mine], size[mine]]).tobytes(),
-                            gathered(block.data, s.start[row[mine]], size[mine]).tobytes()))
+                out.append((p, key[0], np.stack([
+                    same[mine].view(np.int64), s.name[row[mine]].view(np.int64), low[mine], high[mine], size[mine]]).tobytes(),
+                            zlib.compress(gathered(block.data, s.start[row[mine]], size[mine]).tobytes(), 1)))
         return pd.DataFrame(out, columns=["part", "block", "rows", "data"])
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
-        each = [np.frombuffer(b, dtype=np.int64).reshape(4, -1) for b in frame["rows"]]
-        same, low, high, size = np.concatenate(each, axis=1)
+        each = [np.frombuffer(b, dtype=np.int64).reshape(5, -1) for b in frame["rows"]]
+        same, name, low, high, size = np.concatenate(each, axis=1)
         block = np.repeat(frame["block"].to_numpy(), [x.shape[1] for x in each])
-        data = np.frombuffer(b"".join(frame["data"]), dtype=np.uint8)
+        data = np.frombuffer(b"".join(zlib.decompress(x) for x in frame["data"]), dtype=np.uint8)
+        begin = np.cumsum(size) - size
         # Copies of a string, from any block, are ordered once.
         text, row, lowest, _ = by_key(same.view(np.uint64), low)
-        length = size[row]
-        begin = np.cumsum(length + 1) - length - 1
-        joined = np.zeros(int((length + 1).sum()), dtype=np.uint8)
-        joined[np.repeat(begin - (np.cumsum(length) - length), length) + np.arange(length.sum())] = gathered(
-            data, (np.cumsum(size) - size)[row], length)
-        holder = earliest_holder(joined, begin, length, lowest, width)
-        # Windows in a row with the same earliest holder make one run.
-        count = length - width + 1
-        at = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        owner, value = np.repeat(np.arange(len(text)), count), holder[at]
-        new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (value[1:] != value[:-1])]))
-        first, last = at[new] - begin[owner[new]], np.append(at[new[1:] - 1], at[-1]) - begin[owner[new]]
-        runs = np.bincount(owner[new], minlength=len(text))
+        order = np.argsort(name[row], kind="stable")
+        changes = np.concatenate([[0], np.flatnonzero(np.diff(name[row[order]])) + 1])
+        cuts = np.append(np.unique(changes[np.searchsorted(changes, np.arange(0, len(order), TOGETHER), side="right") - 1]),
+                         len(order))
+        found = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            mine = order[a:b]
+            found.append(holder_runs(data, begin[row[mine]], size[row[mine]], lowest[mine], width, mine))
+        owner, first, last, value = np.concatenate(found, axis=1)
+        order = np.argsort(owner, kind="stable")
+        first, last, value = first[order], last[order], value[order]
+        runs = np.bincount(owner, minlength=len(text))
         run = np.cumsum(runs) - runs
         asked = np.searchsorted(text, same.view(np.uint64))
         n = runs[asked]
         which = np.repeat(run[asked] - (np.cumsum(n) - n), n) + np.arange(n.sum())
         entry = np.repeat(np.arange(len(same)), n)
-        back = value[new][which] < high[entry]
+        back = value[which] < high[entry]
         which, entry = which[back], entry[back]
-        answer = np.stack([same[entry], first[which], last[which], value[new][which]], axis=1)
+        answer = np.stack([same[entry], first[which], last[which], value[which]], axis=1)
         to = block[entry]
         return pd.DataFrame([(b, answer[to == b].tobytes()) for b in np.unique(to)], columns=["block", "rows"])
 
@@ -208,8 +226,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     shared = shared_names(blocks, parts, names)
     repeated = blocks.groupBy("block").cogroup(shared.groupBy("block")) \
         .applyInPandas(send, "part int, block int, rows binary, data binary") \
-        .groupBy("part").applyInPandas(match, "block int, rows binary")
+        .repartition(2 * parts, "part").groupBy("part").applyInPandas(match, "block int, rows binary")
     result = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInPandas(
         strip, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    return result.select(F.when(F.col("id") != int(NO_ID), F.col("id")).alias(id_col),
+    return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),
                          "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept")
