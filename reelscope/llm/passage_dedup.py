@@ -140,30 +140,30 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         one, two, doc = (np.concatenate(x) for x in zip(*sent))
         one, row, low, high = by_key(one, doc)
         edge = part_edges(one, parts)
-        table = np.stack([one.view(np.int64), two[row].view(np.int64), low, high], axis=1)
+        # Column by column, as ids compress well; the last bit says that the block has more than one.
+        table = np.stack([one.view(np.int64), two[row].view(np.int64), 2 * low + (low != high)])
         full = np.flatnonzero(np.diff(edge))
         return pd.DataFrame({"part": full.astype(np.int32), "block": np.int32(key[0]),
-                             "rows": [table[edge[p]:edge[p + 1]].tobytes() for p in full]})
+                             "rows": [table[:, edge[p]:edge[p + 1]].tobytes() for p in full]})
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
-        each = [np.frombuffer(b, dtype=np.int64).reshape(-1, 4) for b in frame["rows"]]
-        table = np.concatenate(each)
-        block = np.repeat(frame["block"].to_numpy(), [len(x) for x in each])
-        order = np.lexsort((table[:, 1], table[:, 0]))
-        table, block = table[order], block[order]
-        new = np.concatenate([[True], (table[1:, :2] != table[:-1, :2]).any(axis=1)])
-        lowest = np.minimum.reduceat(table[:, 2], np.flatnonzero(new))[np.cumsum(new) - 1]
-        back = np.flatnonzero(lowest < table[:, 3])
-        answer = np.stack([table[back, 0], table[back, 1], lowest[back]], axis=1)
-        block = block[back]
-        return pd.DataFrame([(b, answer[block == b].tobytes()) for b in np.unique(block)], columns=["block", "rows"])
+        each = [np.frombuffer(b, dtype=np.int64).reshape(3, -1) for b in frame["rows"]]
+        one, two, low = np.concatenate(each, axis=1)
+        block = np.repeat(frame["block"].to_numpy(), [x.shape[1] for x in each])
+        order = np.lexsort((two, one))
+        one, two, low, block = one[order], two[order], low[order], block[order]
+        new = np.concatenate([[True], (one[1:] != one[:-1]) | (two[1:] != two[:-1])])
+        lowest = np.minimum.reduceat(low >> 1, np.flatnonzero(new))[np.cumsum(new) - 1]
+        back = np.flatnonzero((lowest < low >> 1) | (low & 1 == 1))
+        answer, block = np.stack([one[back], two[back], lowest[back]]), block[back]
+        return pd.DataFrame([(b, answer[:, block == b].tobytes()) for b in np.unique(block)], columns=["block", "rows"])
 
     def strip(frame: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         texts, ids, out = frame["text"].tolist(), frame["id"].to_numpy(), []
-        table = np.concatenate([np.zeros((0, 3), np.int64), *(
-            np.frombuffer(b, dtype=np.int64).reshape(-1, 3) for b in repeated["rows"])])
-        table = table[np.argsort(table[:, 0].astype(np.uint64), kind="stable")]
-        one, two = table[:, 0].astype(np.uint64), table[:, 1].astype(np.uint64)
+        table = np.concatenate([np.zeros((3, 0), np.int64), *(
+            np.frombuffer(b, dtype=np.int64).reshape(3, -1) for b in repeated["rows"])], axis=1)
+        one, two, lowest = table[:, np.argsort(table[0].view(np.uint64), kind="stable")]
+        one, two = one.view(np.uint64), two.view(np.uint64)
         for lo, hi in portions(texts):
             gone, bounds = None, None
             if len(one):
@@ -172,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 row = find(one, first)
                 at = np.flatnonzero(row >= 0)
                 row = row[at]
-                at = at[(two[row] == second[at]) & (table[row, 2] < ids[lo + found.doc[at]])
+                at = at[(two[row] == second[at]) & (lowest[row] < ids[lo + found.doc[at]])
                         & (found.doc[at] == found.doc[np.minimum(at + width - 1, len(found.doc) - 1)])]
                 gone = covered(len(found.code), at, at + width)
                 bounds = np.searchsorted(found.doc, np.arange(hi - lo + 1))
@@ -191,5 +191,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         .groupBy("part").applyInPandas(match, "block int, rows binary")
     result = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInPandas(
         strip, "id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
-    return result.select(F.when(F.col("id") != int(NO_ID), F.col("id")).alias(id_col),
+    return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),
                          "n_words", "n_removed", "kept_sha256", "kept_text")
