@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import FACTOR, lay_out, mixed, portions, window_codes, words
@@ -74,9 +74,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``width`` words) is at least ``similarity``; a class is everything that links
     connect.  Signatures only propose pairs, and the shingles themselves decide.
 
-    Documents with the same shingles count as one from the start.  In a bucket of many
-    different texts, members are compared with one leader after another until every
-    member has been a leader or is linked to one, so no bucket is paired in full.
+    Documents with the same shingles count as one from the start.  The members of a
+    bucket are first compared with its smallest id only, which settles most buckets.
+    Where several classes are left, a small bucket compares members of different
+    classes; a large one takes more and more leaders until every member outside its
+    first class has been one or is linked to one.
 
     Returns one row per input row: id, ``class_id`` (the smallest id of its class) and
     ``kept`` (it has that id).  A text without words, or with a null id, is alone.
@@ -98,7 +100,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 np.add.at(same[1], doc, mixed(code + DRAW))
                 yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi][some],
                                     "one": same[0][some].view(np.int64), "two": same[1][some].view(np.int64),
-                                    "keys": list(keys.view(np.int64)[some])})
+                                    "keys": pd.Series(list(keys.view(np.int64)[some]), dtype=object)})
 
     signed = materialize(known.mapInPandas(sign, "id long, one long, two long, keys array<long>"))
     same = signed.groupBy("one", "two").agg(F.min("id").alias("node"), F.min_by("keys", "id").alias("keys"))
@@ -114,10 +116,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 doc, code, _ = shingles(texts[lo:hi], width)
                 edge = np.searchsorted(doc, np.arange(hi - lo + 1))
                 yield pd.DataFrame({"node": frame["id"].to_numpy()[lo:hi],
-                                    "set": [code[a:b].view(np.int64) for a, b in zip(edge[:-1], edge[1:])]})
+                                    "set": pd.Series([code[a:b].view(np.int32)[::2] for a, b in zip(edge[:-1], edge[1:])],
+                                                      dtype=object)})
 
     wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = materialize(known.join(wanted, "id", "left_semi").mapInPandas(read, "node long, set array<long>")
+    sets = materialize(known.join(wanted, "id", "left_semi").mapInPandas(read, "node long, set array<int>")
                        .dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -126,24 +129,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
-    small = members.where(F.col("n") <= SMALL_BUCKET).groupBy("band", "key") \
-        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    pairs = small.select("nodes", F.posexplode("nodes").alias("at", "a")) \
-        .select("a", F.explode(F.slice("nodes", F.col("at") + 2, SMALL_BUCKET)).alias("b")).distinct()
-    links = linked(pairs)
-    large = members.where(F.col("n") > SMALL_BUCKET).select("band", "key", "node")
-    left = large
+    bucket = ["band", "key"]
+    first = members.groupBy(*bucket).agg(F.min("node").alias("a"))
+    links = linked(members.join(first, bucket).where("node != a").select("a", F.col("node").alias("b")).distinct())
+    groups = connected_components(links)
+    labelled = members.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    several = labelled.groupBy(*bucket).agg(F.min("label").alias("main"), F.max("label").alias("other")) \
+        .where("main != other").select(*bucket, "main")
+    open_buckets = materialize(labelled.join(several, bucket).select(*bucket, "n", "node", "label", "main"))
+
+    small = open_buckets.where(F.col("n") <= SMALL_BUCKET).groupBy(*bucket) \
+        .agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("of"))
+    pairs = small.select("of", F.posexplode("of").alias("at", "x")) \
+        .select("x", F.explode(F.slice("of", F.col("at") + 2, SMALL_BUCKET)).alias("y")) \
+        .where("x.label != y.label").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    links = links.unionByName(linked(pairs))
+    large = open_buckets.where(F.col("n") > SMALL_BUCKET).select(*bucket, "node", "label", "main")
+    left, leaders_each = large.where("label != main"), 1
     while not left.isEmpty():
-        # Another leader in every band, so that large groups are seen from many sides.
-        leaders = left.groupBy("band", "key").agg(F.min_by("node", F.xxhash64("band", "node")).alias("leader"))
-        tested = large.join(leaders, ["band", "key"])
-        found = linked(tested.where("node != leader").select(
-            F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.xxhash64("band", "node")))
+        leaders = left.withColumn("rank", rank).where(F.col("rank") <= leaders_each) \
+            .select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
+        tested = large.join(leaders, bucket).where("label != of")
+        found = linked(tested.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
         links = links.unionByName(found)
         near = found.unionByName(found.toDF("b", "a")).toDF("leader", "node")
-        done = tested.join(near, ["leader", "node"], "left_semi").select("band", "key", "node") \
-            .unionByName(leaders.withColumnRenamed("leader", "node"))
-        left = materialize(left.join(done, ["band", "key", "node"], "left_anti"))
+        done = tested.join(near, ["leader", "node"], "left_semi").select(*bucket, "node") \
+            .unionByName(leaders.select(*bucket, F.col("leader").alias("node")))
+        left = materialize(left.join(done, [*bucket, "node"], "left_anti"))
+        leaders_each *= 2
     groups = connected_components(links)
     classes = same.select("one", "two", "node").join(groups, "node", "left") \
         .select("one", "two", F.coalesce("component", "node").alias("class_id"))
