@@ -73,8 +73,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .select("bucket", "key", "digest", "keep_id", "group_size"))
 
     copies = index.where("group_size > 1").select("key", "digest", "keep_id")
-    copied = rows.withColumns({"key": F.xxhash64("text"), "digest": F.sha2("text", 256)}) \
-        .join(copies, ["key", "digest"])
+    copied = materialize(rows.withColumns({"key": F.xxhash64("text"), "digest": F.sha2("text", 256)})
+                         .join(copies, ["key", "digest"]))
     kept = copied.where("id = keep_id").groupBy("key", "digest").agg(F.first("text").alias("kept_text"))
     differing = copied.where("id != keep_id").join(kept, ["key", "digest"]) \
         .where("text != kept_text").limit(1).count()

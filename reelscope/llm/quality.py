@@ -111,7 +111,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for frame in frames:
             texts = frame["text"].tolist()
             for lo, hi in portions(texts):
-                yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], "x": list(text_features(texts[lo:hi]))})
+                yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], 
+                                    "x": pd.Series(list(text_features(texts[lo:hi])), dtype=object)})
 
     features = materialize(
         docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))

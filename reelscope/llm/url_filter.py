@@ -111,8 +111,8 @@ def calibrated_threshold(scores: DataFrame) -> float:
     if not good or not bad:
         return float("-inf")
     best, at, lost, caught = 1.0, table[0]["bin"], 0, 0
-    for r in table:
+    for r, above in zip(table, table[1:]):
         lost, caught = lost + r["allow"], caught + r["block"]
         if (error := lost / good + 1 - caught / bad) < best:
-            best, at = error, r["bin"] + 1
+            best, at = error, (r["bin"] + 1 + above["bin"]) / 2  # in the middle of the gap, if there is one
     return at * STEP
