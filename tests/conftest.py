@@ -17,12 +17,7 @@ if ROOT not in sys.path:
 # Python workers started by Spark import the package from the same place.
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [ROOT, os.environ.get("PYTHONPATH", "")] if p)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def table_dir(name: str) -> str:
-    """Folder of one table set: 'sf0.001', 'sf0.01', 'sf0.1' or 'odd'."""
-    return os.path.join(DATA_DIR, name)
+from table_paths import table_dir
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ import pytest
 from reelscope.plans import catalog, media, modeling, similarity, streams
 from reelscope.plans.sql import load_sql
 from rowcompare import compare, duck_rows, spark_rows
+from table_paths import table_dir
 
 SQL = load_sql()
 MODULES = [catalog, media, modeling, similarity, streams]
@@ -31,8 +32,6 @@ def test_every_sql_names_a_job():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_sql(spark, name, folder):
-    from conftest import table_dir
-
     path = table_dir(folder)
     expected = duck_rows(SQL[name], path)
     actual = spark_rows(job(name)(spark, path))
