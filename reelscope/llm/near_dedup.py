@@ -14,6 +14,7 @@ from reelscope.llm.components import connected_components
 from reelscope.session import materialize
 
 SMALL_BUCKET = 24   # members whose pairs are all compared at once
+CENTRES = 6         # most central members that all others are compared with before any of them leads
 DRAW = np.uint64(0xA0761D6478BD642F)
 
 
@@ -75,10 +76,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     connect.  Signatures only propose pairs, and the shingles themselves decide.
 
     Documents with the same shingles count as one from the start.  The members of a
-    bucket are first compared with its smallest id only, which settles most buckets.
-    Where several classes are left, a small bucket compares members of different
-    classes; a large one takes more and more leaders until every member outside its
-    first class has been one or is linked to one.
+    bucket are first compared with its most central one, the one that shares most buckets,
+    which settles most.  Where several classes are left, a small bucket compares members of
+    different classes.  A large one takes its next most central members, then more and more
+    others, until every member outside its main class has led or is linked to a leader.
 
     Returns one row per input row: id, ``class_id`` (the smallest id of its class) and
     ``kept`` (it has that id).  A text without words, or with a null id, is alone.
@@ -130,34 +131,58 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
     bucket = ["band", "key"]
-    first = members.groupBy(*bucket).agg(F.min("node").alias("a"))
-    links = linked(members.join(first, bucket).where("node != a").select("a", F.col("node").alias("b")).distinct())
-    groups = connected_components(links)
-    labelled = members.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    several = labelled.groupBy(*bucket).agg(F.min("label").alias("main"), F.max("label").alias("other")) \
-        .where("main != other").select(*bucket, "main")
-    open_buckets = materialize(labelled.join(several, bucket).select(*bucket, "n", "node", "label", "main"))
-
-    small = open_buckets.where(F.col("n") <= SMALL_BUCKET).groupBy(*bucket) \
+    centre = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    members = materialize(members.join(centre, "node"))
+
+    def labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Members of buckets with several classes, with their class and the bucket's main one."""
+        named = rows.drop("label", "main").join(groups, "node", "left") \
+            .withColumn("label", F.coalesce("component", "node")).drop("component")
+        several = named.groupBy(*bucket).agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                             F.max_by("label", F.struct("weight", "node")).alias("main")) \
+            .where("low != high").select(*bucket, "main")
+        return materialize(named.join(several, bucket))
+
+    def led(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Leaders (band, key, leader, of) with all members of other classes."""
+        return rows.join(leaders, bucket).where("node != leader and not label <=> of")
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+    first = members.groupBy(*bucket).agg(F.max_by("node", F.struct("weight", "node")).alias("leader")) \
+        .withColumn("of", F.lit(None).cast("long"))
+    links = linked(in_order(led(members.withColumn("label", F.col("node")), first)))
+    unsettled = labelled(members, connected_components(links))
+    small = unsettled.where(F.col("n") <= SMALL_BUCKET).groupBy(*bucket) \
         .agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("of"))
     pairs = small.select("of", F.posexplode("of").alias("at", "x")) \
         .select("x", F.explode(F.slice("of", F.col("at") + 2, SMALL_BUCKET)).alias("y")) \
         .where("x.label != y.label").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.unionByName(linked(pairs))
-    large = open_buckets.where(F.col("n") > SMALL_BUCKET).select(*bucket, "node", "label", "main")
-    left, leaders_each = large.where("label != main"), 1
+
+    central = Window.partitionBy(*bucket).orderBy(F.desc("weight"), F.desc("node"))
+    large = materialize(unsettled.where(F.col("n") > SMALL_BUCKET).withColumn("rank", F.row_number().over(central)))
+    for rank in range(2, CENTRES + 1):
+        if large.isEmpty():
+            break
+        large = labelled(large, connected_components(links))
+        leaders = large.where(F.col("rank") == rank).select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
+        links = links.unionByName(linked(in_order(led(large, leaders))))
+    groups = connected_components(links)
+    large = labelled(large, groups)
+    left, each = large.where("label != main").select(*bucket, "node", "label"), 1
     while not left.isEmpty():
-        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.xxhash64("band", "node")))
-        leaders = left.withColumn("rank", rank).where(F.col("rank") <= leaders_each) \
+        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.xxhash64("node")))
+        leaders = left.withColumn("turn", rank).where(F.col("turn") <= each) \
             .select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
-        tested = large.join(leaders, bucket).where("label != of")
-        found = linked(tested.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+        tested = led(large, leaders)
+        found = linked(in_order(tested))
         links = links.unionByName(found)
         near = found.unionByName(found.toDF("b", "a")).toDF("leader", "node")
         done = tested.join(near, ["leader", "node"], "left_semi").select(*bucket, "node") \
             .unionByName(leaders.select(*bucket, F.col("leader").alias("node")))
-        left = materialize(left.join(done, [*bucket, "node"], "left_anti"))
-        leaders_each *= 2
+        left, each = materialize(left.join(done, [*bucket, "node"], "left_anti")), 2 * each
     groups = connected_components(links)
     classes = same.select("one", "two", "node").join(groups, "node", "left") \
         .select("one", "two", F.coalesce("component", "node").alias("class_id"))
