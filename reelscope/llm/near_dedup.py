@@ -163,11 +163,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     central = Window.partitionBy(*bucket).orderBy(F.desc("weight"), F.desc("node"))
     large = materialize(unsettled.where(F.col("n") > SMALL_BUCKET).withColumn("rank", F.row_number().over(central)))
-    for rank in range(2, CENTRES + 1):
-        if large.isEmpty():
-            break
+    if not large.isEmpty():
         large = labelled(large, connected_components(links))
-        leaders = large.where(F.col("rank") == rank).select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
+        leaders = large.where(F.col("rank") <= CENTRES).select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
         links = links.unionByName(linked(in_order(led(large, leaders))))
     groups = connected_components(links)
     large = labelled(large, groups)
