@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One or more hour digits, then minutes and seconds 00-59; nothing else.
-CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def parse_clock_ms(text: Column) -> Column:

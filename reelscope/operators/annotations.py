@@ -140,24 +140,25 @@ def merge_segment_labels(curated: DataFrame, submissions: DataFrame) -> DataFram
     counters; merging recomputes the key groups touched by the submissions
     from (winner, counts) and the new rows, leaving other keys untouched.
     ``curated`` must carry the columns of :func:`upsert_segment_labels` plus
-    ``submitted_at`` and ``variants`` (an array of distinct end/label pairs).
+    ``submitted_at``, ``variants`` (distinct end/label pairs) and ``ann_ids`` (the
+    submissions counted so far, so that merging the same ones again changes nothing).
     """
     new = (submissions.groupBy("media_id", "start_ms")
            .agg(F.max(F.struct("submitted_at", "ann_id", "end_ms", "label")).alias("w"),
-                F.count(F.lit(1)).alias("versions"),
+                F.collect_set("ann_id").alias("ann_ids"),
                 F.collect_set(F.struct("end_ms", "label")).alias("variants")))
     old = curated.select("media_id", "start_ms",
                          F.struct("submitted_at", "ann_id", "end_ms", "label").alias("w"),
-                         "versions", "variants")
+                         "ann_ids", "variants")
     both = old.unionByName(new)
     return (both.groupBy("media_id", "start_ms")
-            .agg(F.max("w").alias("w"), F.sum("versions").alias("versions"),
+            .agg(F.max("w").alias("w"), F.array_distinct(F.flatten(F.collect_list("ann_ids"))).alias("ann_ids"),
                  F.array_distinct(F.flatten(F.collect_list("variants"))).alias("variants"))
             .select("media_id", "start_ms", F.col("w.end_ms").alias("end_ms"),
                     F.col("w.label").alias("label"), F.col("w.ann_id").alias("ann_id"),
-                    F.col("versions").cast("bigint").alias("versions"),
+                    F.size("ann_ids").cast("bigint").alias("versions"),
                     (F.size("variants") > 1).alias("conflict"),
-                    F.col("w.submitted_at").alias("submitted_at"), "variants"))
+                    F.col("w.submitted_at").alias("submitted_at"), "variants", "ann_ids"))
 
 
 def curated_from_submissions(ok: DataFrame) -> DataFrame:
@@ -165,7 +166,7 @@ def curated_from_submissions(ok: DataFrame) -> DataFrame:
     empty = ok.sparkSession.createDataFrame([], (
         "media_id string, start_ms bigint, end_ms bigint, label string, ann_id bigint, "
         "versions bigint, conflict boolean, submitted_at timestamp, "
-        "variants array<struct<end_ms:bigint,label:string>>"))
+        "variants array<struct<end_ms:bigint,label:string>>, ann_ids array<bigint>"))
     return merge_segment_labels(empty, ok)
 
 

@@ -83,39 +83,24 @@ def resample_at(signal: np.ndarray, base: int, out_idx: np.ndarray, rate_in: int
     return np.einsum("ij,ij->i", values, taps[phase])
 
 
-def hz_to_mel(f):
-    """Slaney mel scale: linear below 1 kHz, logarithmic above."""
-    f = np.asarray(f, dtype=np.float64)
-    f_sp = 200.0 / 3
-    mels = f / f_sp
-    min_log_hz = 1000.0
-    min_log_mel = min_log_hz / f_sp
-    logstep = np.log(6.4) / 27.0
-    return np.where(f >= min_log_hz, min_log_mel + np.log(np.maximum(f, 1e-12) / min_log_hz) / logstep, mels)
-
-
-def mel_to_hz(m):
-    m = np.asarray(m, dtype=np.float64)
-    f_sp = 200.0 / 3
-    freqs = f_sp * m
-    min_log_hz = 1000.0
-    min_log_mel = min_log_hz / f_sp
-    logstep = np.log(6.4) / 27.0
-    return np.where(m >= min_log_mel, min_log_hz * np.exp(logstep * (m - min_log_mel)), freqs)
+def mel_corners(sr: int, n_mels: int) -> np.ndarray:
+    """Frequencies of ``n_mels + 2`` points evenly spaced in mel from 0 to ``sr / 2``.
+
+    The scale is 3f/200 up to 1 kHz (15 mel) and 15 + 27 ln(f/1000) / ln 6.4 above.
+    """
+    top = sr / 2
+    last = 0.015 * top if top <= 1000 else 15 + 27 * np.log(top / 1000) / np.log(6.4)
+    mel = np.linspace(0, last, n_mels + 2)
+    return np.where(mel <= 15, mel / 0.015, 1000 * 6.4 ** ((mel - 15) / 27))
 
 
 @lru_cache(maxsize=32)
 def mel_filters(sr: int, n_mels: int, n_fft: int = N_FFT) -> np.ndarray:
-    """Triangular filters (n_mels x (n_fft/2+1)), area-normalized (2 / width)."""
-    fft_freqs = np.linspace(0.0, sr / 2.0, 1 + n_fft // 2)
-    mel_f = mel_to_hz(np.linspace(hz_to_mel(0.0), hz_to_mel(sr / 2.0), n_mels + 2))
-    fdiff = np.diff(mel_f)
-    ramps = mel_f[:, None] - fft_freqs[None, :]
-    lower = -ramps[:-2] / fdiff[:-1, None]
-    upper = ramps[2:] / fdiff[1:, None]
-    weights = np.maximum(0.0, np.minimum(lower, upper))
-    enorm = 2.0 / (mel_f[2:n_mels + 2] - mel_f[:n_mels])
-    return weights * enorm[:, None]
+    """Triangular filters of area 1 over the FFT bins (n_mels x (n_fft/2 + 1))."""
+    bins = np.arange(n_fft // 2 + 1) * sr / n_fft
+    corners = mel_corners(sr, n_mels)
+    return np.stack([np.interp(bins, corners[i:i + 3], [0, 2 / (corners[i + 2] - corners[i]), 0])
+                     for i in range(n_mels)])
 
 
 @lru_cache(maxsize=4)

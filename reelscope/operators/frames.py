@@ -158,7 +158,7 @@ def prepare_frames(images: DataFrame, resize_short: int = 256, crop: int = 224,
     cols = images.select("media_id", "frame_idx", "width", "height", "n_channels", "data")
 
     def run(batches):
-        for pdf in batches:
+        for pdf in _parts(batches):
             shapes, means, stds, tensors = [], [], [], []
             for w, h, c, data in zip(pdf.width, pdf.height, pdf.n_channels, pdf.data):
                 t = prepare_image(decode_pixels(int(w), int(h), int(c), data, order),
@@ -174,6 +174,17 @@ def prepare_frames(images: DataFrame, resize_short: int = 256, crop: int = 224,
     return cols.mapInPandas(run, PREPARED_SCHEMA)
 
 
+# A prepared 224 x 224 frame takes 600 KB, so an Arrow batch is worked through in parts.
+FRAMES_AT_ONCE = 64
+
+
+def _parts(batches):
+    """Arrow batches as frames of at most FRAMES_AT_ONCE rows."""
+    for pdf in batches:
+        for first in range(0, len(pdf), FRAMES_AT_ONCE):
+            yield pdf.iloc[first:first + FRAMES_AT_ONCE]
+
+
 EMBEDDED_SCHEMA = T.StructType([
     T.StructField("media_id", T.StringType()),
     T.StructField("frame_idx", T.LongType()),
@@ -208,9 +219,7 @@ def embed_images(images: DataFrame, model_factory: Callable[[], Callable[[np.nda
     def run(batches):
         if "model" not in holder:
             holder["model"] = model_factory()
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _parts(batches):
             tensors = [prepare_image(decode_pixels(int(w), int(h), int(c), d, order),
                                      resize_short, crop)
                        for w, h, c, d in zip(pdf.width, pdf.height, pdf.n_channels, pdf.data)]
@@ -233,9 +242,7 @@ def embed_frames(prepared: DataFrame, model_factory: Callable[[], Callable[[np.n
     def run(batches):
         if "model" not in holder:
             holder["model"] = model_factory()
-        for pdf in batches:
-            if pdf.empty:
-                continue
+        for pdf in _parts(batches):
             tensors = [np.asarray(t, dtype=np.float32).reshape([int(s) for s in shape])
                        for t, shape in zip(pdf["tensor"], pdf["shape"])]
             yield pd.DataFrame({"media_id": pdf.media_id, "frame_idx": pdf.frame_idx,
