@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import FACTOR, lay_out, mixed, portions, window_codes, words
@@ -14,7 +14,8 @@ from reelscope.llm.components import connected_components
 from reelscope.session import materialize
 
 SMALL_BUCKET = 24   # members whose pairs are all compared at once
-CENTRES = 6         # most central members that all others are compared with before any of them leads
+CENTRES = 64        # most central members that all others are compared with before any of them leads
+BLOCK = 250_000     # shingles on each side of one comparison in a large bucket
 DRAW = np.uint64(0xA0761D6478BD642F)
 
 
@@ -67,6 +68,30 @@ def signatures(doc: np.ndarray, code: np.ndarray, weight: np.ndarray, n_docs: in
     return holder.reshape(n_docs, size)
 
 
+def links_of_leaders(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Links between the leaders and the other rows of a block, one for each leader and class.
+
+    Columns: node, label (its class so far), leads and set.  The others are listed by
+    shingle, so a leader meets only those with which it shares one.
+    """
+    leaders, others = frame[frame["leads"]], frame[~frame["leads"]]
+    node, label, sets = others["node"].to_numpy(), others["label"].to_numpy(), others["set"].tolist()
+    size = np.array([len(s) for s in sets], dtype=np.int64)
+    code, owner = np.concatenate([*sets, np.zeros(0, dtype=np.int32)]), np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(code, kind="stable")
+    code, owner = code[order], owner[order]
+    found = []
+    for one, own, its in zip(leaders["node"], leaders["label"], leaders["set"]):
+        low, high = np.searchsorted(code, its), np.searchsorted(code, its, side="right")
+        many = high - low
+        at = np.arange(many.sum()) + np.repeat(low - np.cumsum(many) + many, many)
+        common = np.bincount(owner[at], minlength=len(sets))
+        near = np.flatnonzero((common >= similarity * (len(its) + size - common)) & (label != own))
+        _, first = np.unique(label[near], return_index=True)
+        found += [(one, other) for other in node[near[first]]]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                     width: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
     """Give every document the class of near-duplicates that it belongs to.
@@ -78,8 +103,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents with the same shingles count as one from the start.  The members of a
     bucket are first compared with its most central one, the one that shares most buckets,
     which settles most.  Where several classes are left, a small bucket compares members of
-    different classes.  A large one takes its next most central members, then more and more
-    others, until every member outside its main class has led or is linked to a leader.
+    different classes.  A large one compares all with its most central members, and then
+    with every member outside its main class, in blocks of bounded size.
 
     Returns one row per input row: id, ``class_id`` (the smallest id of its class) and
     ``kept`` (it has that id).  A text without words, or with a null id, is alone.
@@ -143,16 +168,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where("low != high").select(*bucket, "main")
         return materialize(named.join(several, bucket))
 
-    def led(rows: DataFrame, leaders: DataFrame) -> DataFrame:
-        """Leaders (band, key, leader, of) with all members of other classes."""
-        return rows.join(leaders, bucket).where("node != leader and not label <=> of")
-
-    def in_order(rows: DataFrame) -> DataFrame:
-        return rows.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-
-    first = members.groupBy(*bucket).agg(F.max_by("node", F.struct("weight", "node")).alias("leader")) \
-        .withColumn("of", F.lit(None).cast("long"))
-    links = linked(in_order(led(members.withColumn("label", F.col("node")), first)))
+    first = members.groupBy(*bucket).agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
+    links = linked(members.join(first, bucket).where("node != leader")
+                   .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
     unsettled = labelled(members, connected_components(links))
     small = unsettled.where(F.col("n") <= SMALL_BUCKET).groupBy(*bucket) \
         .agg(F.sort_array(F.collect_list(F.struct("node", "label"))).alias("of"))
@@ -161,26 +179,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("x.label != y.label").select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
     links = links.unionByName(linked(pairs))
 
-    central = Window.partitionBy(*bucket).orderBy(F.desc("weight"), F.desc("node"))
-    large = materialize(unsettled.where(F.col("n") > SMALL_BUCKET).withColumn("rank", F.row_number().over(central)))
+    def linked_in_blocks(leaders: DataFrame, rows: DataFrame) -> DataFrame:
+        """Links between leaders and members of other classes in their buckets.
+
+        Both sides are cut into blocks; each block of leaders meets each block of members
+        in a group of its own, so a bucket of any size is spread over all tasks.
+        """
+        sides = [side.select(*bucket, "node", "label", F.lit(leads).alias("leads"))
+                 for side, leads in ((leaders, True), (rows, False))]
+        both = sides[0].unionByName(sides[1])
+        sizes = sets.select("node", F.size("set").alias("size"))
+        blocks = both.join(sizes, "node").groupBy(*bucket).agg(
+            *[F.ceil(F.sum(F.when(F.col("leads") == leads, F.col("size"))) / BLOCK).alias(name)
+              for name, leads in (("n_leading", True), ("n_led", False))]).dropna()
+
+        def blocks_of(number: str, own: Column) -> Column:
+            one = F.array(F.pmod(F.xxhash64("node"), F.col(number)))
+            return F.explode(F.when(own, one).otherwise(F.sequence(F.lit(0).cast("long"), F.col(number) - 1)))
+
+        return materialize(
+            both.join(blocks, bucket)
+            .withColumn("leading", blocks_of("n_leading", F.col("leads")))
+            .withColumn("led", blocks_of("n_led", ~F.col("leads")))
+            .join(sets, "node").select(*bucket, "leading", "led", "node", "label", "leads", "set")
+            .groupBy(*bucket, "leading", "led")
+            .applyInPandas(lambda frame: links_of_leaders(frame, similarity), "a long, b long"))
+
+    large = unsettled.where(F.col("n") > SMALL_BUCKET)
     if not large.isEmpty():
+        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("weight"), F.desc("node")))
         large = labelled(large, connected_components(links))
-        leaders = large.where(F.col("rank") <= CENTRES).select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
-        links = links.unionByName(linked(in_order(led(large, leaders))))
-    groups = connected_components(links)
-    large = labelled(large, groups)
-    left, each = large.where("label != main").select(*bucket, "node", "label"), 1
-    while not left.isEmpty():
-        rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.xxhash64("node")))
-        leaders = left.withColumn("turn", rank).where(F.col("turn") <= each) \
-            .select(*bucket, F.col("node").alias("leader"), F.col("label").alias("of"))
-        tested = led(large, leaders)
-        found = linked(in_order(tested))
-        links = links.unionByName(found)
-        near = found.unionByName(found.toDF("b", "a")).toDF("leader", "node")
-        done = tested.join(near, ["leader", "node"], "left_semi").select(*bucket, "node") \
-            .unionByName(leaders.select(*bucket, F.col("leader").alias("node")))
-        left, each = materialize(left.join(done, [*bucket, "node"], "left_anti")), 2 * each
+        links = links.unionByName(linked_in_blocks(large.withColumn("rank", rank).where(F.col("rank") <= CENTRES), large))
+        large = labelled(large, connected_components(links))
+        links = links.unionByName(linked_in_blocks(large.where("label != main"), large))
     groups = connected_components(links)
     classes = same.select("one", "two", "node").join(groups, "node", "left") \
         .select("one", "two", F.coalesce("component", "node").alias("class_id"))
