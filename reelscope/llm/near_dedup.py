@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import FACTOR, lay_out, mixed, portions, window_codes, words
 from reelscope.llm.components import connected_components
-from reelscope.session import materialize
+from reelscope.llm.stored import stored
 
 SMALL_BUCKET = 24   # members whose pairs are all compared at once
 CENTRES = 64        # most central members that all others are compared with before any of them leads
@@ -128,12 +128,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                     "one": same[0][some].view(np.int64), "two": same[1][some].view(np.int64),
                                     "keys": pd.Series(list(keys.view(np.int64)[some]), dtype=object)})
 
-    signed = materialize(known.mapInPandas(sign, "id long, one long, two long, keys array<long>"))
+    signed = stored(known.mapInPandas(sign, "id long, one long, two long, keys array<long>"))
     same = signed.groupBy("one", "two").agg(F.min("id").alias("node"), F.min_by("keys", "id").alias("keys"))
-    same = materialize(same)
+    same = stored(same)
     buckets = same.select("node", F.posexplode("keys").alias("band", "key"))
     sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = materialize(buckets.join(sizes, ["band", "key"]).select("band", "key", "n", "node"))
+    members = stored(buckets.join(sizes, ["band", "key"]).select("band", "key", "n", "node"))
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -146,18 +146,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                       dtype=object)})
 
     wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = materialize(known.join(wanted, "id", "left_semi").mapInPandas(read, "node long, set array<int>")
+    sets = stored(known.join(wanted, "id", "left_semi").mapInPandas(read, "node long, set array<int>")
                        .dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return materialize(
+        return stored(
             pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .where(common >= similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
     bucket = ["band", "key"]
     centre = members.groupBy("node").agg(F.sum("n").alias("weight"))
-    members = materialize(members.join(centre, "node"))
+    members = stored(members.join(centre, "node"))
 
     def labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
         """Members of buckets with several classes, with their class and the bucket's main one."""
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         several = named.groupBy(*bucket).agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                              F.max_by("label", F.struct("weight", "node")).alias("main")) \
             .where("low != high").select(*bucket, "main")
-        return materialize(named.join(several, bucket))
+        return stored(named.join(several, bucket))
 
     first = members.groupBy(*bucket).agg(F.max_by("node", F.struct("weight", "node")).alias("leader"))
     links = linked(members.join(first, bucket).where("node != leader")
@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             one = F.array(F.pmod(F.xxhash64("node"), F.col(number)))
             return F.explode(F.when(own, one).otherwise(F.sequence(F.lit(0).cast("long"), F.col(number) - 1)))
 
-        return materialize(
+        return stored(
             both.join(blocks, bucket)
             .withColumn("leading", blocks_of("n_leading", F.col("leads")))
             .withColumn("led", blocks_of("n_led", ~F.col("leads")))
@@ -208,7 +208,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     large = unsettled.where(F.col("n") > SMALL_BUCKET)
     if not large.isEmpty():
         rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("weight"), F.desc("node")))
-        large = labelled(large, connected_components(links))
         links = links.unionByName(linked_in_blocks(large.withColumn("rank", rank).where(F.col("rank") <= CENTRES), large))
         large = labelled(large, connected_components(links))
         links = links.unionByName(linked_in_blocks(large.where("label != main"), large))

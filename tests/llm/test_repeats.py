@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.llm import near_dedup
 from reelscope.llm.exact_dedup import exact_duplicates
 from reelscope.llm.near_dedup import near_duplicates
 from reelscope.llm.passage_dedup import remove_repeated_passages
@@ -81,9 +83,10 @@ def test_exact_duplicates(docs):
     assert as_rows(found, "doc_id", "keep_id", "group_size", "kept", "text_sha256") == expected
 
 
-def test_near_duplicates(docs):
+def near_classes(rows):
+    """The class of each document with words and an id, from all pairs that share a shingle."""
     sets = {}
-    for i, t in collected(docs):
+    for i, t in rows:
         words = t.encode().split()
         if words and i != float("inf"):
             sets[i] = {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))}
@@ -104,7 +107,28 @@ def test_near_duplicates(docs):
             if n >= 0.8 * (len(sets[i]) + len(sets[j]) - n):
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
+    return {i: root(i) for i in sets}
+
+
+def test_near_duplicates(docs):
+    classes = near_classes(collected(docs))
     found = near_duplicates(docs).collect()
     assert len(found) == docs.count()
-    assert {r.doc_id: r.class_id for r in found if r.doc_id in sets} == {i: root(i) for i in sets}
-    assert all(r.class_id == r.doc_id for r in found if r.doc_id not in sets)
+    assert {r.doc_id: r.class_id for r in found if r.doc_id in classes} == classes
+    assert all(r.class_id == r.doc_id for r in found if r.doc_id not in classes)
+
+
+def test_near_duplicates_in_a_large_group(spark, monkeypatch):
+    """Variants of one text, some just too different from all others, compared in several blocks."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 3_000)
+    draw = random.Random(5)
+    rows = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(150)]
+        for k in draw.sample(range(150), draw.choice([1, 2, 3, 4, 5])):
+            words[k] = f"x{draw.random()}"
+        rows.append((i, " ".join(words)))
+    classes = near_classes(rows)
+    assert 1 < len(set(classes.values())) < 150
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes
