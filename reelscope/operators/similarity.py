@@ -1,15 +1,16 @@
 """Nearest labelled segments by cosine similarity of their image vectors.
 
-Candidate pairs come from random-hyperplane locality-sensitive hashing:
-each of several hash tables cuts the space with ``bits`` random hyperplanes
-and only items sharing a cell are compared.  The number of bits grows with
-the number of items, so cells stay small on average.  Cells that still end
-up large (many near-identical vectors) are split into random blocks of at
-most about ``max_block`` items, so no cell emits all of its pairs and the
-work stays linear in the number of items.  The exact cosine is computed
-for every candidate pair.  The defaults (24 tables, cells of about 96
-items) reached a recall of 0.97 against brute force on about 4,000
-segments.
+Items are hashed into cells by random hyperplanes, several times over with
+other planes, and compared with all items of their cells.  Nearest
+neighbours get closer as items grow in number, at about the rate at which
+more hyperplanes divide them, so recall holds at every size.  A cell that
+is still too large, because its vectors lie close together, is halved at
+the median along a random direction until it is small: that divides a
+dense cluster as the hyperplanes divide the whole space.
+
+Vectors of the same direction cannot be divided.  Of those, only the first
+few items of the first few videos are searched for, which is all that any
+answer can name; the other items take over their answers.
 
 Zero vectors have similarity 0 to everything, so their answer is exact and
 cheap: the first items of other videos in key order.
@@ -32,10 +33,10 @@ from reelscope.session import materialize
 KEYS = ["media_id", "start_ms", "end_ms"]
 NB_KEYS = [f"nb_{c}" for c in KEYS]
 OUT_COLUMNS = KEYS + ["rank"] + NB_KEYS + ["similarity"]
-
-
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables, bits, dim))
+CELL_SCHEMA = ("media_id string, start_ms long, end_ms long, "
+               "nb_media_id string, nb_start_ms long, nb_end_ms long, similarity double")
+DIGITS = 9          # of a unit vector; similarities are right to about as many
+ROWS_AT_ONCE = 512  # of a cell's similarity matrix
 
 
 def _cell_codes(vec, planes: np.ndarray):
@@ -59,14 +60,53 @@ def _cell_codes(vec, planes: np.ndarray):
     return codes(vec)
 
 
+def _halved(cells: DataFrame, cell_size: int, tables: int, dim: int, rng: np.random.Generator) -> list[DataFrame]:
+    """The rows of ``cells`` (t, c, vec, ...), with every cell halved until it has ``cell_size`` rows at most."""
+    small = []
+    while True:
+        ways = F.array(*[F.array(*[F.lit(float(x)) for x in way]) for way in rng.standard_normal((tables, dim))])
+        placed = cells.withColumn("_way", F.element_at(ways, F.col("t") + 1)) \
+            .withColumn("_at", dot_fixed(F.col("vec"), F.col("_way"), dim)).drop("_way")
+        large = materialize(placed.groupBy("t", "c").agg(F.count(F.lit(1)).alias("_n"),
+                                                         F.percentile_approx("_at", 0.5).alias("_mid"))
+                            .filter(F.col("_n") > cell_size).drop("_n"))
+        if large.isEmpty():
+            return small + [cells]
+        small.append(cells.join(large, ["t", "c"], "left_anti"))
+        cells = materialize(placed.join(large, ["t", "c"])
+                            .withColumn("c", F.xxhash64("c", F.col("_at") > F.col("_mid")))
+                            .drop("_at", "_mid"))
+
+
+def _best_in_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` most similar items of other videos for each item of a cell; ties by key order."""
+    cell = cell.sort_values(KEYS, ignore_index=True)
+    vecs = np.stack(cell["vec"].to_numpy())
+    video = pd.factorize(cell["media_id"])[0]
+    later = np.arange(len(cell)) * 1e-15  # below any difference that counts; settles ties
+    mine, other = [], []
+    for lo in range(0, len(cell), ROWS_AT_ONCE):
+        score = vecs[lo:lo + ROWS_AT_ONCE] @ vecs.T - later
+        score[video[lo:lo + ROWS_AT_ONCE, None] == video] = -np.inf
+        best = np.argpartition(-score, k - 1, axis=1)[:, :k] if k < len(cell) else \
+            np.broadcast_to(np.arange(len(cell)), score.shape)
+        row, place = np.nonzero(np.take_along_axis(score, best, axis=1) > -np.inf)
+        mine.append(row + lo)
+        other.append(best[row, place])
+    mine, other = np.concatenate(mine), np.concatenate(other)
+    found = pd.concat([cell.loc[mine, KEYS].reset_index(drop=True),
+                       cell.loc[other, KEYS].set_axis(NB_KEYS, axis=1).reset_index(drop=True)], axis=1)
+    return found.assign(similarity=(vecs[mine] * vecs[other]).sum(axis=1))
+
+
 def _top_k(scored: DataFrame, k: int) -> DataFrame:
     """Keep the k best candidates per item; ties by the neighbour's keys.
 
     A neighbour met in several hash tables appears several times with the
     same similarity and keys, so it gets one dense rank; the repeats are
     dropped after the filter, within the window's partitioning (no shuffle).
-    Each item's candidates are bounded by tables x block size, so the
-    window's groups are small.
+    Each item has at most k candidates per table, so the window's groups
+    are small.
     """
     w = Window.partitionBy(*KEYS).orderBy(F.desc("similarity"), *NB_KEYS)
     return (scored.withColumn("rank", F.dense_rank().over(w))
@@ -93,44 +133,66 @@ def _zero_vector_answers(items: DataFrame, zero: DataFrame, k: int) -> DataFrame
     return _top_k(pairs, k)
 
 
-def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, bucket_size: int = 96,
-                     seed: int = 17, dim: int = 16, max_block: int = 256) -> DataFrame:
+def _first_of_direction(items: DataFrame, k: int) -> DataFrame:
+    """Per direction, the first k items of each of the first k + 1 videos: all that an answer can name."""
+    in_video = Window.partitionBy("vec", "media_id").orderBy("start_ms", "end_ms")
+    in_direction = Window.partitionBy("vec").orderBy("media_id")
+    return (items.withColumn("_item", F.row_number().over(in_video)).filter(F.col("_item") <= k)
+            .withColumn("_video", F.dense_rank().over(in_direction)).filter(F.col("_video") <= k + 1)
+            .drop("_video"))
+
+
+def _answers_of_repeats(repeats: DataFrame, firsts: DataFrame, found: DataFrame, dim: int) -> DataFrame:
+    """Candidates of items that were not searched for, from those of the same direction.
+
+    These are the first items of that direction in other videos, and what the first
+    one of the item's own video found.
+    """
+    named = firsts.select("vec", *[F.col(c).alias(f"nb_{c}") for c in KEYS])
+    same = repeats.join(named, "vec").filter(F.col("media_id") != F.col("nb_media_id")) \
+        .select(*KEYS, *NB_KEYS, dot_fixed(F.col("vec"), F.col("vec"), dim).alias("similarity"))
+    own = firsts.filter(F.col("_item") == 1).join(found, KEYS).select("vec", "media_id", *NB_KEYS, "similarity")
+    return same.unionByName(repeats.join(own, ["vec", "media_id"]).select(*KEYS, *NB_KEYS, "similarity"))
+
+
+def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, cell_size: int = 2048,
+                     seed: int = 17, dim: int = 16) -> DataFrame:
     """Top ``k`` most similar items of other videos for every item (approximate).
 
     ``items``: media_id, start_ms, end_ms, image_vec.  Ties rank by the
-    neighbour's media_id, start_ms, end_ms.  Zero vectors have similarity 0.
+    neighbour's media_id, start_ms, end_ms.  Zero vectors have similarity 0
+    and are not offered as neighbours of other vectors.  Up to ``cell_size``
+    items, the answer is exact.
     """
-    # The items feed several branches below (count, cells, pairs, zero
-    # vectors): computed once into the shared checkpoint folder.
-    base = materialize(items.select(*KEYS, F.col("image_vec").cast("array<double>").alias("vec"))
-                       .withColumn("_norm", norm(F.col("vec"))))
+    # The items feed several branches below: computed once into the shared folder.
+    raw = items.select(*KEYS, F.col("image_vec").cast("array<double>").alias("vec")) \
+        .withColumn("_norm", norm(F.col("vec")))
+    base = materialize(raw.withColumn("vec", F.when(F.col("_norm") > 0, F.transform(
+        "vec", lambda x: F.round(x / F.col("_norm"), DIGITS) + F.lit(0.0))).otherwise(F.col("vec"))))
     if base.filter(F.size("vec") != dim).limit(1).count():
         raise ValueError(f"every image vector must have {dim} values")
-    nonzero = base.filter(F.col("_norm") > 0)
-    n_items = nonzero.count()
-    bits = max(1, int(math.ceil(math.log2(max(n_items, 1) / bucket_size))))
-    planes = _hyperplanes(dim, tables, bits, seed)
-    coded = nonzero.withColumn("_codes", _cell_codes(F.col("vec"), planes))
-
-    # Cell sizes per table (a small aggregate), then random blocks inside
-    # cells that are too large.  The block of an item depends on the table,
-    # so two items split apart in one table can still meet in another.
-    exploded = coded.select(*KEYS, "vec", "_norm", "_codes",
-                            F.posexplode("_codes").alias("t", "c"))
-    sizes = exploded.groupBy("t", "c").agg(F.count(F.lit(1)).alias("_n"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / max_block)).cast("bigint")
-    blocked = (exploded.join(sizes, ["t", "c"])
-               .withColumn("blk", F.pmod(F.xxhash64(*KEYS, F.col("t"), F.lit(seed)), n_blocks)))
-    a = blocked.alias("a")
-    b = blocked.alias("b")
-    pairs = (a.join(b, (F.col("a.t") == F.col("b.t")) & (F.col("a.c") == F.col("b.c"))
-                    & (F.col("a.blk") == F.col("b.blk"))
-                    & (F.col("a.media_id") != F.col("b.media_id")))
-             .select(*[F.col(f"a.{c}").alias(c) for c in KEYS],
-                     *[F.col(f"b.{c}").alias(f"nb_{c}") for c in KEYS],
-                     (dot_fixed(F.col("a.vec"), F.col("b.vec"), dim)
-                      / (F.col("a._norm") * F.col("b._norm"))).alias("similarity")))
+    nonzero = base.filter(F.col("_norm") > 0).drop("_norm")
+    firsts = materialize(_first_of_direction(nonzero, k))
+    n_items = firsts.count()
+
+    rng = np.random.default_rng(seed)
+    searched = firsts.drop("_item")
+    if n_items <= cell_size:
+        cells = [searched.withColumns({"t": F.lit(0), "c": F.lit(0).cast("long")})]
+    else:
+        bits = math.ceil(math.log2(n_items / cell_size))
+        codes = _cell_codes(F.col("vec"), rng.standard_normal((tables, bits, dim)))
+        coded = materialize(searched.select("*", F.posexplode(codes).alias("t", "c")))
+        cells = _halved(coded, cell_size, tables, dim, rng)
+    every = cells[0]
+    for more in cells[1:]:
+        every = every.unionByName(more)
+    pairs = every.groupBy("t", "c").applyInPandas(lambda cell: _best_in_cell(cell, k), CELL_SCHEMA)
     found = _top_k(pairs, k)
 
+    if n_items < nonzero.count():
+        found = materialize(found)
+        repeats = nonzero.join(searched.select(*KEYS), KEYS, "left_anti")
+        found = found.unionByName(_top_k(_answers_of_repeats(repeats, firsts, found, dim), k))
     zero = base.filter(F.col("_norm") == 0)
     return found.unionByName(_zero_vector_answers(base, zero, k)).select(*OUT_COLUMNS)

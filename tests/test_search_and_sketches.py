@@ -68,6 +68,34 @@ def test_similar_segments_recall_and_exact_scores(spark):
     assert np.mean(recalls) >= 0.9
 
 
+def _clouds(kind, n, rng):
+    """Vectors spread evenly, in a few tight clusters, or with half of them in one direction."""
+    vecs = rng.normal(0, 1, (n, 16))
+    if kind == "clustered":
+        vecs = rng.normal(0, 1, (4, 16))[np.minimum(np.arange(n) % 9, 3)] + 0.01 * vecs
+    if kind == "repeated":
+        vecs[::2] = vecs[0] * rng.integers(1, 4, (len(vecs[::2]), 1))
+    return vecs
+
+
+@pytest.mark.parametrize("n", [1_000, 12_000])
+@pytest.mark.parametrize("kind", ["spread", "clustered", "repeated"])
+def test_similar_segments_finds_neighbours_at_any_density(spark, kind, n):
+    vecs = _clouds(kind, n, np.random.default_rng(3))
+    video = np.arange(n) * 7 % 50
+    df = spark.createDataFrame([(f"m{v:02d}", i, i + 1, x.tolist()) for i, (v, x) in enumerate(zip(video, vecs))],
+                               "media_id string, start_ms long, end_ms long, image_vec array<double>")
+    got = sim.similar_segments(df, k=5, cell_size=256).toPandas()
+    assert (got.groupby("start_ms").size() == 5).all() and got["start_ms"].nunique() == n
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    recall = []
+    for i in range(0, n, n // 200):
+        score = np.where(video == video[i], -2.0, unit @ unit[i])
+        fifth = np.sort(score)[-5]
+        recall.append((score[got.loc[got["start_ms"] == i, "nb_start_ms"]] >= fifth - 1e-8).mean())
+    assert np.mean(recall) >= 0.9
+
+
 def test_similar_segments_on_tables(spark, mid_dir):
     from reelscope.plans import similarity
     rows = similarity.similar_segments(spark, mid_dir).collect()
