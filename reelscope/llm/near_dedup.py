@@ -189,9 +189,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  for side, leads in ((leaders, True), (rows, False))]
         both = sides[0].unionByName(sides[1])
         sizes = sets.select("node", F.size("set").alias("size"))
-        blocks = both.join(sizes, "node").groupBy(*bucket).agg(
+        blocks = stored(both.join(sizes, "node").groupBy(*bucket).agg(
             *[F.ceil(F.sum(F.when(F.col("leads") == leads, F.col("size"))) / BLOCK).alias(name)
-              for name, leads in (("n_leading", True), ("n_led", False))]).dropna()
+              for name, leads in (("n_leading", True), ("n_led", False))]).dropna())
 
         def blocks_of(number: str, own: Column) -> Column:
             one = F.array(F.pmod(F.xxhash64("node"), F.col(number)))
