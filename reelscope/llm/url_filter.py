@@ -5,9 +5,10 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.llm.stored import stored
 from reelscope.session import materialize
 
 ORDER = 4          # characters of context
@@ -47,17 +48,23 @@ def _log_ratio(grams: DataFrame) -> DataFrame:
     Each order's estimate is smoothed towards that of the next shorter context.
     """
     totals = grams.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")).first()
-    out = grams
-    for side in ("allow", "block"):
-        p = None
-        for k in range(ORDER + 1):
-            gram, context = F.expr(f"right(gram, {k + 1})"), F.expr(f"substring(gram, {ORDER + 1 - k}, {k})")
-            seen = F.sum(side).over(Window.partitionBy(gram))
-            if p is None:
-                p = (seen + 1.0) / F.lit(float(totals[side] or 0) + ALPHABET)
-            else:
-                p = (seen + SMOOTHING * F.col(f"p_{side}")) / (F.sum(side).over(Window.partitionBy(context)) + SMOOTHING)
-            out = out.withColumn(f"p_{side}", p)
+    sides = ("allow", "block")
+
+    def counted(rows: DataFrame, key: Column, name: str, suffix: str = "") -> DataFrame:
+        return rows.groupBy(key.alias(name)).agg(*[F.sum(side).alias(side + suffix) for side in sides])
+
+    out = counted(grams, F.expr("right(gram, 1)"), "gram").select(
+        "gram", *[((F.col(side) + 1.0) / F.lit(float(totals[side] or 0) + ALPHABET)).alias(f"p_{side}") for side in sides])
+    for k in range(1, ORDER + 1):
+        # Sums are written before the joins: short contexts are few, and Spark broadcasts
+        # them, so that those with a frequent letter are not dealt to one task.
+        shorter = stored(out.withColumnRenamed("gram", "shorter"))
+        seen = counted(grams, F.expr(f"right(gram, {k + 1})"), "gram")
+        contexts = stored(counted(seen, F.expr(f"left(gram, {k})"), "context", "_all"))
+        out = seen.join(shorter, F.expr(f"right(gram, {k})") == F.col("shorter")) \
+            .join(contexts, F.expr(f"left(gram, {k})") == F.col("context")) \
+            .select("gram", *[((F.col(side) + SMOOTHING * F.col(f"p_{side}")) / (F.col(f"{side}_all") + SMOOTHING))
+                              .alias(f"p_{side}") for side in sides])
     return out.select("gram", F.log(F.col("p_allow") / F.col("p_block")).alias("ratio"))
 
 
