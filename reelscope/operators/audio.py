@@ -85,15 +85,6 @@ def decode_audio(audio: DataFrame) -> DataFrame:
         F.when(F.col("n_frames") > 0, F.sqrt(F.col("_sq") / F.col("n_frames"))).alias("rms"))
 
 
-def audio_layout(audio: DataFrame) -> DataFrame:
-    """Per video: rate, channels, end frame and last chunk index."""
-    s = chunk_stats(audio)
-    return (s.groupBy("media_id")
-            .agg(F.max("sample_rate").alias("sample_rate"), F.max("channels").alias("channels"),
-                 F.max(F.col("first_sample") + F.col("n_frames")).alias("end_frame"),
-                 F.max("chunk_idx").alias("last_chunk")))
-
-
 def chunk_grid(audio: DataFrame, chunk_frames: int = CHUNK_FRAMES) -> DataFrame:
     """Every chunk position from 0 to the last, lost chunks as NULL pcm.
 

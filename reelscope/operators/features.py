@@ -99,16 +99,19 @@ def wide_feature_export(training: DataFrame, n_mfcc: int = 20, n_image: int = 16
 
 def video_feature_table(ok: DataFrame, annotations: DataFrame, frames: DataFrame,
                         frame_text: DataFrame, audio: DataFrame, strict: bool = True,
-                        vocab_size: int = 100) -> DataFrame:
+                        vocab_size: int = 100, vocabulary: DataFrame | None = None) -> DataFrame:
     """Each valid annotation with its video's image mean, audio mean and text vector.
 
+    Text is weighted by ``vocabulary``, such as that of a stored model; by default
+    by one made from these annotations.
+
     With ``strict`` a valid annotation whose video lacks image or audio
     features fails the job, naming the annotation.
     """
     image = video_image_means(frames).select("media_id", "image_vec")
     db = A.log_mel_db(A.mel_spectrogram(audio))
     sound = A.video_audio_means(db).select("media_id", "audio_vec")
-    text = tfidf_vectors(annotations, frame_text, vocab_size)
+    text = tfidf_vectors(annotations, frame_text, vocab_size, vocabulary)
     idx = label_index(ok).select("label", "label_idx")
     rows = (ok.select("ann_id", "media_id", "label")
             .join(F.broadcast(idx), "label")

@@ -1,9 +1,9 @@
-"""Stored classifiers as tables, scoring with built-in expressions, and
+"""Stored classifiers as tables, scoring in batches, and
 data-parallel training.
 
 A model is two small tables: ``weights(layer, unit, w, bias)`` and
-``classes(label_idx, label)``, plus the feature order.  Scoring compiles the
-weights into higher-order-function expressions, so it stays in the JVM.
+``classes(label_idx, label)``, plus the feature order and, for models that read
+text, its vocabulary.  Scoring multiplies whole Arrow batches by the weights.
 Training runs one Spark job per epoch: every partition takes Adam steps on
 its own rows starting from the current model, and the partition models are
 averaged by a distributed vector sum; only the model (a bounded number of
@@ -19,11 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from reelscope.functions.vectors import argmax_index, sum_vector
 
-MAX_MODEL_VALUES = 50_000_000  # refuse to load models larger than this
-
 
 @dataclass
 class Model:
@@ -58,11 +57,8 @@ def model_shape(weights: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def load_model(weights: DataFrame, classes: DataFrame) -> Model:
-    """Bring a stored model to the driver (its size is checked first)."""
+    """Bring a stored model to the driver; its size is that of the network, whatever the data."""
     w = weights.dropDuplicates(["layer", "unit"])
-    size = w.agg(F.sum(F.size("w") + 1)).collect()[0][0] or 0
-    if size > MAX_MODEL_VALUES:
-        raise ValueError(f"model has {size} values; too large to compile into expressions")
     rows = w.orderBy("layer", "unit").collect()
     layers = sorted({r["layer"] for r in rows})
     Ws, bs = [], []
@@ -92,12 +88,14 @@ def model_tables(spark: SparkSession, model: Model) -> tuple[DataFrame, DataFram
     return weights, classes, order
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write weights, classes and feature order side by side under ``path``."""
+def save_model(spark: SparkSession, model: Model, path: str, vocabulary: DataFrame | None = None) -> None:
+    """Write weights, classes, feature order and any text vocabulary side by side under ``path``."""
     weights, classes, order = model_tables(spark, model)
     weights.write.mode("overwrite").parquet(f"{path}/weights")
     classes.write.mode("overwrite").parquet(f"{path}/classes")
     order.write.mode("overwrite").parquet(f"{path}/feature_order")
+    if vocabulary is not None:
+        vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
 
 
 def read_model_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -106,18 +104,19 @@ def read_model_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
 
 def logits_expr(features, model: Model):
-    """Column expression: the model's output logits for an array<double> column."""
-    h = features
-    last = len(model.weights) - 1
-    for i, (W, b) in enumerate(zip(model.weights, model.biases)):
-        wl = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in W])
-        bl = F.array(*[F.lit(float(x)) for x in b])
-        prev = h
-        z = F.zip_with(F.transform(wl, lambda row: F.aggregate(
-            F.zip_with(row, prev, lambda a, c: a * c), F.lit(0.0), lambda acc, v: acc + v)),
-            bl, lambda s, bias: s + bias)
-        h = z if i == last else F.transform(z, lambda v: F.greatest(v, F.lit(0.0)))
-    return h
+    """The model's output logits for an array<double> column: one matrix product per layer and Arrow batch."""
+    weights, biases = model.weights, model.biases
+
+    @pandas_udf("array<double>")
+    def logits(rows: pd.Series) -> pd.Series:
+        if rows.empty:
+            return pd.Series([], dtype=object)
+        h = np.stack(rows.to_numpy()).astype(np.float64)
+        for i, (w, bias) in enumerate(zip(weights, biases)):
+            h = (np.maximum(h, 0.0) if i else h) @ w.T + bias
+        return pd.Series(list(h))
+
+    return logits(features)
 
 
 def predict(rows: DataFrame, model: Model, features_col: str = "features") -> DataFrame:
@@ -244,11 +243,6 @@ def _local_epoch(flat_state, shapes, cfg: TrainConfig, n_classes: int, epoch: in
     return run
 
 
-def _weighted_loss(params, x, y, cw) -> float:
-    loss, _, _ = _forward_backward(params, x, y, cw)
-    return loss
-
-
 @dataclass
 class TrainResult:
     model: Model

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.functions.vectors import EMBEDDING_DIM
 from reelscope.operators import annotations as ann
 from reelscope.operators import detection as det
 from reelscope.operators import features as fe
 from reelscope.operators import metrics as me
 from reelscope.operators import models as mo
+from reelscope.operators import text as tx
 from reelscope.operators import timeline as tl
 from reelscope.plans.catalog import ok_annotations
+from reelscope.session import materialize
 from reelscope.sources.tables import Tables
 
+VOCABULARY_SIZE = 100
 SEGMENT_FEATURES = [f"mfcc_{i}" for i in range(20)] + [f"feat_{j}" for j in range(16)]
 
 
@@ -160,9 +164,9 @@ def padded_mean_pool(spark: SparkSession, tables_dir: str, batch_size: int = 8)
     return fe.padded_mean_pool(ok_annotations(t), t.frame_vectors, batch_size)
 
 
-def _video_features(t: Tables, strict: bool) -> DataFrame:
+def _video_features(t: Tables, strict: bool, vocabulary: DataFrame | None = None) -> DataFrame:
     return fe.video_feature_table(ok_annotations(t), t.annotations, t.frame_vectors, t.frame_text,
-                                  t.audio_chunks, strict=strict)
+                                  t.audio_chunks, strict=strict, vocabulary=vocabulary)
 
 
 def video_feature_table(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
@@ -176,7 +180,8 @@ def _fit_segment_model(spark: SparkSession, t: Tables, seed: int = 0, epochs: in
     ok = ok_annotations(t)
     index = ann.label_index(ok)
     classes = [r["label"] for r in index.orderBy("label_idx").collect()]
-    rows = ann.encode_labels(_training_table(t), index)
+    # Read for every epoch's start and again to predict: computed once.
+    rows = materialize(ann.encode_labels(_training_table(t), index))
     cfg = mo.TrainConfig(hidden=128, epochs=epochs, lr=1e-3, batch_size=batch_size, seed=seed)
     result = mo.train_classifier(spark, rows, classes, cfg)
     result.model.feature_names = SEGMENT_FEATURES
@@ -205,7 +210,8 @@ def _fit_video_model(spark: SparkSession, t: Tables, seed: int = 0, epochs: int
                  .orderBy("label_idx").collect())
     classes = [r["label"] for r in per_class]
     cw = [float(r["w"]) for r in per_class]
-    rows = _video_features(t, strict=False)
+    vocabulary = materialize(tx.tfidf_vocabulary(t.annotations, t.frame_text, VOCABULARY_SIZE))
+    rows = materialize(_video_features(t, strict=False, vocabulary=vocabulary))
     if resample:
         draws = fe.balanced_resample(weights, seed)
         rows = (draws.join(rows, "ann_id")
@@ -213,7 +219,12 @@ def _fit_video_model(spark: SparkSession, t: Tables, seed: int = 0, epochs: int
     cfg = mo.TrainConfig(hidden=None, epochs=epochs, lr=1e-4, batch_size=batch_size, seed=seed,
                          class_weights=cw)
     result = mo.train_classifier(spark, rows, classes, cfg)
-    return rows, result, cfg
+    # Columns: image values, mel bands, then one per term by its index in the vocabulary.
+    n_terms = vocabulary.count() or VOCABULARY_SIZE
+    n_mels = result.model.n_inputs - EMBEDDING_DIM - n_terms
+    result.model.feature_names = [f"{name}_{i}" for name, n in
+                                  (("feat", EMBEDDING_DIM), ("mel", n_mels), ("term", n_terms)) for i in range(n)]
+    return rows, result, cfg, vocabulary
 
 
 def train_linear_classifier(spark: SparkSession, tables_dir: str, seed: int = 0,
@@ -221,9 +232,9 @@ def train_linear_classifier(spark: SparkSession, tables_dir: str, seed: int = 0,
                             metrics_path: str | None = None) -> DataFrame:
     """Class-weighted softmax on whole-video features; predictions per annotation."""
     t = Tables(spark, tables_dir)
-    rows, result, cfg = _fit_video_model(spark, t, seed)
+    rows, result, cfg, vocabulary = _fit_video_model(spark, t, seed)
     if model_path:
-        mo.save_model(spark, result.model, model_path)
+        mo.save_model(spark, result.model, model_path, vocabulary)
     if metrics_path:
         mo.epoch_table(spark, result, {"model": "linear", "lr": cfg.lr,
                                        "batch_size": cfg.batch_size, "seed": seed}) \
@@ -235,7 +246,7 @@ def epoch_metrics(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFr
     """Per-epoch running accuracy and mean loss of both training flows."""
     t = Tables(spark, tables_dir)
     _, seg, seg_cfg = _fit_segment_model(spark, t, seed)
-    _, vid, vid_cfg = _fit_video_model(spark, t, seed)
+    _, vid, vid_cfg, _ = _fit_video_model(spark, t, seed)
     return (mo.epoch_table(spark, seg, {"model": "mlp", "lr": seg_cfg.lr,
                                         "batch_size": seg_cfg.batch_size, "seed": seed})
             .unionByName(mo.epoch_table(spark, vid, {"model": "linear", "lr": vid_cfg.lr,
@@ -268,13 +279,13 @@ def multimodal_training_job(spark: SparkSession, tables_dir: str, seed: int = 0,
                             resample: bool = False, out_dir: str | None = None) -> DataFrame:
     """Flow B: whole-video features, class-weighted softmax, and its report."""
     t = Tables(spark, tables_dir)
-    rows, result, cfg = _fit_video_model(spark, t, seed, resample=resample)
+    rows, result, cfg, vocabulary = _fit_video_model(spark, t, seed, resample=resample)
     scored = mo.predict(rows, result.model).withColumn(
         "label", F.element_at(F.array(*[F.lit(c) for c in result.model.classes]),
                               (F.col("label_idx") + 1).cast("int")))
     report = me.classification_report(me.confusion_matrix(scored))
     if out_dir:
-        mo.save_model(spark, result.model, f"{out_dir}/model")
+        mo.save_model(spark, result.model, f"{out_dir}/model", vocabulary)
         mo.epoch_table(spark, result, {"model": "linear", "lr": cfg.lr,
                                        "batch_size": cfg.batch_size, "seed": seed}) \
             .write.mode("overwrite").parquet(f"{out_dir}/epoch_metrics")

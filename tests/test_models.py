@@ -187,3 +187,13 @@ def test_detection_agreement_on_tables(spark, mid_dir):
     scored = modeling.inference_table(spark, mid_dir).count()
     assert sum(r.n_scored for r in rows) == scored
     assert all(r.n_agree <= min(r.n_labelled, r.n_predicted) for r in rows)
+
+
+def test_saved_video_model_keeps_its_vocabulary_and_feature_order(spark, mid_dir, tmp_path):
+    rows = modeling.train_linear_classifier(spark, mid_dir, model_path=str(tmp_path))
+    weights, classes, order = mo.read_model_tables(spark, str(tmp_path))
+    vocabulary = spark.read.parquet(f"{tmp_path}/vocabulary")
+    names = [r.feature for r in order.orderBy("position").collect()]
+    assert len(names) == len(weights.first().w) == len(set(names))
+    assert sum(n.startswith("term_") for n in names) == vocabulary.count() > 0
+    assert 0 <= rows.agg({"pred_idx": "max"}).first()[0] < classes.count()
