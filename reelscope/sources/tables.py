@@ -100,6 +100,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_annotation_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled ranges from CSV files with a header; every column stays text, so times keep their form.
+
+    A byte order mark, either kind of line end, and quoted commas, quotes and
+    line breaks are understood.  All files of one call share their column order.
+    """
+    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+
+
+def read_cut_list(spark: SparkSession, path: str) -> DataFrame:
+    """The headerless, tab-separated cuts that ``write_cut_list`` writes."""
+    return spark.read.schema("file_name string, start_time string, end_time string").csv(path, sep="\t")
+
+
 class Tables:
     """Lazy accessor for the input tables of one folder."""
 

@@ -9,7 +9,7 @@ import pytest
 from reelscope.operators import annotations as ann
 from reelscope.operators import text as tx
 from reelscope.plans import catalog, media, modeling
-from reelscope.sources.tables import Tables
+from reelscope.sources.tables import Tables, read_annotation_csv, read_cut_list
 from tables import annotation, video, write_tables
 
 
@@ -128,3 +128,20 @@ def test_label_merge_is_order_independent(spark, mid_dir):
     again = ann.merge_segment_labels(ann.merge_segment_labels(ann.curated_from_submissions(a), b),
                                      b.limit(0)).select(*keep)
     assert _same(again, at_once)
+
+
+def test_cut_list_reads_back(spark, small_dir, tmp_path):
+    cuts = catalog.cut_list(spark, small_dir).select("file_name", "start_time", "end_time")
+    ann.write_cut_list(cuts, str(tmp_path / "cuts"))
+    assert _same(read_cut_list(spark, str(tmp_path / "cuts")), cuts)
+
+
+def test_annotation_csv_with_byte_order_mark_and_windows_line_ends(spark, tmp_path):
+    # Made-up label sheet, as a spreadsheet program would save it.
+    sheet = tmp_path / "labels.csv"
+    sheet.write_bytes('\ufeffvideo_name,start_time,end_time,label\r\n'
+                      'v1.webm,0:00:05,0:00:09,"double ""K"", late"\r\nv2.webm,0:01:00,0:01:04,ace'.encode())
+    rows = read_annotation_csv(spark, str(sheet))
+    assert rows.columns == ["video_name", "start_time", "end_time", "label"]
+    assert [tuple(r) for r in rows.collect()] == [("v1.webm", "0:00:05", "0:00:09", 'double "K", late'),
+                                                 ("v2.webm", "0:01:00", "0:01:04", "ace")]
