@@ -45,8 +45,22 @@ LABELLED = (
     (0, 7, 0.0, 50, 0.0, 60, 0.0, 1), (0, 6, 0.0, 2, 1.0, 75, 0.0, 1), (0, 28, 0.2, 33, 0.0, 21, 0.1, 1),
     (0, 2, 1.0, 0, 0.0, 2, 1.0, 0), (0, 1, 1.0, 2, 1.0, 3, 1.0, 0), (0, 4, 0.8, 1, 1.0, 40, 0.0, 0),
     (0, 3, 0.0, 2, 1.0, 2, 1.0, 0), (0, 5, 0.0, 3, 0.9, 4, 0.0, 0), (0, 30, 0.9, 3, 1.0, 5, 0.7, 0),
-    (0, 12, 0.7, 60, 0.0, 10, 0.8, 0), (0, 6, 0.0, 4, 0.5, 0, 0.0, 0), (0, 20, 0.6, 25, 0.7, 30, 0.6, 0))
-
+    (0, 12, 0.7, 60, 0.0, 10, 0.8, 0), (0, 6, 0.0, 4, 0.5, 0, 0.0, 0), (0, 20, 0.6, 25, 0.7, 30, 0.6, 0),
+    # Article text between links: a headline after navigation, a last paragraph before a footer, a lone paragraph.
+    (1, 3, 0.0, 2, 1.0, 50, 0.0, 1), (1, 6, 0.0, 1, 1.0, 35, 0.0, 1), (1, 7, 0.0, 12, 0.9, 4, 0.0, 1),
+    (1, 40, 0.0, 55, 0.0, 2, 1.0, 1), (1, 5, 0.0, 70, 0.0, 9, 1.0, 1), (1, 90, 0.1, 30, 0.0, 1, 1.0, 1),
+    (1, 60, 0.0, 2, 1.0, 3, 1.0, 1), (1, 4, 0.0, 1, 1.0, 1, 1.0, 1), (1, 12, 0.0, 8, 0.8, 15, 0.9, 1),
+    (1, 2, 1.0, 30, 0.0, 3, 1.0, 1), (1, 9, 0.7, 4, 1.0, 25, 0.0, 1), (1, 1, 0.0, 3, 1.0, 2, 1.0, 1),
+    (0, 45, 0.0, 60, 0.0, 2, 1.0, 1), (0, 70, 0.0, 2, 1.0, 4, 1.0, 1), (0, 30, 0.1, 25, 0.0, 8, 0.9, 1),
+    (0, 2, 0.0, 40, 0.0, 50, 0.0, 1), (0, 4, 0.0, 1, 1.0, 35, 0.0, 1), (0, 5, 0.0, 30, 0.0, 2, 1.0, 1),
+    (0, 3, 0.0, 60, 0.0, 25, 0.0, 1), (0, 1, 0.0, 20, 0.0, 22, 0.0, 1), (0, 6, 0.0, 45, 0.0, 1, 1.0, 1),
+    (0, 30, 0.0, 3, 0.0, 15, 0.0, 1), (0, 20, 0.0, 4, 0.0, 0, 0.0, 1), (0, 12, 0.0, 2, 1.0, 10, 0.0, 1),
+    (0, 9, 0.0, 0, 0.0, 0, 0.0, 1), (0, 14, 0.0, 1, 1.0, 2, 1.0, 1), (0, 4, 0.0, 3, 0.0, 8, 0.0, 1),
+    (0, 2, 0.0, 0, 0.0, 12, 0.0, 1), (0, 5, 0.0, 2, 0.0, 0, 0.0, 1), (0, 8, 0.0, 4, 1.0, 9, 0.0, 1),
+    (1, 6, 0.0, 4, 0.5, 0, 0.0, 1), (1, 20, 0.0, 10, 0.4, 30, 0.0, 1), (1, 3, 0.0, 6, 0.6, 2, 1.0, 1),
+    (0, 40, 0.0, 10, 0.5, 30, 0.0, 1), (0, 15, 0.0, 4, 0.4, 0, 0.0, 1), (0, 10, 0.0, 30, 0.6, 2, 1.0, 1),
+    (0, 3, 1.0, 50, 0.0, 2, 1.0, 0), (0, 8, 0.9, 70, 0.0, 0, 0.0, 0), (0, 15, 0.8, 40, 0.0, 60, 0.0, 0),
+    (0, 2, 1.0, 0, 0.0, 45, 0.0, 0), (0, 5, 1.0, 6, 0.0, 30, 0.0, 0), (0, 25, 0.7, 3, 0.0, 5, 0.0, 0))
 
 class Node(NamedTuple):
     feature: int = -1     # -1: a leaf
@@ -56,7 +70,7 @@ class Node(NamedTuple):
     main: bool = False
 
 
-def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 4) -> Node:
+def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 8) -> Node:
     """Decision tree that splits where the Gini impurity falls most."""
     if depth == 0 or y.all() or not y.any():
         return Node(main=2 * y.sum() >= len(y) > 0)

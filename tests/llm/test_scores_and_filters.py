@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelscope.llm import lm_scoring
 from reelscope.llm.decontaminate import benchmark_matches
 from reelscope.llm.lm_scoring import score_documents
-from reelscope.llm.main_text import extract_main_text
+from reelscope.llm.main_text import LABELLED, block_features, extract_main_text, grow_tree, judge, text_blocks
 from reelscope.llm.mixing import mix_to_targets
 from reelscope.llm.quality import score_quality
 from reelscope.llm.url_filter import judge_urls
@@ -99,6 +99,27 @@ def test_main_text(spark):
     assert got.text == "A & B\n\nOne two three.\n\nEr." and got.n_chars == len(got.text)
 
 
+def main_text_of(page):
+    table = np.array(LABELLED, dtype=float)
+    blocks = text_blocks(page)
+    keep = judge(grow_tree(table[:, :-1], table[:, -1] == 1), block_features(blocks))
+    return [b[0] for b, kept in zip(blocks, keep) if kept]
+
+
+LINKS = "<a href=x>Home</a> <a href=y>All news</a>"
+
+
+@pytest.mark.parametrize("before", ["", f"<nav>{LINKS}</nav>", f"<div>{LINKS}</div>"])
+@pytest.mark.parametrize("after", ["", f"<footer>{LINKS}</footer>", f"<div>{LINKS}</div>"])
+def test_main_text_between_links(before, after):
+    """An article keeps its headline after navigation, its last paragraph before a list of links, and a lone one."""
+    many = "This paragraph has quite a few more words than the headline. " * 3
+    for texts in (["Short headline", many.strip(), "The end."], [many.strip()], ["Brief."]):
+        article = "".join(f"<p>{t}</p>" for t in texts)
+        assert main_text_of(f"{before}<article>{article}</article>{after}") == texts
+    assert main_text_of(f"{before}<h1>Short headline</h1><p>{many}</p>{after}") == ["Short headline", many.strip()]
+
+
 def test_masked_model_learns_and_its_gradients_hold(spark):
     rng = np.random.default_rng(3)
     w = lm_scoring.new_weights(1)
