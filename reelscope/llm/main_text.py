@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -21,13 +22,28 @@ MARKUP = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 ASIDE = frozenset("nav header footer aside form dialog menu".split())
-# Words in class, id or role of elements that hold no main text.
+# Words in class, id or role of elements that hold no main text; "no-sidebar" or "has-sidebar" is the page around one.
 ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
+    r"(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bwithout[-_])"
+    r"(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
     r"newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 ARTICLE = frozenset(("article", "main"))
-OPEN, MAIN, BESIDE = 0, 1, 2   # where a block stands: neither, in the article, in something beside it
+# Elements without content, which have no end tag.
+VOID = frozenset("area base basefont bgsound col embed frame hr input keygen link meta param source track".split())
+# The open elements that a start tag ends.
+ROWS = ("tbody", "thead", "tfoot")
+ENDS = {**dict.fromkeys(
+            "address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+            "h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split(), ("p",)),
+        "li": ("p", "li"), "dt": ("p", "dt", "dd"), "dd": ("p", "dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+        "tr": ("tr", "caption"), **dict.fromkeys(ROWS, (*ROWS, "caption"))}
+# Elements that confine what is open in them: a tag of the given name ends nothing outside; CELLS are for all other names.
+CELLS = ("td", "th", "caption", "table")
+LIMITS = {"li": ("ul", "ol", "menu", *CELLS), "dt": ("dl", *CELLS), "dd": ("dl", *CELLS),
+          **dict.fromkeys(("td", "th", "tr", "caption", "table", *ROWS), ("table",))}
+# Where a block stands: neither, in the article, in something beside it, or in something that only its name puts there.
+OPEN, MAIN, BESIDE, NAMED_BESIDE = 0, 1, 2, 3
 
 FEATURES = ("place", "words", "link_density", "words_before", "links_before", "words_after", "links_after")
 # Blocks labelled by hand: the features above, then 1 for main text.
@@ -97,20 +113,43 @@ def judge(tree: Node, x: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
-    """Blocks of a page in order: text, words, words inside links, and where the block stands."""
+    """Blocks of a page in order: text, words, words inside links, and where the block stands.
+
+    An article inside an element that only its name puts beside the main text is main text
+    again, unless its own name says otherwise or it is part of another article, as comments are.
+    """
     blocks, parts, linked = [], [], []
-    beside: list[str] = []   # open elements of the kind that encloses the block, outermost first
-    article = link = 0
+    within: list[tuple[str, int]] = []                  # open elements, and where the text in them stands
+    held: dict[str, list[int]] = defaultdict(list)      # their places in the list, by name
+    place, link = OPEN, 0
 
     def close() -> None:
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             if text:
                 in_links = len(html.unescape(" ".join(linked)).split())
-                blocks.append((text, text.count(" ") + 1, in_links, BESIDE if beside else MAIN if article else OPEN))
+                blocks.append((text, text.count(" ") + 1, in_links, min(place, BESIDE)))
             parts.clear()
             linked.clear()
 
+    def leave(name: str) -> None:
+        """End the innermost element of this name, and all that is open in it."""
+        at = held[name][-1] if held[name] else -1
+        if at >= 0 and all(name == limit or not held[limit] or held[limit][-1] < at for limit in LIMITS.get(name, CELLS)):
+            while len(within) > at:
+                held[within.pop()[0]].pop()
+
+    def inside(name: str, attributes: str) -> int:
+        """Where the text of a new element stands."""
+        named = name not in ("html", "body") and any(ASIDE_NAMES.search(v) for v in NAMED.findall(attributes))
+        if place == BESIDE:
+            return BESIDE
+        if name in ARTICLE:
+            return place if place == NAMED_BESIDE and (named or name == "article" and held["article"]) else MAIN
+        if name in ASIDE and not (place == MAIN and name == "header"):
+            return BESIDE
+        return NAMED_BESIDE if named else place
+
     at = 0
     for m in MARKUP.finditer(page):
         if m.start() > at:
@@ -129,20 +168,15 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
             continue
         close()
         if m[2]:
-            if beside and name == beside[0]:
-                beside.pop()
-            elif name in ARTICLE:
-                article = max(0, article - 1)
-        elif not m[4].endswith("/"):
-            if beside:
-                if name == beside[0]:
-                    beside.append(name)
-            elif name in ASIDE and not (article and name == "header") or \
-                    name not in ("html", "body", "article", "main") and any(
-                        ASIDE_NAMES.search(v) for v in NAMED.findall(m[4])):
-                beside.append(name)
-            elif name in ARTICLE:
-                article += 1
+            leave(name)
+        else:
+            for ended in ENDS.get(name, ()):
+                leave(ended)
+            place = within[-1][1] if within else OPEN
+            if name not in VOID and not m[4].endswith("/"):
+                within.append((name, inside(name, m[4])))
+                held[name].append(len(within) - 1)
+        place = within[-1][1] if within else OPEN
     parts.append(page[at:])
     close()
     return blocks

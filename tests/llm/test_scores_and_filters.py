@@ -120,6 +120,21 @@ def test_main_text_between_links(before, after):
     assert main_text_of(f"{before}<h1>Short headline</h1><p>{many}</p>{after}") == ["Short headline", many.strip()]
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='site no-sidebar'><article><p>One.</p><p>Two.</p></article></div>",
+    "<div class='site no-sidebar'><p>One.</p><p>Two.</p></div>",
+    "<div class='site sidebar-left'><article><p>One.</p><p>Two.</p></article></div>",
+    "<div id=share-page><div><main><p>One.</p><p>Two.</p></main></div></div>",
+    "<link id='share-css'><hr class='social'><input id='nav-toggle'><article><p>One.<hr class=social><p>Two.</article>",
+    "<article><p>One.<p class=notice>Careful!<p>Two.</article>",
+    "<article><p>One.<ul><li class=promo>Buy!<li>Two.</ul></article>",
+    "<article><p>One.</p><div class=comments><article>First!</article></div><p>Two.</p></article>",
+    "<article><p>One.</p><p>Two.</p></article><div class=comments><article class=comment>First!</article></div>",
+    "<table><tr><td class=menu>Home<td><article>One.<table><tr><td class=ad>Buy!</table><p>Two.</article></table>"])
+def test_main_text_in_and_after_named_elements(page):
+    assert main_text_of(page) == ["One.", "Two."]
+
+
 def test_masked_model_learns_and_its_gradients_hold(spark):
     rng = np.random.default_rng(3)
     w = lm_scoring.new_weights(1)
