@@ -1,14 +1,16 @@
 """Score documents with a small masked language model trained on the whole collection.
 
-A network reads the token on either side of a masked one and predicts it.  The
-sum of its log-probabilities over a document, each token masked in turn, is the
-document's pseudo-log-likelihood.
+A network reads the word on either side of a masked one and predicts the masked
+word's class.  Each frequent word is a class of its own; the other words are classed
+by shape, and a word's share of its class is counted in the whole collection.  The sum
+of the log-probabilities of a document's words, each masked in turn, is the document's
+pseudo-log-likelihood.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import Texts, Words, find, lay_out, portions, words
+from reelscope.llm.stored import stored
 from reelscope.session import materialize
 
-TOKENS = 256       # 0 marks the edge of a text, then come frequent words, then word shapes
+TOKENS = 256       # classes: 0 marks the edge of a text, then come frequent words, then word shapes
 SHAPES = 48
 WIDTH, HIDDEN = 16, 32
 
@@ -38,38 +41,58 @@ def token_ids(texts: Texts, found: Words, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(place >= 0, place + 1, TOKENS - SHAPES + shape).astype(np.int64)
 
 
+def beside(found: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of each word's neighbours; 0 where the text ends."""
+    same = np.concatenate([[False], found.doc[1:] == found.doc[:-1], [False]])
+    edge = np.zeros_like(values[:1])
+    shape = (-1,) + (1,) * (values.ndim - 1)
+    return (np.where(same[:-1].reshape(shape), np.concatenate([edge, values[:-1]])[:len(values)], 0),
+            np.where(same[1:].reshape(shape), np.concatenate([values[1:], edge])[:len(values)], 0))
+
+
 def windows(texts: Texts, found: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Each token with both neighbours, as one number; neighbours end with the text."""
+    """Each class with those of both neighbours, as one number."""
     ids = token_ids(texts, found, vocabulary)
-    same = np.concatenate([[False], found.doc[1:] == found.doc[:-1], [False]])
-    left = np.where(same[:-1], np.concatenate([[0], ids[:-1]]), 0)
-    right = np.where(same[1:], np.concatenate([ids[1:], [0]]), 0)
+    left, right = beside(found, ids)
     return (left * TOKENS + right) * TOKENS + ids
 
 
-def _counted(column: str, of) -> callable:
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            texts = frame["text"].tolist()
-            for lo, hi in portions(texts):
-                block = lay_out(texts[lo:hi])
-                value, n = np.unique(of(block, words(block)), return_counts=True)
-                yield pd.DataFrame({column: value.astype(np.int64), "n": n.astype(np.int64)})
-    return count
+def input_rows(found: Words, ids: np.ndarray, own: int) -> np.ndarray:
+    """Rows of the input tables that make up each word: its class's, and two of ``own`` chosen by its hash."""
+    pick = np.stack([found.code % np.uint64(own), (found.code >> np.uint64(32)) % np.uint64(own)], axis=1)
+    return np.concatenate([ids[:, None], TOKENS + pick.astype(np.int64)], axis=1)
+
+
+def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hash, shape class and count of the different words."""
+    for frame in frames:
+        texts = frame["text"].tolist()
+        for lo, hi in portions(texts):
+            block = lay_out(texts[lo:hi])
+            found = words(block)
+            code, first, n = np.unique(found.code, return_index=True, return_counts=True)
+            shape = token_ids(block, found, np.zeros(0, dtype=np.uint64))[first]
+            yield pd.DataFrame({"code": code.view(np.int64), "shape": shape, "n": n.astype(np.int64)})
 
 
 # Weights ---------------------------------------------------------------------------
 
-def new_weights(seed: int) -> dict[str, np.ndarray]:
+def new_weights(seed: int, own: int = 0) -> dict[str, np.ndarray]:
+    """Random weights; the ``own`` rows that tell words of a class apart start at 0."""
     rng = np.random.default_rng(seed)
-    return {"left": rng.normal(0, 0.3, (TOKENS, WIDTH)), "right": rng.normal(0, 0.3, (TOKENS, WIDTH)),
+    none = np.zeros((own, WIDTH))
+    return {"left": np.concatenate([rng.normal(0, 0.3, (TOKENS, WIDTH)), none]),
+            "right": np.concatenate([rng.normal(0, 0.3, (TOKENS, WIDTH)), none]),
             "hidden": rng.normal(0, (2 * WIDTH) ** -0.5, (2 * WIDTH, HIDDEN)), "bend": np.zeros(HIDDEN),
             "out": rng.normal(0, HIDDEN ** -0.5, (HIDDEN, TOKENS)), "bias": np.zeros(TOKENS)}
 
 
 def forward(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs, hidden values and log-probabilities of all tokens between each pair of neighbours."""
-    inputs = np.concatenate([w["left"][left], w["right"][right]], axis=1)
+    """Inputs, hidden values and log-probabilities of all classes between each pair of neighbours.
+
+    A neighbour is one row of its input table, or the sum of several.
+    """
+    inputs = np.concatenate([w[k][at.reshape(len(at), -1)].sum(axis=1) for k, at in (("left", left), ("right", right))], axis=1)
     hidden = np.tanh(inputs @ w["hidden"] + w["bend"])
     logits = hidden @ w["out"] + w["bias"]
     logits -= logits.max(axis=1, keepdims=True)
@@ -84,45 +107,62 @@ def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray,
     error = (np.exp(logp) * counts.sum(axis=1, keepdims=True) - counts) / total
     back = (error @ w["out"].T) * (1 - hidden ** 2)
     reach = back @ w["hidden"].T
-    out = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0),
-           "left": np.zeros_like(w["left"]), "right": np.zeros_like(w["right"])}
-    np.add.at(out["left"], left, reach[:, :WIDTH])
-    np.add.at(out["right"], right, reach[:, WIDTH:])
+    out = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0)}
+    for k, at, part in (("left", left, reach[:, :WIDTH]), ("right", right, reach[:, WIDTH:])):
+        at = at.reshape(len(at), -1)
+        cell = at[:, :, None] * WIDTH + np.arange(WIDTH)
+        out[k] = np.bincount(cell.ravel(), np.broadcast_to(part[:, None], cell.shape).ravel(), w[k].size).reshape(w[k].shape)
     return out
 
 
-def train(counts: DataFrame, rounds: int = 6, batch: int = 512, rate: float = 0.01, seed: int = 7) -> dict:
-    """Fit the network to the counts of all windows.
+def counted_examples(frames: Iterator[pd.DataFrame], batch: int = 512) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of neighbour pairs and the counts of all classes between them."""
+    for frame in frames:
+        for lo in range(0, len(frame), batch):
+            part = frame.iloc[lo:lo + batch]
+            table = np.zeros((len(part), TOKENS))
+            row = np.repeat(np.arange(len(part)), part["tokens"].str.len())
+            table[row, np.concatenate(part["tokens"].to_numpy())] = np.concatenate(part["counts"].to_numpy())
+            pair = part["pair"].to_numpy()
+            yield pair // TOKENS, pair % TOKENS, table
+
+
+def contexts(texts: list[str | None], vocabulary: np.ndarray, own: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of some texts, their classes, and the input rows of both neighbours."""
+    block = lay_out(texts)
+    found = words(block)
+    ids = token_ids(block, found, vocabulary)
+    return found, ids, *beside(found, input_rows(found, ids, own))
+
 
-    Each round every partition takes Adam steps on its share of the neighbour
-    pairs, starting from the shared weights; the results are averaged by the number
-    of windows behind them.
+def train(data: DataFrame, examples: Callable, w: dict[str, np.ndarray], rounds: int, rate: float) -> dict:
+    """Fit the network to all ``examples`` that the rows of ``data`` give.
+
+    Each round every partition takes Adam steps on its share, starting from the shared
+    weights; the results are averaged by the number of words behind them.
     """
-    w = new_weights(seed)
-    names = list(w)
+    w, names = dict(w), list(w)
+    # One set of weights for each task slot, however many files the data lie in.
+    data = data.coalesce(data.sparkSession.sparkContext.defaultParallelism)
     for turn in range(rounds):
         step = rate * 0.6 ** turn
 
         def fit(frames: Iterator[pd.DataFrame], w: dict = w, step: float = step) -> Iterator[pd.DataFrame]:
-            w, seen, t = {k: v.copy() for k, v in w.items()}, 0.0, 0
+            w, seen, t = {k: v.astype(np.float32) for k, v in w.items()}, 0.0, 0
             first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-            for frame in frames:
-                for lo in range(0, len(frame), batch):
-                    part = frame.iloc[lo:lo + batch]
-                    table = np.zeros((len(part), TOKENS))
-                    row = np.repeat(np.arange(len(part)), part["tokens"].str.len())
-                    table[row, np.concatenate(part["tokens"].to_numpy())] = np.concatenate(part["counts"].to_numpy())
-                    pair, t = part["pair"].to_numpy(), t + 1
-                    seen += table.sum()
-                    for k, g in gradients(w, pair // TOKENS, pair % TOKENS, table).items():
-                        first[k] = 0.9 * first[k] + 0.1 * g
-                        second[k] = 0.99 * second[k] + 0.01 * g * g
-                        w[k] -= step * (first[k] / (1 - 0.9 ** t)) / (np.sqrt(second[k] / (1 - 0.99 ** t)) + 1e-8)
+            for left, right, table in examples(frames):
+                t += 1
+                seen += float(table.sum())
+                for k, g in gradients(w, left, right, table.astype(np.float32)).items():
+                    g = g.astype(np.float32)
+                    first[k] = 0.9 * first[k] + 0.1 * g
+                    second[k] = 0.99 * second[k] + 0.01 * g * g
+                    w[k] -= step * (first[k] / (1 - 0.9 ** t)) / (np.sqrt(second[k] / (1 - 0.99 ** t)) + 1e-8)
             if seen:
-                flat = np.concatenate([w[k].ravel() for k in names]) * seen
+                flat = np.concatenate([w[k].ravel() for k in names]).astype(float) * seen
                 yield pd.DataFrame({"at": np.arange(len(flat) + 1), "v": np.append(flat, seen)})
 
-        summed = counts.mapInPandas(fit, "at long, v double").groupBy("at").agg(F.sum("v").alias("v")).toPandas()
+        summed = data.mapInPandas(fit, "at long, v double").groupBy("at").agg(F.sum("v").alias("v")).toPandas()
         if summed.empty:
             break
         flat = summed.sort_values("at")["v"].to_numpy()
@@ -133,26 +173,13 @@ def train(counts: DataFrame, rounds: int = 6, batch: int = 512, rate: float = 0.
     return w
 
 
-@lru_cache(maxsize=1)
-def _all_windows(packed: bytes) -> np.ndarray:
-    """Log-probability of every window, kept for the next batches of the same Python worker."""
-    flat, w, at = np.frombuffer(packed), new_weights(0), 0
-    for k in w:
-        w[k] = flat[at:at + w[k].size].reshape(w[k].shape).astype(np.float32)
-        at += w[k].size
-    table = np.empty((TOKENS, TOKENS, TOKENS), dtype=np.float32)
-    right = np.arange(TOKENS)
-    for left in range(TOKENS):
-        table[left] = forward(w, np.full(TOKENS, left), right)[2]
-    return table.ravel()
-
-
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pseudo-log-likelihood of every document under a model of the whole collection.
 
-    The tokens are the most frequent words of the collection and, for all other
-    words, their shapes.  Training uses every window of every document: windows are
-    counted first, and the network is fitted to the counts.
+    Training first uses the counts of all windows of classes, then every window of
+    every document with its actual words.  The tables that tell words apart grow with
+    the number of different words.  Words outside the most frequent ones are looked up in
+    the counts of the whole collection by a join, so no task holds them all.
 
     Returns id, ``n_tokens``, ``log_likelihood`` (the sum; 0 for a text without
     words) and ``mean_log_likelihood`` per token (null for such a text).  Null text is
@@ -160,30 +187,69 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     # Ids travel as text: pandas has no long column with nulls.
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"))
-    common = rows.select("text").mapInPandas(_counted("code", lambda block, found: found.code), "code long, n long") \
-        .groupBy("code").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "code").limit(TOKENS - SHAPES - 1)
-    vocabulary = np.sort(np.array([r["code"] for r in common.collect()], dtype=np.int64).view(np.uint64))
-    seen = rows.select("text").mapInPandas(
-        _counted("window", lambda block, found: windows(block, found, vocabulary)), "window long, n long")
+    known = stored(rows.select("text").mapInPandas(count_words, "code long, shape long, n long")
+                   .groupBy("code").agg(F.first("shape").alias("shape"), F.sum("n").alias("n")))
+    common = known.orderBy(F.desc("n"), "code").limit(TOKENS - SHAPES - 1).collect()
+    vocabulary = np.sort(np.array([r["code"] for r in common], dtype=np.int64).view(np.uint64))
+    # Words in each class; a frequent word is all of its own.
+    size = np.ones(TOKENS)
+    for r in known.groupBy("shape").agg(F.sum("n").alias("n")).collect():
+        size[r["shape"]] = max(1, r["n"] - sum(c["n"] for c in common if c["shape"] == r["shape"]))
+    # Pairs of rows are four times as many as different words.
+    own = 2 * math.isqrt(known.count()) + 2
+
+    def count_windows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            texts = frame["text"].tolist()
+            for lo, hi in portions(texts):
+                block = lay_out(texts[lo:hi])
+                value, n = np.unique(windows(block, words(block), vocabulary), return_counts=True)
+                yield pd.DataFrame({"window": value, "n": n.astype(np.int64)})
+
+    def all_examples(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+        batch = max(512, own)
+        for frame in frames:
+            texts = frame["text"].tolist()
+            for lo, hi in portions(texts):
+                _, ids, left, right = contexts(texts[lo:hi], vocabulary, own)
+                for at in range(0, len(ids), batch):
+                    part = slice(at, at + batch)
+                    table = np.zeros((len(ids[part]), TOKENS), dtype=np.float32)
+                    table[np.arange(len(table)), ids[part]] = 1
+                    yield left[part], right[part], table
+
     counts = materialize(
-        seen.groupBy("window").agg(F.sum("n").alias("n"))
+        rows.select("text").mapInPandas(count_windows, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
         .groupBy(F.expr(f"window div {TOKENS}").alias("pair"))
         .agg(F.collect_list(F.struct((F.col("window") % TOKENS).alias("t"), "n")).alias("of"))
         .select("pair", F.col("of.t").alias("tokens"), F.col("of.n").alias("counts")))
-    packed = np.concatenate([v.ravel() for v in train(counts).values()]).tobytes()
+    w = train(counts, counted_examples, new_weights(7, own), rounds=6, rate=0.01)
+    w = train(rows.select("text"), all_examples, w, rounds=1, rate=0.002)
+    w = {k: v.astype(np.float32) for k, v in w.items()}
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = _all_windows(packed)
         for frame in frames:
-            texts, n, total = frame["text"].tolist(), [], []
+            texts = frame["text"].tolist()
             for lo, hi in portions(texts):
-                block = lay_out(texts[lo:hi])
-                found = words(block)
-                n.append(np.bincount(found.doc, minlength=hi - lo))
-                total.append(np.bincount(found.doc, table[windows(block, found, vocabulary)], minlength=hi - lo))
-            if texts:
-                yield pd.DataFrame({"id": frame["id"], "n": np.concatenate(n), "total": np.concatenate(total)})
-
-    return rows.mapInPandas(score, "id string, n long, total double").select(
-        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), F.col("n").alias("n_tokens"), F.col("total").alias("log_likelihood"),
-        F.expr("try_divide(total, n)").alias("mean_log_likelihood"))
+                found, ids, left, right = contexts(texts[lo:hi], vocabulary, own)
+                value = -np.log(size[ids])
+                for at in range(0, len(ids), 512):
+                    part = slice(at, at + 512)
+                    value[part] += forward(w, left[part], right[part])[2][np.arange(len(ids[part])), ids[part]]
+                rare = ids >= TOKENS - SHAPES
+                n = np.bincount(found.doc, minlength=hi - lo)
+                edge = np.cumsum(np.bincount(found.doc[rare], minlength=hi - lo))[:-1]
+                yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], "n": n,
+                                    "total": np.bincount(found.doc, value, minlength=hi - lo),
+                                    "rare": pd.Series(np.split(found.code[rare].view(np.int64), edge), dtype=object)})
+
+    scored = stored(rows.mapInPandas(score, "id string, n long, total double, rare array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()))
+    # A word seen once adds log 1.
+    shares = scored.select("row", F.explode("rare").alias("code")) \
+        .join(known.where("n > 1").select("code", F.log("n").alias("share")), "code") \
+        .groupBy("row").agg(F.sum("share").alias("share"))
+    total = F.col("total") + F.coalesce("share", F.lit(0.0))
+    return scored.drop("rare").join(shares, "row", "left").select(
+        F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), F.col("n").alias("n_tokens"),
+        total.alias("log_likelihood"), F.try_divide(total, F.col("n")).alias("mean_log_likelihood"))

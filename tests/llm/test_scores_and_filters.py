@@ -152,6 +152,16 @@ def test_masked_model_learns_and_its_gradients_hold(spark):
     assert scores[0] > scores[99]
 
 
+def test_rare_words_have_their_own_probabilities(spark):
+    """Words beyond the most frequent ones: known ones score above unknown ones of the same shape, by their counts."""
+    draw = np.random.default_rng(4)
+    word = lambda i: "b" + "".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "k"
+    texts = [(i, " ".join(word(k) for k in draw.permutation(400))) for i in range(30)]
+    texts += [(100, " ".join(word(k) for k in range(300, 400))), (101, " ".join(word(k) for k in range(5000, 5100)))]
+    got = {r.doc_id: r.mean_log_likelihood for r in score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert got[100] > got[101] + 1
+
+
 def test_mixture_meets_its_targets(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     want = {"lang": {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}}
