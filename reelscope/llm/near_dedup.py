@@ -99,6 +99,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Documents are linked when the Jaccard similarity of their shingles (runs of
     ``width`` words) is at least ``similarity``; a class is everything that links
     connect.  Signatures only propose pairs, and the shingles themselves decide.
+    A document that repeats shingles has a second signature in which each counts once, so
+    a line that only one of two copies repeats does not keep them apart.
 
     Documents with the same shingles count as one from the start.  The members of a
     bucket are first compared with its most central one, the one that shares most buckets,
@@ -112,26 +114,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows_in = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     known = rows_in.where("id is not null")
 
+    def band_keys(doc: np.ndarray, code: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+        held = signatures(doc, code, weight, n_docs, bands * rows)
+        return np.stack([window_codes(held[:, b * rows:(b + 1) * rows].ravel(), rows)[::rows]
+                         for b in range(bands)], axis=1).view(np.int64)
+
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
             for lo, hi in portions(texts):
                 doc, code, count = shingles(texts[lo:hi], width)
-                held = signatures(doc, code, 1 + np.log(count), hi - lo, bands * rows)
-                keys = np.stack([window_codes(held[:, b * rows:(b + 1) * rows].ravel(), rows)[::rows]
-                                 for b in range(bands)], axis=1)
+                keys = list(band_keys(doc, code, 1 + np.log(count), hi - lo))
+                again = np.unique(doc[count > 1])
+                if len(again):
+                    its = np.isin(doc, again)
+                    plain = band_keys(np.searchsorted(again, doc[its]), code[its], np.ones(its.sum()), len(again))
+                    for i, more in zip(again, plain):
+                        keys[i] = np.concatenate([keys[i], more])
                 some = np.unique(doc)
                 same = np.zeros((2, hi - lo), dtype=np.uint64)
                 np.add.at(same[0], doc, mixed(code))
                 np.add.at(same[1], doc, mixed(code + DRAW))
                 yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi][some],
                                     "one": same[0][some].view(np.int64), "two": same[1][some].view(np.int64),
-                                    "keys": pd.Series(list(keys.view(np.int64)[some]), dtype=object)})
+                                    "keys": pd.Series([keys[i] for i in some], dtype=object)})
 
     signed = stored(known.mapInPandas(sign, "id long, one long, two long, keys array<long>"))
     same = signed.groupBy("one", "two").agg(F.min("id").alias("node"), F.min_by("keys", "id").alias("keys"))
     same = stored(same)
-    buckets = same.select("node", F.posexplode("keys").alias("band", "key"))
+    buckets = same.select("node", "keys", F.posexplode("keys").alias("at", "key")) \
+        .where(f"at < {bands} or key != get(keys, at - {bands})").select("node", (F.col("at") % bands).alias("band"), "key")
     sizes = buckets.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(sizes, ["band", "key"]).select("band", "key", "n", "node"))
 

@@ -118,6 +118,19 @@ def test_near_duplicates(docs):
     assert all(r.class_id == r.doc_id for r in found if r.doc_id not in classes)
 
 
+def test_near_duplicates_with_a_repeated_line(spark):
+    """Pairs that differ by a line that one of them, or each, repeats many times."""
+    rows = []
+    for i in range(40):
+        text = " ".join(f"w{i}-{k}" for k in range(100))
+        line = " ".join(f"x{i}-{k}" for k in range(15)) + " "
+        rows += [(2 * i, text + " " + line * (1 if i % 2 else 0)), (2 * i + 1, text + " " + line * 500)]
+    classes = near_classes(rows)
+    assert len(set(classes.values())) == 40
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == classes
+
+
 def test_near_duplicates_in_a_large_group(spark, monkeypatch):
     """Variants of one text, some just too different from all others, compared in several blocks."""
     monkeypatch.setattr(near_dedup, "BLOCK", 3_000)
