@@ -36,8 +36,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     The index stores where the benchmark's terms stand in the documents.  Each
     phrase is looked up from its rarest term: that term's postings, moved back by
     its place in the phrase, give the only possible starts, and the other terms
-    are intersected at their own offsets.  A start where at least ``near_words``
-    of the phrase's words stand close by, in any order, is a proximity match.
+    are intersected at their own offsets.  A place where at least ``near_words``
+    of the phrase's words stand close by, in any order, is a proximity match; it is
+    looked up from several of the rarest terms, since any of them may be missing.
     Phrases are sent to all tasks in blocks of at most ``query_block``.
 
     Returns one row per document: id, ``n_words``, ``n_hit``, ``n_items``,
@@ -64,16 +65,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     counts = in_blocks(tokens.select(F.explode("words").alias("term")), terms, F.xxhash64("term"), "term",
                        lambda df: df.groupBy("term").agg(F.count("*").alias("n")))
-    offsets = phrases.select("phrase", "window", F.posexplode("window").alias("offset", "term")) \
+    offsets = phrases.select("phrase", "window", F.explode(F.array_distinct("window")).alias("term")) \
+        .withColumn("offset", (F.array_position("window", F.col("term")) - 1).cast("int")) \
         .join(counts, "term", "left").fillna(0, ["n"])
     rarest = Window.partitionBy("phrase").orderBy("n", "term", "offset")
-    # A phrase with a term that no document has cannot occur.
-    keys = materialize(offsets.withColumn("rank", F.row_number().over(rarest)).where("rank = 1 and n > 0")
-                       .select("phrase", "window", "offset", "term"))
+    # A proximity match has at least one of as many terms as may be missing, plus one.
+    lookups = F.greatest(F.size(F.array_distinct("window")) - near_words, F.lit(0)) + 1
+    keys = materialize(offsets.withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= lookups) & (F.col("n") > 0))
+                       .select("phrase", "window", "offset", "term", (F.col("rank") == 1).alias("first")))
 
     def starts(postings: DataFrame) -> DataFrame:
         around = F.slice("words", F.greatest(F.col("at") - length + 2, F.lit(1)), 2 * length - 1)
-        exact = (F.col("at") >= F.col("offset")) & (
+        exact = F.col("first") & (F.col("at") >= F.col("offset")) & (
             F.slice("words", F.greatest(F.col("at") - F.col("offset"), F.lit(0)) + 1, F.size("window"))
             == F.col("window"))
         near = F.size(F.array_intersect(around, "window")) >= F.least(

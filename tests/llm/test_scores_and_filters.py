@@ -69,6 +69,16 @@ def test_benchmark_matches(spark, small_dir, block):
     assert sum(v[4] for v in expected.values()) > 1
 
 
+def test_benchmark_words_nearby_without_the_rarest(spark):
+    """Eight of ten words are a proximity match, whichever are missing and whether or not other documents have those."""
+    item = [f"word{i}" for i in range(10)]
+    texts = [" ".join("other" if i in gone else w for i, w in enumerate(item)) for gone in ((0,), (0, 1), (4, 9), (0, 1, 2))]
+    for last in ("", "word0"):
+        docs = spark.createDataFrame(list(enumerate([*texts, last])), "doc_id long, text string")
+        got = benchmark_matches(docs, spark.createDataFrame([("a", " ".join(item))], "item_id string, text string"))
+        assert [(r.n_near, r.contaminated) for r in got.orderBy("doc_id").collect()] == [(1, False)] * 3 + [(0, False)] * 2
+
+
 def test_quality_on_held_out_labels(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
     rows = score_quality(docs, labels).join(labels, "doc_id").where("held_out").collect()
