@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.llm import (decontaminate, exact_dedup, lm_scoring, main_text, mixing, near_dedup, passage_dedup, quality,
-                           substring_dedup, url_filter)
+                           quality_rules, substring_dedup, url_filter)
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -63,3 +63,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to draw so that sources, languages and topics keep their target shares."""
     return mixing.mix_to_targets(table(spark, folder, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents lie within the limits of their language and source."""
+    return quality_rules.judge_by_rules(table(spark, folder, "documents"))
