@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.llm import (decontaminate, exact_dedup, lm_scoring, main_text, mixing, near_dedup, passage_dedup, quality,
-                           quality_rules, substring_dedup, url_filter)
+                           quality_rules, substring_dedup, url_filter, whitening)
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -68,3 +69,21 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents lie within the limits of their language and source."""
     return quality_rules.judge_by_rules(table(spark, folder, "documents"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's whitened components, one row per component.
+
+    Values are first placed on a grid of 1/64, so that sums over any number of vectors are
+    exact.  ``deviation`` is n squared times the vector's squared distance from the mean;
+    it is null where that doesn't fit into 64 bits.
+    """
+    given = F.col("embedding")
+    grid = F.when(whitening.finite(given), F.transform(given, lambda v: F.floor(v.cast("double") * 64) + 1_000_000))
+    rows = whitening.whiten(table(spark, folder, "embeddings").select("vec_id", grid.alias("embedding")))
+    apart = F.zip_with("vector", "sums", lambda x, total: F.col("n") * x - total)
+    squares = F.transform(apart, lambda d: F.try_multiply(d, d))
+    deviation = F.aggregate(squares, F.lit(0).cast("long"), lambda total, square: F.try_add(total, square))
+    return rows.select("vec_id", "n", deviation.alias("deviation"), "identity_error",
+                       F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "at")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
