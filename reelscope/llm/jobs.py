@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import (decontaminate, exact_dedup, lm_scoring, main_text, mixing, near_dedup, passage_dedup, quality,
-                           quality_rules, substring_dedup, url_filter, whitening)
+from reelscope.llm import (collocations, decontaminate, exact_dedup, lm_scoring, main_text, mixing, near_dedup,
+                           passage_dedup, quality, quality_rules, substring_dedup, url_filter, whitening)
 
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
@@ -87,3 +87,8 @@ def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("vec_id", "n", deviation.alias("deviation"), "identity_error",
                        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "at")).select(
         "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "at.whitened", "at.explained", "identity_error")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that belong together, per language."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
