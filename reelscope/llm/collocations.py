@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.ranking import row_rank
 from reelscope.llm.stored import stored
+from reelscope.session import task_slots
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 END = b"\xff"  # no byte of UTF-8 text
@@ -52,10 +52,9 @@ def word_blocks(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[p
 
     def block(lang: str) -> pd.DataFrame:
         stream, words = np.concatenate(streams.pop(lang)), numbers.pop(lang)
-        sizes.pop(lang)
-        return pd.DataFrame({
-            "block": [random.getrandbits(63)], "lang": [lang], "words": [[w.decode() if w != END else "" for w in words]],
-            "counts": [np.bincount(stream, minlength=len(words))], "stream": [pack(stream)]})
+        return pd.DataFrame({"block": [random.getrandbits(63)], "lang": [lang], "size": [sizes.pop(lang)],
+                             "n": [int(np.count_nonzero(stream))], "words": [zlib.compress(b" ".join(words), 1)],
+                             "counts": [pack(np.bincount(stream, minlength=len(words)))], "stream": [pack(stream)]})
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
@@ -64,7 +63,7 @@ def word_blocks(batches: Iterator[pd.DataFrame], block_words: int) -> Iterator[p
             for words in text_words(text):
                 streams[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
                 sizes[lang] += len(words)
-            if sum(sizes.values()) > 2 * block_words:
+            if sum(sizes.values()) > block_words:
                 yield block(max(sizes, key=sizes.get))
     for lang in list(sizes):
         yield block(lang)
@@ -111,14 +110,84 @@ def neighbours(phrases: np.ndarray, words: np.ndarray, length: int, block_words:
         yield places + start, first[places], second[places]
 
 
-def block_pairs(length: int, block_words: int):
-    """Per block, each different pair of a phrase of ``length`` words and the next word."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                for _, first, second in neighbours(unpack(row.phrases), unpack(row.stream), length, block_words):
-                    first, second, times = count_pairs(first, second)
-                    yield pd.DataFrame({"block": row.block, "first": first, "second": second, "times": times})
+def by_bucket(row, buckets: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """A block's entries as one row per bucket."""
+    order = np.argsort(buckets, kind="stable")
+    used, starts = np.unique(buckets[order], return_index=True)
+    parts = {name: [part for part in np.split(values[order], starts[1:])] for name, values in columns.items()}
+    return pd.DataFrame({"lang": row.lang, "bucket": used, "block": row.block} | {
+        name: [zlib.compress(b" ".join(part), 1) if part.dtype == object else pack(part) for part in values]
+        for name, values in parts.items()})
+
+
+def word_entries(batches: Iterator[pd.DataFrame], n_buckets: int) -> Iterator[pd.DataFrame]:
+    """Each block's words with their numbers there, sent to the bucket that owns the word."""
+    for batch in batches:
+        for row in batch.itertuples():
+            words = np.array([None, *zlib.decompress(row.words).split(b" ")[1:]], dtype=object)[1:]
+            if len(words):
+                owner = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % n_buckets
+                yield by_bucket(row, owner, name=words, first=np.arange(1, len(words) + 1), times=unpack(row.counts)[1:])
+
+
+def pair_entries(batches: Iterator[pd.DataFrame], n_buckets: int, length: int, block_words: int) -> Iterator[pd.DataFrame]:
+    """Each block's pairs of a phrase of ``length`` words and the next word, sent to the bucket that owns the pair."""
+    for batch in batches:
+        for row in batch.itertuples():
+            for _, first, second in neighbours(unpack(row.phrases), unpack(row.stream), length, block_words):
+                first, second, times = count_pairs(first, second)
+                if len(first):
+                    mixed = (first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+                    owner = ((mixed >> np.uint64(29)) % np.uint64(n_buckets)).astype(np.int64)
+                    yield by_bucket(row, owner, first=first, second=second, times=times)
+
+
+SETTLED = {"lang": "string", "id": "long", "times": "long", "first": "long", "second": "long", "word": "string",
+           "block": "long", "firsts": "binary", "seconds": "binary", "ids": "binary"}
+
+
+def as_settled(rows: pd.DataFrame) -> pd.DataFrame:
+    """Phrases and answers to blocks in one form; what a row doesn't have is null."""
+    whole = {name: rows[name] if name in rows else pd.Series(None, rows.index, dtype=object) for name in SETTLED}
+    return pd.DataFrame({name: values.astype("Int64") if SETTLED[name] == "long" else values for name, values in whole.items()})
+
+
+def settle(min_times: int, n_buckets: int, answer: bool):
+    """Sum a bucket's entries over all blocks, rank the frequent ones, and tell each block the ranks of its own.
+
+    Buckets are drawn by hash, so the r-th most frequent entry of one of N buckets stands near
+    place r N of all: that is its rank, found without sorting the whole table.
+    """
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        lang, bucket = key
+        firsts, times = [unpack(part) for part in rows["first"]], np.concatenate([unpack(part) for part in rows["times"]])
+        first = np.concatenate(firsts)
+        if "name" in rows:
+            second = np.zeros(len(first), np.int64)
+            entry, names = pd.factorize(np.array([w for part in rows["name"] for w in zlib.decompress(part).split(b" ")], dtype=object))
+        else:
+            second, names = np.concatenate([unpack(part) for part in rows["second"]]), None
+            order = np.lexsort((second, first))
+            fresh = np.r_[True, (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)]
+            entry = np.empty(len(first), np.int64)
+            entry[order] = np.cumsum(fresh) - 1
+        totals = np.bincount(entry, weights=times).astype(np.int64)
+        frequent = np.flatnonzero(totals >= min_times)
+        frequent = frequent[np.argsort(-totals[frequent], kind="stable")]
+        ids = np.full(len(totals), -1)
+        ids[frequent] = np.arange(len(frequent)) * n_buckets + bucket
+        sample = np.empty(len(totals), np.int64)
+        sample[entry] = np.arange(len(entry))
+        found = pd.DataFrame({"lang": lang, "id": ids[frequent], "times": totals[frequent], "first": first[sample[frequent]],
+                              "second": second[sample[frequent]],
+                              "word": None if names is None else [names[i].decode() for i in frequent]})
+        if not answer:
+            return as_settled(found)
+        told, given = ids[entry], np.cumsum([0, *map(len, firsts)])
+        parts = [(block, np.flatnonzero(told[a:b] >= 0) + a) for block, a, b in zip(rows["block"], given, given[1:])]
+        answers = pd.DataFrame([(block, pack(first[at]), pack(second[at]), pack(told[at])) for block, at in parts if len(at)],
+                               columns=["block", "firsts", "seconds", "ids"])
+        return pd.concat([as_settled(found), as_settled(answers)])
     return run
 
 
@@ -128,73 +197,71 @@ def ranked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in batch.itertuples():
             stream = unpack(row.stream)
             ranks = np.full(int(stream.max()) + 1, -1)
-            ranks[np.asarray(row.numbers)] = row.ids
+            for part in row.known:
+                ranks[unpack(part["firsts"])] = unpack(part["ids"])
             packed = pack(ranks[stream])
-            yield pd.DataFrame({"block": [row.block], "stream": [packed], "phrases": [packed]})
+            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [packed], "phrases": [packed]})
 
 
-def ranked_phrases(length: int, block_words: int):
+def ranked_phrases(batches: Iterator[pd.DataFrame], length: int, block_words: int) -> Iterator[pd.DataFrame]:
     """Replace each phrase of ``length`` words by the frequent phrase one word longer that starts there, or -1."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                phrases, words = unpack(row.phrases), unpack(row.stream)
-                firsts, rows = np.unique(np.asarray(row.firsts), return_inverse=True)
-                seconds, cols = np.unique(np.asarray(row.seconds), return_inverse=True)
-                keys = rows * len(seconds) + cols
-                order = np.argsort(keys)
-                keys, ids = keys[order], np.asarray(row.ids)[order]
-                longer = np.full(len(words), -1)
-                for places, first, second in neighbours(phrases, words, length, block_words):
-                    i, j = (np.searchsorted(known, given).clip(max=len(known) - 1) for known, given in ((firsts, first), (seconds, second)))
-                    at = np.searchsorted(keys, i * len(seconds) + j).clip(max=len(keys) - 1)
-                    same = (firsts[i] == first) & (seconds[j] == second) & (keys[at] == i * len(seconds) + j)
-                    longer[places[same]] = ids[at[same]]
-                yield pd.DataFrame({"block": [row.block], "stream": [row.stream], "phrases": [pack(longer)]})
-    return run
-
-
-def by_frequency(phrases: DataFrame) -> DataFrame:
-    """Number the phrases (lang, words, times) by language and falling frequency."""
-    order = F.struct("lang", -F.col("times"), "words")
-    return stored(row_rank(phrases.withColumn("order", order), "order", name="id").drop("order"))
+    for batch in batches:
+        for row in batch.itertuples():
+            phrases, words = unpack(row.phrases), unpack(row.stream)
+            first, second, ids = (np.concatenate([unpack(part[name]) for part in row.known]) for name in ("firsts", "seconds", "ids"))
+            firsts, rows = np.unique(first, return_inverse=True)
+            seconds, cols = np.unique(second, return_inverse=True)
+            keys = rows * len(seconds) + cols
+            order = np.argsort(keys)
+            keys, ids = keys[order], ids[order]
+            longer = np.full(len(words), -1)
+            for places, first, second in neighbours(phrases, words, length, block_words):
+                i, j = (np.searchsorted(known, given).clip(max=len(known) - 1) for known, given in ((firsts, first), (seconds, second)))
+                at = np.searchsorted(keys, i * len(seconds) + j).clip(max=len(keys) - 1)
+                same = (firsts[i] == first) & (seconds[j] == second) & (keys[at] == i * len(seconds) + j)
+                longer[places[same]] = ids[at[same]]
+            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [row.stream], "phrases": [pack(longer)]})
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, max_words: int, min_times: int,
                      block_words: int) -> tuple[DataFrame, DataFrame]:
     """All phrases (lang, words, times) that occur ``min_times`` or more, and per language the number of words."""
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).cast("string").alias("text"))
-    blocks = stored(texts.mapInPandas(partial(word_blocks, block_words=block_words),
-                                      "block long, lang string, words array<string>, counts array<long>, stream binary"))
-    entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "at")) \
-        .select("block", "lang", "number", F.col("at.words").alias("word"), F.col("at.counts").alias("times")).where("word != ''")
-    counts = entries.groupBy("lang", "word").agg(F.sum("times").alias("times"))
-    totals = entries.groupBy("lang").agg(F.sum("times").alias("n"))
-    level = by_frequency(counts.where(F.col("times") >= min_times).select("lang", F.array("word").alias("words"), "times"))
-    single, levels = level, [level]
-    vocabulary = single.select("lang", F.col("words")[0].alias("word"), "id")
-    numbers = entries.drop("times").join(vocabulary, ["lang", "word"]).groupBy("block").agg(
-        F.collect_list(F.struct("number", "id")).alias("known")).select("block", "known.number", F.col("known.id").alias("ids"))
-    shape = "block long, stream binary, phrases binary"
-    blocks = blocks.select("block", "stream").join(numbers.withColumnRenamed("number", "numbers"), "block").mapInPandas(ranked_words, shape)
+    blocks = stored(texts.mapInPandas(partial(word_blocks, block_words=block_words), "block long, lang string, size long, n long, "
+                                      "words binary, counts binary, stream binary"))
+    totals = blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    # A bucket holds about as many entries as a block, however large the collection is.
+    n_buckets = max(task_slots(docs.sparkSession), size // block_words)
+    sent = "lang string, bucket long, block long, first binary, times binary"
+
+    def settled(entries: DataFrame, answer: bool) -> DataFrame:
+        return stored(entries.groupBy("lang", "bucket").applyInPandas(settle(min_times, n_buckets, answer),
+                                                                          ", ".join(map(" ".join, SETTLED.items()))))
+
+    def told(blocks: DataFrame, found: DataFrame) -> DataFrame:
+        known = found.where("block is not null").groupBy("block").agg(F.collect_list(F.struct("firsts", "seconds", "ids")).alias("known"))
+        return blocks.join(known, "block")
+
+    found = settled(blocks.select("block", "lang", "words", "counts").mapInPandas(
+        partial(word_entries, n_buckets=n_buckets), f"{sent}, name binary"), True)
+    level = found.where("block is null").select("lang", "id", F.array("word").alias("words"), "times")
+    single, phrases = level, level.select("lang", "words", "times")
+    shape = "block long, lang string, stream binary, phrases binary"
+    blocks = stored(told(blocks.select("block", "lang", "stream"), found).mapInPandas(ranked_words, shape))
     for length in range(1, max_words):
-        blocks = stored(blocks)
-        pairs = blocks.mapInPandas(block_pairs(length, block_words), "block long, first long, second long, times long")
-        frequent = pairs.groupBy("first", "second").agg(F.sum("times").alias("times")).where(F.col("times") >= min_times)
-        named = frequent.join(level.select("lang", F.col("words").alias("start"), F.col("id").alias("first")), "first") \
-            .join(single.select(F.col("words").alias("end"), F.col("id").alias("second")), "second")
-        # Pairs keep their numbers, so that blocks can find their phrases again.
-        level = by_frequency(named.select("lang", F.concat("start", "end").alias("words"), "times", "first", "second"))
-        levels.append(level.select("lang", "words", "times", "id"))
-        if length + 1 < max_words:
-            known = pairs.join(level.select("first", "second", "id"), ["first", "second"]).groupBy("block").agg(
-                F.collect_list(F.struct("first", "second", "id")).alias("known"))
-            known = known.select("block", F.col("known.first").alias("firsts"), F.col("known.second").alias("seconds"), F.col("known.id").alias("ids"))
-            blocks = blocks.join(known, "block").mapInPandas(ranked_phrases(length, block_words), shape)
-    found = levels[0]
-    for more in levels[1:]:
-        found = found.unionByName(more)
-    return found.select("lang", "words", "times"), totals
+        more = length + 1 < max_words
+        found = settled(blocks.mapInPandas(partial(pair_entries, n_buckets=n_buckets, length=length, block_words=block_words),
+                                           f"{sent}, second binary"), more)
+        level = found.where("block is null").select("lang", "id", "times", "first", "second") \
+            .join(level.select("lang", F.col("words").alias("start"), F.col("id").alias("first")), ["lang", "first"]) \
+            .join(single.select("lang", F.col("words").alias("end"), F.col("id").alias("second")), ["lang", "second"]) \
+            .select("lang", "id", F.concat("start", "end").alias("words"), "times")
+        phrases = phrases.unionByName(level.select("lang", "words", "times"))
+        if more:
+            blocks = stored(told(blocks, found).mapInPandas(
+                partial(ranked_phrases, length=length, block_words=block_words), shape))
+    return phrases, totals
 
 
 def exact_score(a: Column, left: Column, right: Column) -> Column:
@@ -204,15 +271,15 @@ def exact_score(a: Column, left: Column, right: Column) -> Column:
 
 
 def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_words: int = 3, min_times: int = 10,
-                      top: int = 2000, absorb_percent: int = 50, block_words: int = 1_000_000) -> DataFrame:
+                      top: int = 2000, absorb_percent: int = 50, block_words: int = 500_000) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
 
     Texts become streams of word ranks.  Neighbouring ranks are counted in tiles (see
     :func:`count_pairs`); pairs that occur ``min_times`` or more are ranked in turn, take the
     place of their words, and are counted with the word behind them, and so on up to
-    ``max_words``.  Words and pairs get their ranks through joins, so no table of them has to
-    fit into a task; blocks hold about ``block_words`` words, and common words are counted per
-    block first.
+    ``max_words``.  Blocks of about ``block_words`` words count their own words and pairs
+    first; buckets of about as many entries add them up and tell the blocks the ranks, so no
+    task holds a whole table, and a common word is one entry per block.
 
     A phrase is scored by how often it occurs (``a``) against the parts before and after a
     cut (``l``, ``r``): a a / (l r), in millionths; the weakest cut counts, the first of equal
