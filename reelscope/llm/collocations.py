@@ -101,6 +101,12 @@ def count_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.n
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
+def block_ranks(row) -> tuple[np.ndarray, np.ndarray]:
+    """A block's phrases by their first word, and its words; phrases of one word are the words."""
+    words = unpack(row.stream)
+    return words if row.phrases is None else unpack(row.phrases), words
+
+
 def neighbours(phrases: np.ndarray, words: np.ndarray, length: int, block_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Places, and there the phrase of ``length`` words and the word behind it, both frequent; part by part."""
     for start in range(0, max(0, len(words) - length), block_words):
@@ -134,7 +140,7 @@ def pair_entries(batches: Iterator[pd.DataFrame], n_buckets: int, length: int, b
     """Each block's pairs of a phrase of ``length`` words and the next word, sent to the bucket that owns the pair."""
     for batch in batches:
         for row in batch.itertuples():
-            for _, first, second in neighbours(unpack(row.phrases), unpack(row.stream), length, block_words):
+            for _, first, second in neighbours(*block_ranks(row), length, block_words):
                 first, second, times = count_pairs(first, second)
                 if len(first):
                     mixed = (first.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (second.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
@@ -199,15 +205,17 @@ def ranked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ranks = np.full(int(stream.max()) + 1, -1)
             for part in row.known:
                 ranks[unpack(part["firsts"])] = unpack(part["ids"])
-            packed = pack(ranks[stream])
-            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [packed], "phrases": [packed]})
+            words = ranks[stream]
+            # One gap parts two words as well as many.
+            words = words[np.r_[True, (words[1:] >= 0) | (words[:-1] >= 0)]]
+            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [pack(words)], "phrases": [None]})
 
 
 def ranked_phrases(batches: Iterator[pd.DataFrame], length: int, block_words: int) -> Iterator[pd.DataFrame]:
     """Replace each phrase of ``length`` words by the frequent phrase one word longer that starts there, or -1."""
     for batch in batches:
         for row in batch.itertuples():
-            phrases, words = unpack(row.phrases), unpack(row.stream)
+            phrases, words = block_ranks(row)
             first, second, ids = (np.concatenate([unpack(part[name]) for part in row.known]) for name in ("firsts", "seconds", "ids"))
             firsts, rows = np.unique(first, return_inverse=True)
             seconds, cols = np.unique(second, return_inverse=True)
