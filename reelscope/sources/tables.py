@@ -76,6 +76,39 @@ MODEL_CLASSES = T.StructType([
     T.StructField("label", T.StringType()),
 ])
 
+FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+CUT_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("size_bytes", T.LongType()),
+])
+
+SEGMENT_AUDIO = T.StructType([
+    T.StructField("segment_id", T.StringType()),
+    T.StructField("mfcc", T.ArrayType(T.FloatType())),
+])
+
+VIDEO_AUDIO = T.StructType([
+    T.StructField("media_id", T.StringType()),
+    T.StructField("mel_db", T.ArrayType(T.FloatType())),
+])
+
+FUSION_TERMS = T.StructType([
+    T.StructField("term_idx", T.LongType()),
+    T.StructField("term", T.StringType()),
+    T.StructField("idf", T.DoubleType()),
+])
+
+FUSION_WEIGHTS = T.StructType([
+    T.StructField("label_idx", T.LongType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("w", T.ArrayType(T.DoubleType())),
+    T.StructField("bias", T.DoubleType()),
+])
+
 SCHEMAS = {
     "videos": VIDEOS,
     "annotations": ANNOTATIONS,
@@ -85,6 +118,14 @@ SCHEMAS = {
     "media_files": MEDIA_FILES,
     "model_weights": MODEL_WEIGHTS,
     "model_classes": MODEL_CLASSES,
+    "label_files": FILES,
+    "cut_files": CUT_FILES,
+    "frame_images": FILES,
+    "saved_files": FILES,
+    "segment_audio": SEGMENT_AUDIO,
+    "video_audio": VIDEO_AUDIO,
+    "fusion_terms": FUSION_TERMS,
+    "fusion_weights": FUSION_WEIGHTS,
 }
 
 
