@@ -7,13 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.functions.keys import segment_key
 from reelscope.functions.ranking import row_rank
 from reelscope.functions.vectors import (is_valid_vector, mean_vector, sum_vector,
                                          unique_frames, valid_frames)
 from reelscope.operators import audio as A
 from reelscope.operators.annotations import label_index
 from reelscope.operators.frames import segment_image_means, video_image_means
-from reelscope.operators.text import segment_texts, tfidf_vectors
+from reelscope.operators.text import segment_texts, tfidf_vectors, video_tfidf
 from reelscope.operators.timeline import fixed_segments
 
 SEGMENT_KEYS = ["media_id", "start_ms", "end_ms"]
@@ -129,6 +130,41 @@ def video_feature_table(ok: DataFrame, annotations: DataFrame, frames: DataFrame
                        F.concat("image_vec", "audio_vec", "vec").alias("features"))
 
 
+def stored_audio_features(ok: DataFrame, segment_audio: DataFrame, frames: DataFrame) -> DataFrame:
+    """Valid annotations with the coefficients kept for their segment and its mean image vector.
+
+    Annotations without either are left out; repeats stay.
+    """
+    heard = ok.select("ann_id", *SEGMENT_KEYS, "label", segment_key(F.col("media_id"), F.col("start_time")).alias("segment_id")) \
+        .join(segment_audio, "segment_id")
+    seen = segment_image_means(heard, frames).select(*SEGMENT_KEYS, "image_vec")
+    return heard.join(seen, SEGMENT_KEYS).select(
+        "ann_id", "media_id", "label", F.concat(F.col("mfcc").cast("array<double>"), "image_vec").alias("features"))
+
+
+def video_folds(rows: DataFrame, folds: int, seed: int = 0) -> DataFrame:
+    """``fold`` 0 to ``folds`` - 1 per video, dealt in turn in a random order, so that none is empty if videos suffice."""
+    drawn = rows.select("media_id").distinct().withColumn("draw", F.struct(F.xxhash64("media_id", F.lit(seed)), "media_id"))
+    return row_rank(drawn, "draw").select("media_id", (F.col("rank") % folds).alias("fold"))
+
+
+def stored_video_features(media: DataFrame, frames: DataFrame, video_audio: DataFrame, frame_text: DataFrame,
+                          vocabulary: DataFrame) -> DataFrame:
+    """Features of the given videos (media_id) for a stored model: image mean, audio levels, weighted terms.
+
+    Terms are counted in the video's text and weighted by the stored ``vocabulary``, so a
+    video's features don't depend on others.  Videos without valid frames or audio are left
+    out; one without text has zeros for its terms.
+    """
+    heard = media.select("media_id").distinct().join(video_audio, "media_id")
+    names = heard.select("media_id")
+    seen = video_image_means(frames.join(names, "media_id", "left_semi")).select("media_id", "image_vec")
+    n_terms = vocabulary.count()
+    said = video_tfidf(frame_text.join(names, "media_id", "left_semi"), vocabulary, n_terms)
+    return heard.join(seen, "media_id").join(said, "media_id", "left").select("media_id", F.concat(
+        "image_vec", F.col("mel_db").cast("array<double>"), F.coalesce("vec", zero_vector(n_terms))).alias("features"))
+
+
 def balanced_resample(weights: DataFrame, seed: int = 0, n_buckets: int = 64) -> DataFrame:
     """Exactly N draws with replacement, probability proportional to weight.
 

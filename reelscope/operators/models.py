@@ -119,15 +119,22 @@ def logits_expr(features, model: Model):
     return logits(features)
 
 
-def predict(rows: DataFrame, model: Model, features_col: str = "features") -> DataFrame:
-    """Add ``pred_idx`` (arg-max, lowest index on ties) and ``pred`` (class label)."""
+def predict(rows: DataFrame, model: Model, features_col: str = "features", prob_col: str | None = None) -> DataFrame:
+    """Add ``pred_idx`` (arg-max, lowest index on ties) and ``pred`` (class label).
+
+    ``prob_col`` names a column for the prediction's probability.  It is computed from the
+    logits' distances to the largest one, so it can't overflow.
+    """
     width = F.size(features_col)
     checked = F.when(width != model.n_inputs, F.raise_error(F.concat(
         F.lit(f"feature vector has the wrong length (expected {model.n_inputs}, got "),
         width.cast("string"), F.lit(")")))).otherwise(F.col(features_col))
     classes = F.array(*[F.lit(c) for c in model.classes])
-    return (rows.withColumn("_z", logits_expr(checked, model))
-            .withColumn("pred_idx", argmax_index(F.col("_z")))
+    scored = rows.withColumn("_z", logits_expr(checked, model))
+    if prob_col:
+        scored = scored.withColumn("_top", F.array_max("_z")).withColumn(prob_col, 1 / F.aggregate(
+            "_z", F.lit(0.0), lambda total, z: total + F.exp(z - F.col("_top")))).drop("_top")
+    return (scored.withColumn("pred_idx", argmax_index(F.col("_z")))
             .withColumn("pred", F.element_at(classes, (F.col("pred_idx") + 1).cast("int")))
             .drop("_z"))
 
@@ -201,46 +208,56 @@ def _forward_backward(params, x, y, cw):
     return loss, grads, logits
 
 
-def _local_epoch(flat_state, shapes, cfg: TrainConfig, n_classes: int, epoch: int):
-    """mapInPandas body: Adam steps over one partition's rows from the shared state."""
-    def run(batches):
-        pdfs = [p for p in batches if not p.empty]
-        if not pdfs:
-            return
-        pdf = pd.concat(pdfs, ignore_index=True).sort_values("ann_id", kind="stable")
-        x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-        y = pdf["label_idx"].to_numpy().astype(np.int64)
+class _Learner:
+    """One model in training: its parameters and Adam state, moved on by mini-batches."""
+
+    def __init__(self, state: np.ndarray, shapes, cfg: TrainConfig, n_classes: int):
         like = [np.zeros(s) for s in shapes]
         k = sum(a.size for a in like)
-        params = _unflatten(flat_state[:k].copy(), like)
-        m = _unflatten(flat_state[k:2 * k].copy(), like)
-        v = _unflatten(flat_state[2 * k:3 * k].copy(), like)
-        step = int(flat_state[3 * k])
-        cw = np.asarray(cfg.class_weights if cfg.class_weights is not None
-                        else np.ones(n_classes), dtype=np.float64)
-        first_id = int(pdf["ann_id"].iloc[0])
-        rng = np.random.default_rng([cfg.seed, epoch, first_id & 0x7FFFFFFF])
-        order = rng.permutation(len(y))
-        b1, b2 = cfg.betas
-        correct = 0
-        loss_rows = 0.0
-        for s in range(0, len(order), cfg.batch_size):
-            idx = order[s:s + cfg.batch_size]
-            loss, grads, logits = _forward_backward(params, x[idx], y[idx], cw)
-            correct += int((logits.argmax(axis=1) == y[idx]).sum())
-            loss_rows += loss * len(idx)
-            step += 1
-            for i in range(len(params)):
-                m[i] = b1 * m[i] + (1 - b1) * grads[i]
-                v[i] = b2 * v[i] + (1 - b2) * grads[i] ** 2
-                mh = m[i] / (1 - b1 ** step)
-                vh = v[i] / (1 - b2 ** step)
-                params[i] = params[i] - cfg.lr * mh / (np.sqrt(vh) + cfg.eps)
-        n = float(len(y))
-        state = np.concatenate([_flatten(params), _flatten(m), _flatten(v), [float(step)]])
-        yield pd.DataFrame({"n": [n], "weighted_state": [list(state * n)],
-                            "correct": [correct], "loss_rows": [loss_rows]})
-    return run
+        self.params, self.m, self.v = (_unflatten(state[i * k:(i + 1) * k].copy(), like) for i in range(3))
+        self.step, self.cfg = int(state[3 * k]), cfg
+        self.class_weights = np.asarray(cfg.class_weights or np.ones(n_classes), dtype=np.float64)
+        self.rows = self.correct = 0
+        self.loss_rows = 0.0
+
+    def learn(self, x: np.ndarray, y: np.ndarray) -> None:
+        b1, b2 = self.cfg.betas
+        for s in range(0, len(y), self.cfg.batch_size):
+            xs, ys = x[s:s + self.cfg.batch_size], y[s:s + self.cfg.batch_size]
+            loss, grads, logits = _forward_backward(self.params, xs, ys, self.class_weights)
+            self.rows += len(ys)
+            self.correct += int((logits.argmax(axis=1) == ys).sum())
+            self.loss_rows += loss * len(ys)
+            self.step += 1
+            for i, grad in enumerate(grads):
+                self.m[i] = b1 * self.m[i] + (1 - b1) * grad
+                self.v[i] = b2 * self.v[i] + (1 - b2) * grad ** 2
+                mh, vh = self.m[i] / (1 - b1 ** self.step), self.v[i] / (1 - b2 ** self.step)
+                self.params[i] = self.params[i] - self.cfg.lr * mh / (np.sqrt(vh) + self.cfg.eps)
+
+    def state(self) -> np.ndarray:
+        return np.concatenate([_flatten(self.params), _flatten(self.m), _flatten(self.v), [float(self.step)]])
+
+
+def _local_epoch(runs: list[tuple], n_classes: int, epoch: int):
+    """mapInPandas body: every run's Adam steps over one partition, one Arrow batch at a time."""
+    def learn(batches):
+        learners = {number: (_Learner(state, shapes, cfg, n_classes), held_out)
+                    for number, state, shapes, cfg, held_out in runs}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            y, fold = pdf["label_idx"].to_numpy().astype(np.int64), pdf["fold"].to_numpy()
+            first_id = int(pdf["ann_id"].iloc[0]) & 0x7FFFFFFF
+            for learner, held_out in learners.values():
+                order = np.random.default_rng([learner.cfg.seed, epoch, first_id]).permutation(len(y))
+                order = order if held_out is None else order[fold[order] != held_out]
+                learner.learn(x[order], y[order])
+        done = [(number, float(one.rows), (one.state() * one.rows).tolist(), one.correct, one.loss_rows)
+                for number, (one, _) in learners.items() if one.rows]
+        yield pd.DataFrame(done, columns=["run", "n", "weighted_state", "correct", "loss_rows"])
+    return learn
 
 
 @dataclass
@@ -249,53 +266,59 @@ class TrainResult:
     epochs: list[dict]
 
 
-def train_classifier(spark: SparkSession, rows: DataFrame, classes: list[str],
-                     cfg: TrainConfig, n_partitions: int | None = None) -> TrainResult:
-    """Train on ``rows`` (ann_id, features array<double>, label_idx).
-
-    Each epoch every partition runs Adam over its own rows in mini-batches
-    from the current shared model and optimizer state; the partition states
-    are averaged, weighted by row count, with a distributed vector sum.
-    Same seed and partitioning give the same model.  The per-epoch metrics
-    (running accuracy and row-weighted loss, both measured before each
-    update) come back with the model.
+ROWS_PER_TASK = 20_000  # rows that one task learns from in turn, before models are averaged
+
+
+def train_side_by_side(spark: SparkSession, rows: DataFrame, classes: list[str], runs: list[tuple[TrainConfig, int | None]],
+                       n_partitions: int | None = None) -> list[TrainResult]:
+    """Train several models on ``rows`` (ann_id, features array<double>, label_idx, fold) in the same passes.
+
+    Each run has its own settings and leaves out the rows of one ``fold`` (None: uses all).
+    In each epoch every partition runs Adam from the runs' current states, over Arrow
+    batches as they arrive, so a task's memory doesn't grow with its partition; the
+    partition states are averaged, weighted by row count, with a distributed vector sum.
+    Same seed and partitioning give the same models.  The per-epoch metrics (running
+    accuracy and row-weighted loss, both before each update) come back with the models.
     """
+    data = rows.select("ann_id", "features", "label_idx", "fold")
     if n_partitions is None:
-        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = (rows.select("ann_id", "features", "label_idx")
-            .repartition(n_partitions, "ann_id").sortWithinPartitions("ann_id")
-            .persist())
+        n_partitions = max(1, -(-data.count() // ROWS_PER_TASK))
+    # In hash order, so that neighbouring rows are of all classes and videos.
+    data = data.repartition(n_partitions, "ann_id").sortWithinPartitions(F.xxhash64("ann_id"), "ann_id").persist()
     first = data.select(F.size("features").alias("d")).first()
     if first is None:
         data.unpersist()
         raise ValueError("no training rows")
-    n_in = int(first["d"])
-    n_out = len(classes)
-    rng = np.random.default_rng(cfg.seed)
-    params = _init_params(n_in, n_out, cfg.hidden, rng)
-    shapes = [p.shape for p in params]
-    zeros = [np.zeros_like(p) for p in params]
-    state = np.concatenate([_flatten(params), _flatten(zeros), _flatten(zeros), [0.0]])
-    out_schema = T.StructType([
-        T.StructField("n", T.DoubleType()),
-        T.StructField("weighted_state", T.ArrayType(T.DoubleType())),
-        T.StructField("correct", T.LongType()),
-        T.StructField("loss_rows", T.DoubleType()),
-    ])
-    history = []
-    for epoch in range(cfg.epochs):
-        parts = data.mapInPandas(_local_epoch(state, shapes, cfg, n_out, epoch), out_schema)
-        agg = parts.agg(F.sum("n").alias("n"), sum_vector(F.col("weighted_state")).alias("s"),
-                        F.sum("correct").alias("correct"), F.sum("loss_rows").alias("loss")).first()
-        n = agg["n"]
-        state = np.asarray(agg["s"], dtype=np.float64) / n
-        history.append({"epoch": epoch + 1, "rows": int(n), "accuracy": agg["correct"] / n,
-                        "mean_loss": agg["loss"] / n})
+    states, shapes = [], []
+    for cfg, _ in runs:
+        params = _init_params(int(first["d"]), len(classes), cfg.hidden, np.random.default_rng(cfg.seed))
+        zeros = np.zeros(2 * sum(p.size for p in params) + 1)
+        states.append(np.concatenate([_flatten(params), zeros]))
+        shapes.append([p.shape for p in params])
+    history = [[] for _ in runs]
+    for epoch in range(max(cfg.epochs for cfg, _ in runs)):
+        active = [(i, states[i], shapes[i], cfg, held_out) for i, (cfg, held_out) in enumerate(runs) if epoch < cfg.epochs]
+        parts = data.mapInPandas(_local_epoch(active, len(classes), epoch),
+                                 "run int, n double, weighted_state array<double>, correct long, loss_rows double")
+        sums = parts.groupBy("run").agg(F.sum("n").alias("n"), sum_vector(F.col("weighted_state")).alias("s"),
+                                        F.sum("correct").alias("correct"), F.sum("loss_rows").alias("loss"))
+        for done in sums.collect():  # one row per model
+            n = done["n"]
+            states[done["run"]] = np.asarray(done["s"], dtype=np.float64) / n
+            history[done["run"]].append({"epoch": epoch + 1, "rows": int(n), "accuracy": done["correct"] / n,
+                                         "mean_loss": done["loss"] / n})
     data.unpersist()
-    k = sum(int(np.prod(s)) for s in shapes)
-    final = _unflatten(state[:k], [np.zeros(s) for s in shapes])
-    model = Model(final[0::2], final[1::2], list(classes))
-    return TrainResult(model, history)
+    results = []
+    for state, shape, epochs in zip(states, shapes, history):
+        final = _unflatten(state, [np.zeros(s) for s in shape])
+        results.append(TrainResult(Model(final[0::2], final[1::2], list(classes)), epochs))
+    return results
+
+
+def train_classifier(spark: SparkSession, rows: DataFrame, classes: list[str],
+                     cfg: TrainConfig, n_partitions: int | None = None) -> TrainResult:
+    """Train one model on all ``rows`` (ann_id, features array<double>, label_idx); see :func:`train_side_by_side`."""
+    return train_side_by_side(spark, rows.withColumn("fold", F.lit(0)), classes, [(cfg, None)], n_partitions)[0]
 
 
 def epoch_table(spark: SparkSession, result: TrainResult, run: dict) -> DataFrame:

@@ -297,3 +297,96 @@ def video_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The video feature table without the strict check: valid annotations whose
     video lacks image or audio features are left out instead of failing."""
     return _video_features(Tables(spark, tables_dir), strict=False)
+
+
+# ---------------------------------------------------------------- honest tests and stored multimodal models
+
+def _folded_rows(t: Tables, folds: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """Labelled segments with kept audio features, their label's index and their video's fold."""
+    ok = ok_annotations(t)
+    index = ann.label_index(ok)
+    rows = materialize(ann.encode_labels(fe.stored_audio_features(ok, t.segment_audio, t.frame_vectors), index))
+    rows = materialize(rows.join(fe.video_folds(rows, folds, seed), "media_id"))
+    return rows, [r["label"] for r in index.orderBy("label_idx").collect()]
+
+
+def _predict_held_out(rows: DataFrame, models: list[mo.Model]) -> DataFrame:
+    """Each fold predicted by the model that has not seen it."""
+    parts = [mo.predict(rows.where(F.col("fold") == fold), model) for fold, model in enumerate(models)]
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
+
+
+def heldout_evaluation(spark: SparkSession, tables_dir: str, folds: int = 5, seed: int = 0,
+                       report_path: str | None = None) -> DataFrame:
+    """Every labelled segment, predicted by a two-layer network that never saw its video.
+
+    One model per fold of videos; all are trained in the same passes over the data.
+    """
+    rows, classes = _folded_rows(Tables(spark, tables_dir), folds, seed)
+    found = rows.where("false").withColumn("pred", F.lit(None).cast("string"))
+    if not rows.isEmpty():
+        trained = mo.train_side_by_side(spark, rows, classes, [(mo.TrainConfig(seed=seed), fold) for fold in range(folds)])
+        found = _predict_held_out(rows, [run.model for run in trained])
+    if report_path:
+        me.write_report_text(me.classification_report(me.confusion_matrix(found)), report_path)
+    return found.select("ann_id", "media_id", "label", "fold", "pred")
+
+
+def tune_classifier(spark: SparkSession, tables_dir: str, hidden: tuple[int, ...] = (64, 128, 256),
+                    rates: tuple[float, ...] = (0.0001, 0.001), folds: int = 5, seed: int = 0,
+                    model_path: str | None = None) -> DataFrame:
+    """Compare network sizes and learning rates on videos that the models have not seen.
+
+    The best setting (ties: the smaller one) is trained on all rows and stored at ``model_path``.
+    """
+    rows, classes = _folded_rows(Tables(spark, tables_dir), folds, seed)
+    settings = [(h, r) for h in sorted(hidden) for r in sorted(rates)]
+    configs = [mo.TrainConfig(hidden=h, lr=r, seed=seed) for h, r in settings]
+    n, correct = rows.count(), [0] * len(settings)
+    if n:
+        trained = mo.train_side_by_side(spark, rows, classes, [(cfg, fold) for cfg in configs for fold in range(folds)])
+        for i in range(len(settings)):
+            found = _predict_held_out(rows, [run.model for run in trained[i * folds:(i + 1) * folds]])
+            correct[i] = found.where(F.col("pred") == F.col("label")).count()
+    best = correct.index(max(correct))
+    if model_path and n:
+        final = mo.train_classifier(spark, rows, classes, configs[best]).model
+        final.feature_names = SEGMENT_FEATURES
+        mo.save_model(spark, final, model_path)
+    return spark.createDataFrame([(h, r, n, c, c / n if n else None, i == best) for i, ((h, r), c) in enumerate(zip(settings, correct))],
+                                 "hidden int, rate double, n long, correct long, accuracy double, best boolean")
+
+
+def stored_fusion_model(t: Tables) -> mo.Model:
+    """The stored multimodal classifier: one linear layer."""
+    weights = t.fusion_weights.select(F.lit(0).alias("layer"), F.col("label_idx").cast("int").alias("unit"), "w", "bias")
+    return mo.load_model(weights, t.fusion_weights.select("label_idx", "label"))
+
+
+def evaluate_multimodal_model(spark: SparkSession, tables_dir: str, predictions_path: str | None = None,
+                              confusion_path: str | None = None, report_path: str | None = None) -> DataFrame:
+    """Report of the stored multimodal model over the valid annotations; nothing is fitted again."""
+    t = Tables(spark, tables_dir)
+    ok = ok_annotations(t).select("ann_id", "media_id", "label")
+    features = fe.stored_video_features(ok, t.frame_vectors, t.video_audio, t.frame_text, t.fusion_terms)
+    scored = ok.join(mo.predict(features, stored_fusion_model(t)).drop("features"), "media_id")
+    if predictions_path:
+        scored.select("ann_id", "media_id", "label", "pred").write.mode("overwrite").parquet(predictions_path)
+    grid = me.confusion_matrix(scored)
+    if confusion_path:
+        grid.write.mode("overwrite").parquet(confusion_path)
+    report = me.classification_report(grid)
+    if report_path:
+        me.write_report_text(report, report_path)
+    return report
+
+
+def classify_new_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored multimodal model's class, and its probability, for every video without a valid annotation."""
+    t = Tables(spark, tables_dir)
+    new = t.videos.select("media_id").join(ok_annotations(t).select("media_id"), "media_id", "left_anti")
+    features = fe.stored_video_features(new, t.frame_vectors, t.video_audio, t.frame_text, t.fusion_terms)
+    return mo.predict(features, stored_fusion_model(t), prob_col="prob").select("media_id", "pred", "prob")
