@@ -386,20 +386,37 @@ def segment_cuts(ranges: DataFrame, layout: DataFrame) -> DataFrame:
             .filter(F.col("hi") > F.col("lo")))
 
 
-def segment_mfcc_means(audio: DataFrame, ranges: DataFrame) -> DataFrame:
+def audio_layout(audio: DataFrame) -> DataFrame:
+    """Per video with sound: sample rate, channels, length and last chunk."""
+    return (audio.groupBy("media_id")
+            .agg(F.max("sample_rate").alias("sample_rate"), F.max("channels").alias("channels"),
+                 F.max(F.col("first_sample") + F.length("pcm") / (2 * F.col("channels"))).cast("bigint").alias("end_frame"),
+                 F.max("chunk_idx").alias("_last")))
+
+
+def chunks_for_cuts(audio: DataFrame, layout: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The chunks that cuts touch and one to each side, lost ones as NULL pcm."""
+    chunk = lambda sample: F.floor(sample / CHUNK_FRAMES).cast("bigint")
+    wanted = cuts.select("media_id", F.explode(F.sequence(
+        F.greatest(chunk(F.col("lo")) - 1, F.lit(0)), F.least(chunk(F.col("hi") - 1) + 1, F.col("_last")))).alias("chunk_idx")).distinct()
+    # Sound is picked before copies are dropped, so the rest is never shuffled for it.
+    pcm = unique_chunks(audio.select("media_id", "chunk_idx", "pcm").join(wanted, ["media_id", "chunk_idx"], "left_semi"))
+    return wanted.join(layout.select("media_id", "sample_rate", "channels", F.col("_last").alias("last_chunk")), "media_id") \
+        .join(pcm, ["media_id", "chunk_idx"], "left").withColumn("first_sample", F.col("chunk_idx") * CHUNK_FRAMES)
+
+
+def segment_mfcc_means(audio: DataFrame, ranges: DataFrame, layout: DataFrame | None = None) -> DataFrame:
     """20 MFCCs per hop of each range's own audio, averaged over its hops.
 
     The range is cut first (zero padding at its own edges), decibels are
     floored 80 dB below the range's loudest cell, and the DCT, being
-    linear, is applied once to the mean floored spectrum.
+    linear, is applied once to the mean floored spectrum.  Sound is read
+    twice: for the recordings' ``layout``, unless given, and for the chunks in ranges.
     """
-    nb = with_neighbours(chunk_grid(audio))
-    layout = (unique_chunks(audio).groupBy("media_id")
-              .agg(F.max("sample_rate").alias("sample_rate"),
-                   F.max(F.col("first_sample") + F.length("pcm") / (2 * F.col("channels")))
-                   .cast("bigint").alias("end_frame"),
-                   F.max("chunk_idx").alias("_last")))
-    cuts = segment_cuts(ranges.select("media_id", "start_ms", "end_ms").distinct(), layout)
+    if layout is None:
+        layout = materialize(audio_layout(audio))
+    cuts = materialize(segment_cuts(ranges.select("media_id", "start_ms", "end_ms").distinct(), layout))
+    nb = with_neighbours(chunks_for_cuts(audio, layout, cuts))
     # Read twice below (segment peak, then the floor): computed once.
     hops = materialize(_spectra(nb, cuts, N_MELS_MFCC, as_db=True))
     keys = ["media_id", "start_ms", "end_ms"]

@@ -7,15 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.keys import segment_key
+from reelscope.functions.keys import seg_name, segment_key
 from reelscope.functions.ranking import row_rank
-from reelscope.functions.vectors import (is_valid_vector, mean_vector, sum_vector,
-                                         unique_frames, valid_frames)
+from reelscope.functions.vectors import EMBEDDING_DIM, is_valid_vector, sum_vector, unique_frames, valid_frames
 from reelscope.operators import audio as A
 from reelscope.operators.annotations import label_index
 from reelscope.operators.frames import segment_image_means, video_image_means
 from reelscope.operators.text import segment_texts, tfidf_vectors, video_tfidf
-from reelscope.operators.timeline import fixed_segments
+from reelscope.session import materialize
 
 SEGMENT_KEYS = ["media_id", "start_ms", "end_ms"]
 
@@ -34,11 +33,12 @@ def segment_features(ranges: DataFrame, frames: DataFrame, frame_text: DataFrame
     """
     # A range without audio never survives, so only videos with audio are
     # cut: a semi-join with their distinct keys prunes frames and texts early.
-    with_audio = audio.select("media_id").distinct()
-    keys = ranges.select(*SEGMENT_KEYS).distinct().join(with_audio, "media_id", "left_semi")
+    layout = materialize(A.audio_layout(audio))
+    with_audio = layout.select("media_id")
+    keys = materialize(ranges.select(*SEGMENT_KEYS).distinct().join(with_audio, "media_id", "left_semi"))
     frames = frames.join(with_audio, "media_id", "left_semi")
     frame_text = frame_text.join(with_audio, "media_id", "left_semi")
-    mfcc = A.segment_mfcc_means(audio, keys).select(*SEGMENT_KEYS, "mfcc")
+    mfcc = A.segment_mfcc_means(audio, keys, layout).select(*SEGMENT_KEYS, "mfcc")
     image = segment_image_means(keys, frames).select(*SEGMENT_KEYS, "image_vec")
     text = segment_texts(keys, frames, frame_text).filter(F.col("n_texts") > 0) \
         .select(*SEGMENT_KEYS, "ocr_text")
@@ -55,39 +55,43 @@ def segment_training_table(ok: DataFrame, frames: DataFrame, frame_text: DataFra
                     F.col("ocr_text").alias("text")))
 
 
+def described_segments(videos: DataFrame, frames: DataFrame, frame_text: DataFrame, span: int) -> DataFrame:
+    """Fixed segments of ``span`` ms that have valid frames and text, with their mean image vector.
+
+    One pass over the frames yields each segment's mean, its text flag and, for videos
+    whose length the catalogue lacks, the last frame's time.
+    """
+    texts = frame_text.select("media_id", "frame_file").distinct().withColumn("_text", F.lit(True))
+    lengths = videos.select("media_id", "duration_ms")
+    placed = unique_frames(frames.select("media_id", "frame_idx", "pts_ms", "frame_file", "embedding")) \
+        .join(lengths, "media_id").where((F.col("pts_ms") >= 0) & (F.col("duration_ms").isNull() | (F.col("pts_ms") < F.col("duration_ms")))) \
+        .join(texts, ["media_id", "frame_file"], "left")
+    valid = is_valid_vector(F.col("embedding"))
+    found = placed.groupBy("media_id", F.floor(F.col("pts_ms") / span).cast("bigint").alias("seg_idx")).agg(
+        F.array(*[F.avg(F.when(valid, F.col("embedding")[i].cast("double"))) for i in range(EMBEDDING_DIM)]).alias("image_vec"),
+        F.count("_text").alias("n_texts"), F.first("duration_ms").alias("duration_ms"), F.max("pts_ms").alias("last_ms"))
+    # A window over a video's segments, not its frames.
+    length = F.coalesce("duration_ms", F.max("last_ms").over(Window.partitionBy("media_id")) + 1)
+    return found.withColumn("length_ms", length).where((F.col("n_texts") > 0) & F.col("image_vec")[0].isNotNull()).select(
+        "media_id", seg_name(F.col("seg_idx")).alias("segment_id"), (F.col("seg_idx") * span).alias("start_ms"),
+        F.least((F.col("seg_idx") + 1) * span, F.col("length_ms")).alias("end_ms"), "image_vec")
+
+
 def inference_table(videos: DataFrame, frames: DataFrame, frame_text: DataFrame,
                     audio: DataFrame, seconds: int = 10) -> DataFrame:
     """Unlabelled fixed segments that have audio, valid frames and text.
 
-    Frames and texts are placed in segments by integer division of their
-    time (an equi-join); text only tests existence.
+    Frames and texts are read once, audio twice; text only tests existence.
     """
-    span = seconds * 1000
+    if not 5 <= seconds <= 30:
+        raise ValueError("segment length must be between 5 and 30 seconds")
     # Only videos with audio can qualify: prune every input to them first.
-    with_audio = audio.select("media_id").distinct()
-    videos = videos.join(with_audio, "media_id", "left_semi")
-    frames = frames.join(with_audio, "media_id", "left_semi")
-    frame_text = frame_text.join(with_audio, "media_id", "left_semi")
-    segs = fixed_segments(videos, frames, seconds).filter(F.col("n_frames") > 0)
-    placed = (unique_frames(frames.select("media_id", "frame_idx", "pts_ms", "frame_file"))
-              .withColumn("seg_idx", F.floor(F.col("pts_ms") / span).cast("bigint")))
-    with_text = (placed.join(frame_text.select("media_id", "frame_file"), ["media_id", "frame_file"],
-                             "left_semi")
-                 .select("media_id", "seg_idx", "pts_ms"))
-    segs = segs.join(with_text.join(segs.select("media_id", "seg_idx", "start_ms", "end_ms"),
-                                    ["media_id", "seg_idx"])
-                     .filter((F.col("pts_ms") >= F.col("start_ms")) & (F.col("pts_ms") < F.col("end_ms")))
-                     .select("media_id", "seg_idx").distinct(), ["media_id", "seg_idx"], "left_semi")
-    vf = (valid_frames(frames).withColumn("seg_idx", F.floor(F.col("pts_ms") / span).cast("bigint"))
-          .join(segs.select("media_id", "seg_idx", "start_ms", "end_ms"), ["media_id", "seg_idx"])
-          .filter(F.col("pts_ms") < F.col("end_ms"))
-          .groupBy("media_id", "seg_idx").agg(mean_vector(F.col("embedding")).alias("image_vec")))
-    mfcc = A.segment_mfcc_means(audio, segs.select(*SEGMENT_KEYS))
-    return (segs.select("media_id", "segment_id", "seg_idx", *SEGMENT_KEYS[1:])
-            .join(vf, ["media_id", "seg_idx"])
-            .join(mfcc, SEGMENT_KEYS)
-            .select("media_id", "segment_id", "start_ms", "end_ms",
-                    F.concat("mfcc", "image_vec").alias("features")))
+    layout = materialize(A.audio_layout(audio))
+    videos, frames, frame_text = (t.join(layout.select("media_id"), "media_id", "left_semi") for t in (videos, frames, frame_text))
+    segs = materialize(described_segments(videos, frames, frame_text, seconds * 1000))
+    mfcc = A.segment_mfcc_means(audio, segs.select(*SEGMENT_KEYS), layout)
+    return segs.join(mfcc, SEGMENT_KEYS).select(
+        "media_id", "segment_id", "start_ms", "end_ms", F.concat("mfcc", "image_vec").alias("features"))
 
 
 def wide_feature_export(training: DataFrame, n_mfcc: int = 20, n_image: int = 16) -> DataFrame:

@@ -17,15 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.functions.vectors import mean_vector, valid_frames
+from reelscope.functions.vectors import is_valid_vector, mean_vector, valid_frames
 from reelscope.operators.timeline import range_join
 
 
 def segment_image_means(ok: DataFrame, frames: DataFrame) -> DataFrame:
     """Mean valid embedding inside each distinct valid range (no frames: no row)."""
     segments = ok.select("media_id", "start_ms", "end_ms").distinct()
-    vf = valid_frames(frames).select("media_id", "frame_idx", "pts_ms", "embedding")
-    return (range_join(segments, vf)
+    vf = frames.filter(is_valid_vector(F.col("embedding"))).select("media_id", "frame_idx", "pts_ms", "embedding")
+    # Few frames lie in a range: copies are dropped among those only.
+    return (range_join(segments, vf).dropDuplicates(["media_id", "start_ms", "end_ms", "frame_idx"])
             .groupBy("media_id", "start_ms", "end_ms")
             .agg(F.count(F.lit(1)).alias("n_frames"),
                  mean_vector(F.col("embedding")).alias("image_vec")))

@@ -108,13 +108,12 @@ def segment_texts(ranges: DataFrame, frames: DataFrame, frame_text: DataFrame) -
     frame_file has its pts_ms in the range.
     """
     segments = ranges.select("media_id", "start_ms", "end_ms").distinct()
-    frame_times = (frames.select("media_id", "frame_file", "frame_idx", "pts_ms")
-                   .dropDuplicates(["media_id", "frame_idx"]))
-    placed = (frame_times
+    # Few frames lie in a range: copies are dropped among those only.
+    placed = (frames.select("media_id", "frame_file", "frame_idx", "pts_ms")
               .join(frame_text.select("media_id", "frame_file",
                                       F.coalesce("text", F.lit("")).alias("text")),
                     ["media_id", "frame_file"]))
-    texts = (range_join(segments, placed.drop("frame_file"))
+    texts = (range_join(segments, placed).dropDuplicates(["media_id", "start_ms", "end_ms", "frame_idx", "frame_file"])
              .groupBy("media_id", "start_ms", "end_ms")
              .agg(F.array_sort(F.collect_list(F.struct("frame_idx", "text"))).alias("_t")))
     return (segments.join(texts, ["media_id", "start_ms", "end_ms"], "left")

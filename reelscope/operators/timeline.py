@@ -76,8 +76,9 @@ def cut_segments(ok: DataFrame, frames: DataFrame) -> DataFrame:
     overlapping segments each get the frame.  Embedding validity is ignored.
     """
     segments = ok.select("media_id", "start_ms", "end_ms", "label").distinct()
-    pts = unique_frames(frames.select("media_id", "frame_idx", "pts_ms"))
-    joined = range_join(segments, pts)
+    # Few frames lie in a range: copies are dropped among those only.
+    joined = range_join(segments, frames.select("media_id", "frame_idx", "pts_ms")) \
+        .dropDuplicates(["media_id", "start_ms", "end_ms", "label", "frame_idx"])
     return joined.select(
         F.concat(F.col("media_id"), F.lit("_"), dashed(format_clock(F.col("start_ms"))))
         .alias("segment_id"),
