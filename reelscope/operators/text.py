@@ -8,13 +8,14 @@ text is tokenized once rather than once per annotation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.functions.keys import video_stem
 from reelscope.functions.text import clean_text, terms
-from reelscope.functions.vectors import unique_frames
 from reelscope.operators.timeline import range_join
 
 DEFAULT_VOCAB_SIZE = 100
@@ -214,6 +215,62 @@ def ocr_keyword_moments(frame_text: DataFrame, frames: DataFrame,
             .select("media_id", "frame_file", "pts_ms", F.col("_hits")[0].alias("keyword")))
 
 
+def spike_plays(frame_text: DataFrame, frames: DataFrame, seconds: int = 45) -> DataFrame:
+    """Plays around a planted spike, from the words ``planted`` and ``defused`` on screen.
+
+    A play starts at a frame with the first word, unless it lies within the play before, and
+    ends at the next frame with the second one, at most ``seconds`` later, or after that time.
+    Only frames with these words are ordered.  A planting more than a play's length after
+    the one before always starts a play, so plays are settled per run of close plantings.
+    """
+    limit = seconds * 1000
+    said = frame_text.withColumn("said", terms(clean_text(F.col("text")))).select(
+        "media_id", "frame_file", *[F.array_contains("said", word).alias(word) for word in ("planted", "defused")]).where("planted or defused")
+    times = frames.select("media_id", "frame_file", "pts_ms").join(said.select("media_id", "frame_file"), ["media_id", "frame_file"], "left_semi") \
+        .groupBy("media_id", "frame_file").agg(F.min("pts_ms").alias("start_ms"))
+    order = Window.partitionBy("media_id").orderBy("start_ms")
+    ended = F.min(F.when(F.col("defused"), F.col("start_ms"))).over(order.rangeBetween(1, limit))
+    planted = said.join(times, ["media_id", "frame_file"]).withColumn("ended", ended).where("planted") \
+        .select("media_id", "start_ms", F.coalesce("ended", F.col("start_ms") + limit).alias("end_ms"), F.col("ended").isNotNull().alias("defused")) \
+        .distinct()
+    apart = F.coalesce(F.col("start_ms") - F.lag("start_ms").over(order) > limit, F.lit(True))
+    runs = planted.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order)) \
+        .groupBy("media_id", "run").agg(F.array_sort(F.collect_list(F.struct("start_ms", "end_ms", "defused"))).alias("plantings"))
+    plays = F.aggregate("plantings", F.slice("plantings", 1, 1), lambda kept, one: F.when(
+        one["start_ms"] > F.element_at(kept, -1)["end_ms"], F.concat(kept, F.array(one))).otherwise(kept))
+    return runs.select("media_id", F.inline(plays)).select(
+        "media_id", F.row_number().over(order).cast("long").alias("play_no"), "start_ms", "end_ms", "defused")
+
+
+def summarize_clips(clips: DataFrame, generator_factory: Callable[[], Callable[[dict], str]]) -> DataFrame:
+    """A summary of each clip by a caller-supplied text generator, or the reason why there is none.
+
+    ``generator_factory`` is called once per Python worker.  Its function gets one clip at a
+    time (game, label, start_ms, end_ms and the text on screen).  A clip that it fails on, or
+    answers with white space only, gets an error; the other clips are not affected.
+    """
+    given = ["game", "label", "start_ms", "end_ms", "ocr_text"]
+    holder: dict = {}
+
+    def answer(clip: dict) -> tuple[str | None, str | None]:
+        try:
+            text = str(holder["generate"](clip)).strip()
+        except Exception as problem:
+            return None, f"{type(problem).__name__}: {problem}"
+        return (text, None) if text else (None, "empty answer")
+
+    def run(batches):
+        if "generate" not in holder:
+            holder["generate"] = generator_factory()
+        for pdf in batches:
+            found = [answer(clip) for clip in pdf[given].to_dict("records")]
+            yield pdf[["media_id", "start_ms", "end_ms", "label"]].assign(
+                summary=[text for text, _ in found], error=[error for _, error in found])
+
+    return clips.select("media_id", *given).mapInPandas(
+        run, "media_id string, start_ms long, end_ms long, label string, summary string, error string")
+
+
 def ocr_label_agreement(ok: DataFrame, moments: DataFrame) -> DataFrame:
     """Per label: valid segments, and those with a keyword moment inside."""
     rows = ok.select("ann_id", "media_id", "start_ms", "end_ms", "label")

@@ -8,9 +8,11 @@ write the tables the job is responsible for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.operators import annotations as ann
 from reelscope.operators import audio as aud
+from reelscope.operators import history as hi
 from reelscope.operators import quality as q
 from reelscope.operators import timeline as tl
 from reelscope.sources.tables import Tables
@@ -51,6 +53,19 @@ def upsert_segment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.upsert_segment_labels(ok_annotations(Tables(spark, tables_dir)))
 
 
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each segment's label, with the time it was valid."""
+    return hi.label_history(ok_annotations(Tables(spark, tables_dir)))
+
+
+def training_set_diff(spark: SparkSession, tables_dir: str, old: str = "2026-03-16 00:00:00",
+                      new: str = "2026-06-01 00:00:00") -> DataFrame:
+    """What changed in the labelled segments and their frames between two times (UTC)."""
+    t = Tables(spark, tables_dir)
+    times = [F.to_timestamp(F.lit(f"{time}+00:00")) for time in (old, new)]
+    return hi.training_set_diff(*hi.training_sets(ok_annotations(t), t.frame_vectors, times))
+
+
 def duplicate_annotations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ann.duplicate_annotations(Tables(spark, tables_dir).annotations)
 

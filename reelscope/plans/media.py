@@ -9,6 +9,7 @@ from reelscope.operators import audio as aud
 from reelscope.operators import frames as fr
 from reelscope.operators import text as tx
 from reelscope.operators import timeline as tl
+from reelscope.operators.annotations import upsert_segment_labels
 from reelscope.plans.catalog import ok_annotations
 from reelscope.sources.tables import Tables
 
@@ -141,3 +142,18 @@ def segment_mfcc_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranges = ok_annotations(t).select("media_id", "start_ms", "end_ms")
     return aud.segment_mfcc_means(t.audio_chunks, ranges).select(
         "media_id", "start_ms", "end_ms", F.col("n_hops").cast("bigint").alias("n_hops"), "mfcc")
+
+
+def spike_plays(spark: SparkSession, tables_dir: str, seconds: int = 45) -> DataFrame:
+    """Plays around a planted spike, found in the text on screen."""
+    t = Tables(spark, tables_dir)
+    return tx.spike_plays(t.frame_text, t.frame_vectors, seconds)
+
+
+def summarize_clips(spark: SparkSession, tables_dir: str, generator_factory) -> DataFrame:
+    """A summary of every curated highlight clip by the caller's text generator."""
+    t = Tables(spark, tables_dir)
+    clips = upsert_segment_labels(ok_annotations(t)).select("media_id", "start_ms", "end_ms", "label")
+    texts = tx.segment_texts(clips, t.frame_vectors, t.frame_text).drop("n_texts")
+    return tx.summarize_clips(clips.join(texts, ["media_id", "start_ms", "end_ms"]).join(t.videos.select("media_id", "game"), "media_id"),
+                              generator_factory)
