@@ -27,11 +27,14 @@ CORNER = 8                # tiles to each side that can be dense: those of the m
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    return zlib.compress(np.ascontiguousarray(numbers, dtype=np.int64).tobytes(), 1)
+    """Numbers from -1 on, compressed; their bytes are sorted by place, since the high ones are mostly 0."""
+    planes = (np.asarray(numbers, dtype=np.int64) + 1).view(np.uint8).reshape(-1, 8).T
+    return zlib.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), dtype=np.int64)
+    planes = np.frombuffer(zlib.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel() - 1
 
 
 def text_words(text: str | None) -> Iterator[list[bytes]]:
@@ -279,7 +282,7 @@ def exact_score(a: Column, left: Column, right: Column) -> Column:
 
 
 def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", max_words: int = 3, min_times: int = 10,
-                      top: int = 2000, absorb_percent: int = 50, block_words: int = 500_000) -> DataFrame:
+                      top: int = 2000, absorb_percent: int = 50, block_words: int = 1_000_000) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
 
     Texts become streams of word ranks.  Neighbouring ranks are counted in tiles (see
