@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>"""
     r"|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 # Elements that don't end a line of text.
@@ -26,7 +27,11 @@ ASIDE = frozenset("nav header footer aside form dialog menu".split())
 ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?<!\bno[-_])(?<!\bhas[-_])(?<!\bwith[-_])(?<!\bwithout[-_])"
     r"(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
-    r"newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+    r"newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share(?![-_](?!bar|box|buttons?|icons?|links?|tools?))|sidebar|"
+    r"social|sponsor\w*|subscribe|widget)(?![a-z])", re.I)
+# Page builders call the parts of an article widgets, too.
+BUILDER_NAMES = re.compile(r"(?<![a-z])widget(?![a-z])", re.I)
+FORM = re.compile(r"<form(?=[\s/>])|</form(?=[\s/>])", re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 ARTICLE = frozenset(("article", "main"))
 # Elements without content, which have no end tag.
@@ -112,6 +117,17 @@ def judge(tree: Node, x: np.ndarray) -> np.ndarray:
     return out
 
 
+def page_forms(page: str) -> set[int]:
+    """Where forms start that hold more than half of the page: some sites put every page into one."""
+    found, end = set(), len(page)
+    for tag in reversed(list(FORM.finditer(page))):
+        if tag[0][1] == "/":
+            end = tag.start()
+        elif 2 * (end - tag.start()) > len(page):
+            found.add(tag.start())
+    return found
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """Blocks of a page in order: text, words, words inside links, and where the block stands.
 
@@ -121,7 +137,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     blocks, parts, linked = [], [], []
     within: list[tuple[str, int]] = []                  # open elements, and where the text in them stands
     held: dict[str, list[int]] = defaultdict(list)      # their places in the list, by name
-    place, link = OPEN, 0
+    place, link, wrappers = OPEN, 0, page_forms(page)
 
     def close() -> None:
         if parts:
@@ -141,7 +157,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
     def inside(name: str, attributes: str) -> int:
         """Where the text of a new element stands."""
-        named = name not in ("html", "body") and any(ASIDE_NAMES.search(v) for v in NAMED.findall(attributes))
+        names = NAMED.findall(attributes) if name not in ("html", "body") else ()
+        named = any(ASIDE_NAMES.search(BUILDER_NAMES.sub("", v) if place == MAIN else v) for v in names)
         if place == BESIDE:
             return BESIDE
         if name in ARTICLE:
@@ -174,7 +191,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
                 leave(ended)
             place = within[-1][1] if within else OPEN
             if name not in VOID and not m[4].endswith("/"):
-                within.append((name, inside(name, m[4])))
+                within.append((name, place if m.start() in wrappers else inside(name, m[4])))
                 held[name].append(len(within) - 1)
         place = within[-1][1] if within else OPEN
     parts.append(page[at:])

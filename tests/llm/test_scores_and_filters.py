@@ -181,3 +181,21 @@ def test_mixture_meets_its_targets(spark, mid_dir):
     for r in expected:
         assert abs(r.t / total - want["lang"][r.lang]) < 0.02
     assert mixed.where("kept and probability = 0").count() == 0
+
+
+# Made up for the test: pages around the same two paragraphs, as common site software writes them.
+@pytest.mark.parametrize("page", [
+    "<form id=aspnetForm><nav><a href=/>Home</a></nav><article><p>One.</p><p>Two.</p></article></form>",
+    "<article><div class='elementor-widget'><p>One.</p></div><div class=widget-text><p>Two.</p></div></article>",
+    "<article><p>One.</p><section id=share-price><p>Two.</p></section><div class='share-buttons'>Tell others</div></article>",
+    "<article><p>One.</p><svg viewBox='0 0 1 1'/><p>Two.</p><svg><text>Label</text></svg></article>",
+    "<article><p>One.</p><button-group></button-group><p>Two.</p><button>Send</button></article>",
+    "<article><p>One.</p><p>Two.</p></article><form><p>Your name and address, please.</p></form>"])
+def test_main_text_inside_wrappers(page):
+    assert main_text_of(page) == ["One.", "Two."]
+
+
+def test_main_text_of_a_page_in_a_form_without_article():
+    long = "Some words of a longer paragraph that stands in the page. " * 5
+    page = f"<form><ul class=menu><li><a href=/>Home</a></li></ul><div><p>{long}</p><p>{long}</p></div></form>"
+    assert main_text_of(page) == [long.strip()] * 2
