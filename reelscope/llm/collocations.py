@@ -110,6 +110,18 @@ def block_ranks(row) -> tuple[np.ndarray, np.ndarray]:
     return words if row.phrases is None else unpack(row.phrases), words
 
 
+def only_extendable(phrases: np.ndarray, words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases and words of a block where a phrase of ``length`` words has a frequent word behind it; the rest is one gap."""
+    starts = np.flatnonzero((phrases[:max(0, len(words) - length)] >= 0) & (words[length:] >= 0))
+    starting = np.full(len(words), -1)
+    starting[starts] = phrases[starts]
+    needed = np.zeros(len(words), dtype=bool)
+    for place in range(length + 1):
+        needed[starts + place] = True
+    kept = needed | np.r_[True, needed[:-1]]
+    return starting[kept], np.where(needed, words, -1)[kept]
+
+
 def neighbours(phrases: np.ndarray, words: np.ndarray, length: int, block_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Places, and there the phrase of ``length`` words and the word behind it, both frequent; part by part."""
     for start in range(0, max(0, len(words) - length), block_words):
@@ -208,9 +220,7 @@ def ranked_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ranks = np.full(int(stream.max()) + 1, -1)
             for part in row.known:
                 ranks[unpack(part["firsts"])] = unpack(part["ids"])
-            words = ranks[stream]
-            # One gap parts two words as well as many.
-            words = words[np.r_[True, (words[1:] >= 0) | (words[:-1] >= 0)]]
+            _, words = only_extendable(ranks[stream], ranks[stream], 1)
             yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [pack(words)], "phrases": [None]})
 
 
@@ -231,7 +241,8 @@ def ranked_phrases(batches: Iterator[pd.DataFrame], length: int, block_words: in
                 at = np.searchsorted(keys, i * len(seconds) + j).clip(max=len(keys) - 1)
                 same = (firsts[i] == first) & (seconds[j] == second) & (keys[at] == i * len(seconds) + j)
                 longer[places[same]] = ids[at[same]]
-            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [row.stream], "phrases": [pack(longer)]})
+            longer, words = only_extendable(longer, words, length + 1)
+            yield pd.DataFrame({"block": [row.block], "lang": [row.lang], "stream": [pack(words)], "phrases": [pack(longer)]})
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str, text_col: str, max_words: int, min_times: int,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelscope.llm.collocations import count_pairs, exact_score, mine_collocations
+from reelscope.llm.collocations import count_pairs, exact_score, mine_collocations, neighbours, only_extendable
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -67,6 +67,19 @@ def test_dense_and_sparse_tiles_count_alike():
     assert found == Counter(zip(first.tolist(), second.tolist()))
 
 
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_gaps_are_closed_without_new_neighbours(length):
+    rng = np.random.default_rng(length)
+    for _ in range(200):
+        words, phrases = (np.where(rng.random(60) < 0.6, rng.integers(0, 9, 60), -1) for _ in range(2))
+        phrases = words if length == 1 else np.where([all(words[i:i + length] >= 0) for i in range(60)], phrases, -1)
+        pairs = lambda p, w: Counter((int(a), int(b)) for _, x, y in neighbours(p, w, length, 25) for a, b in zip(x, y))
+        shorter = only_extendable(phrases, words, length)
+        assert pairs(*shorter) == pairs(phrases, words) and len(shorter[1]) <= 60
+        if length == 1:
+            assert pairs(shorter[1], shorter[1]) == pairs(words, words)
+
+
 def test_scores_beyond_64_bits(spark):
     a, left, right = 4 * 10**14 + 1, 6 * 10**14 + 7, 9 * 10**14 + 11
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long")
