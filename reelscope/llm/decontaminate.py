@@ -1,4 +1,4 @@
-"""Find benchmark text inside documents with a positional inverted index."""
+"""Find benchmark text inside documents by the places of its rarest terms."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.llm.stored import stored
 from reelscope.session import materialize
 
 # Everything that is neither an ASCII letter or digit nor a non-ASCII character.
@@ -33,21 +34,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       near_words: int = 8, query_block: int = 50_000) -> DataFrame:
     """Per document, the words inside benchmark phrases and the items they come from.
 
-    The index stores where the benchmark's terms stand in the documents.  Each
-    phrase is looked up from its rarest term: that term's postings, moved back by
-    its place in the phrase, give the only possible starts, and the other terms
-    are intersected at their own offsets.  A place where at least ``near_words``
+    The words of all documents are split once and stored.  Each phrase is looked up
+    from its rarest term: the places of that term, moved back by its offset in the
+    phrase, are the only possible starts, and the other terms are compared there.  A place where at least ``near_words``
     of the phrase's words stand close by, in any order, is a proximity match; it is
     looked up from several of the rarest terms, since any of them may be missing.
     Phrases are sent to all tasks in blocks of at most ``query_block``.
 
-    Returns one row per document: id, ``n_words``, ``n_hit``, ``n_items``,
+    Returns one row per input row, each judged by its own text: id, ``n_words``, ``n_hit``, ``n_items``,
     ``items_sha256`` (of the item ids, sorted as strings and joined by commas),
     ``contaminated`` and ``n_near`` (items with a proximity match).  Null or empty
-    text has no words; an empty benchmark hits nothing.  Rows that repeat an id
-    count as one document.
+    text has no words; an empty benchmark hits nothing.  Ids
+    may be null or repeated.
     """
-    tokens = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    tokens = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                                words_of(F.col(text_col)).alias("words")))
     items = materialize(item_windows(benchmark, length, item_col, item_text_col)
                         .withColumn("phrase", F.xxhash64("window")))
     phrases = items.groupBy("phrase").agg(F.first("window").alias("window"))
@@ -81,23 +82,23 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
             == F.col("window"))
         near = F.size(F.array_intersect(around, "window")) >= F.least(
             F.lit(near_words), F.size(F.array_distinct("window")))
-        return postings.select("id", "phrase", (F.col("at") - F.col("offset")).alias("start"),
+        return postings.select("row", "phrase", (F.col("at") - F.col("offset")).alias("start"),
                                F.size("window").alias("n"), exact.alias("exact"), near.alias("near")) \
             .where("exact or near")
 
-    postings = tokens.select("id", "words", F.posexplode("words").alias("at", "term"))
+    postings = tokens.select("row", "words", F.posexplode("words").alias("at", "term"))
     matches = materialize(in_blocks(postings, keys, F.col("phrase"), "term", starts))
-    hit = matches.where("exact").groupBy("id", "start").agg(F.max("n").alias("n")) \
-        .select("id", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("at")) \
-        .distinct().groupBy("id").agg(F.count("*").alias("n_hit"))
-    found = matches.groupBy("id", "phrase").agg(F.max("exact").alias("exact")) \
+    hit = matches.where("exact").groupBy("row", "start").agg(F.max("n").alias("n")) \
+        .select("row", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("at")) \
+        .distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
+    found = matches.groupBy("row", "phrase").agg(F.max("exact").alias("exact")) \
         .join(items.select("phrase", "item"), "phrase") \
-        .groupBy("id", "item").agg(F.max("exact").alias("exact")) \
-        .groupBy("id").agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
+        .groupBy("row", "item").agg(F.max("exact").alias("exact")) \
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item")))).alias("items"),
                            F.count("*").alias("n_near"))
-    sizes = tokens.select("id", F.size("words").cast("long").alias("n_words"))
+    sizes = tokens.select("row", "id", F.size("words").cast("long").alias("n_words"))
     none = F.array().cast("array<string>")
-    return sizes.join(hit, "id", "left").join(found, "id", "left").select(
+    return sizes.join(hit, "row", "left").join(found, "row", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.size(F.coalesce("items", none)).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.coalesce("items", none), ","), 256).alias("items_sha256"),

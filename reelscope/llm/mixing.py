@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,9 @@ def marginal_targets(cells: DataFrame, dimension: str, targets: Mapping[str, flo
     if targets is None:
         weight = F.pow("tokens", F.lit(flatten))
     else:
+        known = {r[0] for r in own.where(F.col(dimension).isin(list(targets))).select(dimension).collect()}
+        if known != set(targets) and not own.isEmpty():
+            raise ValueError(f"no document has the {dimension} {sorted(set(targets) - known)}")
         weight = F.lit(0.0)
         for value, share in targets.items():
             weight = F.when(F.col(dimension) == value, float(share)).otherwise(weight)
@@ -42,8 +46,9 @@ def marginal_targets(cells: DataFrame, dimension: str, targets: Mapping[str, flo
 
 
 def rake(cells: DataFrame, dimensions: Sequence[str], tolerance: float, most_rounds: int) -> DataFrame:
-    """Scale cell weights to one dimension's target shares after another until all hold."""
+    """Scale cell weights to one dimension's target shares after another until all hold, or nothing gains any more."""
     out = cells.withColumn("weight", F.col("tokens").cast("double"))
+    worst = float("inf")
     for _ in range(most_rounds):
         for name in dimensions:
             held = F.sum("weight").over(Window.partitionBy(name))
@@ -51,8 +56,12 @@ def rake(cells: DataFrame, dimensions: Sequence[str], tolerance: float, most_rou
         out = materialize(out)
         errors = [out.groupBy(name).agg(F.abs(F.sum("weight") - F.first(f"{name}_target")).alias("e"))
                   .agg(F.max("e")).first()[0] or 0.0 for name in dimensions]
-        if max(errors) <= tolerance:
+        before, worst = worst, max(errors)
+        if worst <= tolerance:
+            return out
+        if worst > 0.99 * before:
             break
+    warnings.warn(f"the target shares can't all be met; the largest difference is {worst:.4f}")
     return out
 
 
@@ -73,7 +82,8 @@ def sampling_rate(cells: DataFrame, budget: float) -> float:
 def mix_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    source_col: str = "source", lang_col: str = "lang",
                    targets: Mapping[str, Mapping[str, float]] | None = None, flatten: float = 0.7,
-                   share: float = 0.5, seed: int = 11, tolerance: float = 1e-3, most_rounds: int = 12) -> DataFrame:
+                   share: float = 0.5, seed: int = 11, tolerance: float = 1e-3, most_rounds: int = 100,
+                   row_col: str | None = None) -> DataFrame:
     """Choose documents so that tokens follow target shares of source, language and topic.
 
     ``targets`` maps a dimension to shares per value; a dimension without an entry takes
@@ -86,11 +96,15 @@ def mix_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns one row per document: id, source, lang, topic, ``tokens``, ``probability``,
     ``weight`` (how often to count a drawn document) and ``kept``.  Null values form a value
     of their own, '(none)'.  Texts without words have no tokens and are not drawn.
+    A value that ``targets`` leaves out of its dimension has no share, so its documents are
+    not drawn; a named value that no document has is an error.  Targets that no weights
+    can meet together are met as nearly as possible, with a warning.  ``row_col`` names a column of row numbers to return as
+    well, where ids may be null or repeated.
     """
     none = F.lit("(none)")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(source_col).cast("string"), none).alias("source"),
+        F.col(id_col).alias("id"), (F.col(row_col) if row_col else F.lit(None)).cast("long").alias("row"), F.coalesce(F.col(source_col).cast("string"), none).alias("source"),
         F.coalesce(F.col(lang_col).cast("string"), none).alias("lang"), topic_of(text).alias("topic"),
         F.regexp_count(text, F.lit(r"\S+")).cast("long").alias("tokens"),
         F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(1 << 30)).alias("draw"))
@@ -108,7 +122,7 @@ def mix_to_targets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     chances = fitted.select(*DIMENSIONS, F.least(wanted, F.lit(1.0)).alias("probability"),
                             F.greatest(wanted, F.lit(1.0)).alias("weight"))
     return rows.join(chances, list(DIMENSIONS), "left").select(
-        F.col("id").alias(id_col), *DIMENSIONS, "tokens",
+        F.col("id").alias(id_col), *([F.col("row").alias(row_col)] if row_col else []), *DIMENSIONS, "tokens",
         F.when(F.col("tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0).alias("probability"),
         F.coalesce("weight", F.lit(1.0)).alias("weight"),
         ((F.col("tokens") > 0) & (F.col("draw") < F.coalesce("probability", F.lit(0.0)) * (1 << 30))).alias("kept"))

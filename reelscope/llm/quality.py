@@ -95,7 +95,7 @@ def fit(features: DataFrame, prior: float, ridge: float = 1e-4, steps: int = 12)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", threshold: float = 0.3) -> DataFrame:
+                  label_col: str = "quality", threshold: float = 0.3, row_col: str | None = None) -> DataFrame:
     """Probability that each document is good, learnt from positives and unlabelled text.
 
     Labels count only where crc32 of the id, as text, isn't a multiple of five; the other
@@ -104,6 +104,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     Returns one row per input row: id, ``held_out``, ``score`` and ``predicted`` (1 if the
     score reaches ``threshold``).  Null text is empty; a null id is never held out.
+    ``row_col`` names a column of row numbers to return as well, where ids may be null or repeated.
     """
     held = F.coalesce(F.crc32(F.col("id").cast("binary")) % FOLDS == 0, F.lit(False))
 
@@ -111,12 +112,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for frame in frames:
             texts = frame["text"].tolist()
             for lo, hi in portions(texts):
-                yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], 
+                yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], "row": frame["row"].to_numpy()[lo:hi],
                                     "x": pd.Series(list(text_features(texts[lo:hi])), dtype=object)})
 
+    row = F.col(row_col) if row_col else F.lit(0)
     features = materialize(
-        docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
-        .mapInPandas(describe, "id string, x array<double>").withColumn("held_out", held))
+        docs.select(F.col(id_col).cast("string").alias("id"), row.cast("long").alias("row"), F.col(text_col).alias("text"))
+        .mapInPandas(describe, "id string, row long, x array<double>").withColumn("held_out", held))
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).cast("string").alias("id"),
                                                               (F.col(label_col) == 1).alias("good"))
     known = known.where(~held).groupBy("id").agg(F.min("good").alias("good"))
@@ -129,9 +131,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         for frame in frames:
             if len(frame):
                 z = np.stack(frame["x"].to_numpy()) @ weights
-                yield pd.DataFrame({"id": frame["id"], "held_out": frame["held_out"],
+                yield pd.DataFrame({"id": frame["id"], "row": frame["row"], "held_out": frame["held_out"],
                                     "score": 1 / (1 + np.exp(-np.clip(z, -30, 30)))})
 
-    return features.mapInPandas(judge, "id string, held_out boolean, score double").select(
+    return features.mapInPandas(judge, "id string, row long, held_out boolean, score double").select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), "held_out", "score",
-        (F.col("score") >= threshold).cast("int").alias("predicted"))
+        (F.col("score") >= threshold).cast("int").alias("predicted"), *([F.col("row").alias(row_col)] if row_col else []))

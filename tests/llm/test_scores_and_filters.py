@@ -69,6 +69,16 @@ def test_benchmark_matches(spark, small_dir, block):
     assert sum(v[4] for v in expected.values()) > 1
 
 
+def test_benchmark_matches_of_odd_rows(odd, spark):
+    items = spark.createDataFrame([("a", "same")], "item_id string, text string")
+    got = benchmark_matches(odd, items).collect()
+    assert len(got) == odd.count() and all(r.contaminated == (r.doc_id == 5) for r in got)
+    # Made up for the test: two rows without an id, and two texts under one.
+    docs = spark.createDataFrame([(None, "the same"), (None, "other"), (7, "same same"), (7, None)], "doc_id long, text string")
+    got = [(r.doc_id, r.n_words, r.n_hit) for r in benchmark_matches(docs, items).collect()]
+    assert sorted(got, key=str) == sorted([(None, 2, 1), (None, 1, 0), (7, 2, 2), (7, 0, 0)], key=str)
+
+
 def test_benchmark_words_nearby_without_the_rarest(spark):
     """Eight of ten words are a proximity match, whichever are missing and whether or not other documents have those."""
     item = [f"word{i}" for i in range(10)]
@@ -172,6 +182,15 @@ def test_rare_words_have_their_own_probabilities(spark):
     assert got[100] > got[101] + 1
 
 
+def test_mixture_reports_targets_that_cannot_hold(spark):
+    rows = spark.createDataFrame([(i, "some words", lang, source) for i, (lang, source) in
+                                  enumerate([("en", "a"), ("en", "b"), ("de", "c")] * 9)], DOCS)
+    with pytest.raises(ValueError, match="xx"):
+        mix_to_targets(rows, targets={"lang": {"en": 0.5, "xx": 0.5}})
+    with pytest.warns(UserWarning, match="can't all be met"):
+        mix_to_targets(rows, targets={"lang": {"en": 0.9, "de": 0.1}, "source": {"a": 0.1, "b": 0.1, "c": 0.8}})
+
+
 def test_mixture_meets_its_targets(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     want = {"lang": {"en": 0.4, "de": 0.3, "fr": 0.2, "es": 0.1}}
