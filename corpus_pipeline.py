@@ -1,8 +1,13 @@
-"""Prepare a document collection for training: five stages, each over what the one before kept."""
+"""Prepare a document collection for training: five stages, each over what the one before kept.
+
+Every stage judges rows, not ids: it numbers the rows it gets, and an operator's decision
+holds for the row with that number.  Ids may thus be null or repeated.  Null texts count as
+empty; other columns pass through unread.  An empty table stays empty.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm.decontaminate import benchmark_matches
@@ -10,35 +15,54 @@ from reelscope.llm.exact_dedup import exact_duplicates
 from reelscope.llm.mixing import mix_to_targets
 from reelscope.llm.near_dedup import near_duplicates
 from reelscope.llm.quality import score_quality
+from reelscope.llm.stored import stored
 from reelscope.session import run_dir
 
+ROW = "_row_number"
+
+
+def place() -> Column:
+    """The order of rows: by id, those without one last.  Of several rows the first stays."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW).alias("place")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, written down so that it never changes."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``dropped``; a null id always stays."""
-    gone = dropped.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """Those of the numbered ``rows`` whose numbers are in ``kept``, without the numbers."""
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    rows = numbered(docs)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return without(docs, score_quality(docs, labels).where("predicted = 0"))
+    return only(rows, score_quality(rows, labels, row_col=ROW).where("predicted = 1"))
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of identical texts."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    rows = numbered(docs)
+    judged = exact_duplicates(rows.select(place(), "text"), id_col="place")
+    return only(rows, judged.where("kept").select(f"place.{ROW}"))
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each class of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    rows = numbered(docs)
+    classes = near_duplicates(rows, id_col=ROW).select(ROW, "class_id")
+    first = rows.select("doc_id", ROW).join(classes, ROW).groupBy("class_id").agg(F.min(place()).alias("place"))
+    return only(rows, first.select(f"place.{ROW}"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without phrases of the benchmark."""
+    rows = numbered(docs)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return without(docs, benchmark_matches(docs, benchmark).where("contaminated"))
+    return only(rows, benchmark_matches(rows, benchmark, id_col=ROW).where("not contaminated"))
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,9 +70,9 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Adds ``sample_weight``, how often a document counts.
     """
-    drawn = mix_to_targets(docs).where("kept").groupBy(F.col("doc_id").alias("drawn")) \
-        .agg(F.first("weight").alias("sample_weight"))
-    return docs.join(drawn, docs["doc_id"].eqNullSafe(drawn["drawn"])).select(docs["*"], drawn["sample_weight"])
+    rows = numbered(docs)
+    drawn = mix_to_targets(rows, row_col=ROW).where("kept").select(ROW, F.col("weight").alias("sample_weight"))
+    return rows.join(drawn, ROW).drop(ROW)
 
 
 STAGES = [
