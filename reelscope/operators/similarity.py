@@ -13,7 +13,8 @@ few items of the first few videos are searched for, which is all that any
 answer can name; the other items take over their answers.
 
 Zero vectors have similarity 0 to everything, so their answer is exact and
-cheap: the first items of other videos in key order.
+cheap: the first items of other videos in key order.  They are answers in
+turn for items that have fewer neighbours of positive similarity than asked for.
 """
 
 from __future__ import annotations
@@ -115,8 +116,8 @@ def _top_k(scored: DataFrame, k: int) -> DataFrame:
             .select(*KEYS, F.col("rank").cast("int").alias("rank"), *NB_KEYS, "similarity"))
 
 
-def _zero_vector_answers(items: DataFrame, zero: DataFrame, k: int) -> DataFrame:
-    """Exact neighbours of zero vectors: the first k items of other videos.
+def _first_of_others(asking: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """For each item of ``asking``, the first of ``items`` in other videos, at similarity 0.
 
     They come from the first k items of each of the first k + 1 videos in
     key order, a table of at most k * (k + 1) rows, which is broadcast.
@@ -128,9 +129,8 @@ def _zero_vector_answers(items: DataFrame, zero: DataFrame, k: int) -> DataFrame
              .withColumn("_r", F.row_number().over(per_video))
              .filter(F.col("_r") <= k)
              .select(*[F.col(c).alias(f"nb_{c}") for c in KEYS]))
-    pairs = (zero.select(*KEYS).join(F.broadcast(heads), F.col("media_id") != F.col("nb_media_id"))
-             .withColumn("similarity", F.lit(0.0)))
-    return _top_k(pairs, k)
+    return (asking.select(*KEYS).join(F.broadcast(heads), F.col("media_id") != F.col("nb_media_id"))
+            .withColumn("similarity", F.lit(0.0)))
 
 
 def _first_of_direction(items: DataFrame, k: int) -> DataFrame:
@@ -161,8 +161,7 @@ def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, cell_size:
 
     ``items``: media_id, start_ms, end_ms, image_vec.  Ties rank by the
     neighbour's media_id, start_ms, end_ms.  Zero vectors have similarity 0
-    and are not offered as neighbours of other vectors.  Up to ``cell_size``
-    items, the answer is exact.
+    to every item.  Up to ``cell_size`` items, the answer is exact.
     """
     # The items feed several branches below: computed once into the shared folder.
     raw = items.select(*KEYS, F.col("image_vec").cast("array<double>").alias("vec")) \
@@ -195,4 +194,10 @@ def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, cell_size:
         repeats = nonzero.join(searched.select(*KEYS), KEYS, "left_anti")
         found = found.unionByName(_top_k(_answers_of_repeats(repeats, firsts, found, dim), k))
     zero = base.filter(F.col("_norm") == 0)
-    return found.unionByName(_zero_vector_answers(base, zero, k)).select(*OUT_COLUMNS)
+    if zero.isEmpty():
+        return found.select(*OUT_COLUMNS)
+    found = materialize(found)
+    served = found.filter(F.col("similarity") > 0).groupBy(*KEYS).agg(F.count("*").alias("_n")).filter(F.col("_n") >= k)
+    short = nonzero.join(served, KEYS, "left_anti")
+    found = _top_k(found.drop("rank").unionByName(_first_of_others(short, zero, k)), k)
+    return found.unionByName(_top_k(_first_of_others(zero, base, k), k)).select(*OUT_COLUMNS)

@@ -88,31 +88,25 @@ def frame_arrivals_per_minute(spark: SparkSession, source: str, out_dir: str,
                               checkpoint_dir: str, file_glob: str | None = None) -> DataFrame:
     """Distinct frames per video and minute of arrival, as a final result.
 
-    Spark allows one stateful operator per query in this mode, so the job
-    chains two queries through an exactly-once file sink: the first keeps
-    each frame once (its first delivery), the second counts per tumbling
-    minute and overwrites the result table after each micro-batch (an
-    idempotent write, safe to repeat on restart).
+    A frame counts in the minute of its earliest arrival, in whatever order its copies are
+    delivered.  The stream keeps that time per frame and writes the frames whose time is new
+    or earlier than before, one folder per micro-batch; a repeated batch replaces its own
+    folder.  Counting then takes the earliest time written for each frame.
     """
     _use_rocksdb(spark)
-    once = (read_frame_stream(spark, source, file_glob).dropDuplicates(FRAME_KEY)
-            .select("media_id", "frame_idx", "ingested_at")
-            .writeStream.format("parquet").option("path", f"{out_dir}/unique_frames")
-            .option("checkpointLocation", f"{checkpoint_dir}/unique_frames")
-            .trigger(availableNow=True).start())
-    run_until_caught_up(once)
-    unique = (spark.readStream.schema("media_id string, frame_idx bigint, ingested_at timestamp")
-              .parquet(f"{out_dir}/unique_frames"))
-    counts = (unique.groupBy("media_id", F.window("ingested_at", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_frames"))
-              .select("media_id", F.col("w.start").alias("minute"), "n_frames"))
-    result_path = f"{out_dir}/arrivals"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
-
-    q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", f"{checkpoint_dir}/arrivals")
-         .trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    return spark.read.schema("media_id string, minute timestamp, n_frames bigint").parquet(result_path)
+    first = F.min("ingested_at").alias("ingested_at")
+    path = f"{out_dir}/first_arrivals"
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    run_until_caught_up(
+        read_frame_stream(spark, source, file_glob).groupBy(*FRAME_KEY).agg(first)
+        .writeStream.outputMode("update").foreachBatch(keep)
+        .option("checkpointLocation", f"{checkpoint_dir}/first_arrivals")
+        .trigger(availableNow=True).start())
+    frames = spark.read.schema("media_id string, frame_idx bigint, ingested_at timestamp").parquet(path)
+    return (frames.groupBy(*FRAME_KEY).agg(first)
+            .groupBy("media_id", F.window("ingested_at", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_frames"))
+            .select("media_id", F.col("w.start").alias("minute"), "n_frames"))

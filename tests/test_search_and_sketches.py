@@ -96,6 +96,18 @@ def test_similar_segments_finds_neighbours_at_any_density(spark, kind, n):
     assert np.mean(recall) >= 0.9
 
 
+def test_similar_segments_offers_zero_vectors_before_opposite_ones(spark):
+    vec = lambda x: [float(x)] + [0.0] * 15
+    rows = [("a", 0, 1, vec(1)), ("b", 0, 1, vec(-1)), ("c", 0, 1, vec(0)), ("c", 2, 3, vec(0)), ("d", 0, 1, vec(2)), ("a", 5, 6, vec(0))]
+    df = spark.createDataFrame(rows, "media_id string, start_ms long, end_ms long, image_vec array<double>")
+    for k in (1, 3, 5):
+        got = {}
+        for r in sim.similar_segments(df, k=k).orderBy("rank").collect():
+            got.setdefault((r.media_id, r.start_ms, r.end_ms), []).append(
+                ((r.nb_media_id, r.nb_start_ms, r.nb_end_ms), pytest.approx(r.similarity)))
+        assert got == _brute_force(rows, k)
+
+
 def test_similar_segments_on_tables(spark, mid_dir):
     from reelscope.plans import similarity
     rows = similarity.similar_segments(spark, mid_dir).collect()

@@ -66,6 +66,17 @@ def test_arrivals_count_each_frame_once(spark, tmp_path):
     assert sorted(second.values()) == [1, 4, 10]
 
 
+def test_arrivals_take_the_earliest_time_of_a_frame(spark, tmp_path):
+    """Whatever the order of delivery: later copies may come first, and in an earlier run."""
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    minutes = lambda: sorted(((r.minute.minute, r.n_frames) for r in st.frame_arrivals_per_minute(spark, src, out, ckpt).collect()))
+    _write(src, "part-0.parquet", [_row("a", 0, 7), _row("a", 0, 3), _row("a", 1, 7)])
+    assert minutes() == [(3, 1), (7, 1)]
+    _write(src, "part-1.parquet", [_row("a", 0, 5), _row("a", 1, 3)])
+    assert minutes() == [(3, 2)]
+    assert minutes() == [(3, 2)]
+
+
 def test_stream_jobs_read_both_table_layouts(spark, tmp_path, small_dir):
     from reelscope.plans import streams
     from tables import frame, write_tables
