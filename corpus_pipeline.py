@@ -7,7 +7,8 @@ empty; other columns pass through unread.  An empty table stays empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.decontaminate import benchmark_matches
@@ -18,7 +19,7 @@ from reelscope.llm.quality import score_quality
 from reelscope.llm.stored import stored
 from reelscope.session import run_dir
 
-ROW = "_row_number"
+FILE, ROW = "_file_path", "_row_number"
 
 
 def place() -> Column:
@@ -27,8 +28,20 @@ def place() -> Column:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for every row, written down so that it never changes."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """``docs`` with a number for every row: that of its file, then its place there.
+
+    Both stay the same however often the files are read, so nothing is copied.  ``docs`` is
+    a table as Spark reads it, or part of its rows; what comes from elsewhere is written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs)
+    path = F.col("_metadata.file_path").alias(FILE)
+    files = stored(docs.select(path).distinct().withColumn("_file_number", F.row_number().over(Window.orderBy(FILE))))
+    number = F.shiftleft(F.col("_file_number").cast("long"), 32) + F.col(ROW)
+    return docs.select("*", path, F.col("_metadata.row_index").alias(ROW)).join(files, FILE) \
+        .withColumn(ROW, number).drop(FILE, "_file_number")
 
 
 def only(rows: DataFrame, kept: DataFrame) -> DataFrame:
