@@ -23,6 +23,7 @@ from reelscope.session import materialize
 
 TOKENS = 256       # classes: 0 marks the edge of a text, then come frequent words, then word shapes
 SHAPES = 48
+COUNTED = 1 << 16  # words whose counts every task holds; those of all others are joined
 WIDTH, HIDDEN = 16, 32
 
 
@@ -88,23 +89,39 @@ def new_weights(seed: int, own: int = 0) -> dict[str, np.ndarray]:
 
 
 def forward(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs, hidden values and log-probabilities of all classes between each pair of neighbours.
+    """Inputs, hidden values and scores of all classes between each pair of neighbours.
 
-    A neighbour is one row of its input table, or the sum of several.
+    A neighbour is one row of its input table, or the sum of several.  The scores' exponentials are finite.
     """
-    inputs = np.concatenate([w[k][at.reshape(len(at), -1)].sum(axis=1) for k, at in (("left", left), ("right", right))], axis=1)
+    inputs = np.concatenate([sum(w[k][rows] for rows in at.reshape(len(at), -1).T)
+                             for k, at in (("left", left), ("right", right))], axis=1)
     hidden = np.tanh(inputs @ w["hidden"] + w["bend"])
-    logits = hidden @ w["out"] + w["bias"]
-    logits -= logits.max(axis=1, keepdims=True)
-    return inputs, hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    scores = hidden @ w["out"]
+    scores += w["bias"]
+    # Hidden values lie between -1 and 1, so small weights can't give scores that need a shift.
+    if (np.abs(w["out"]).sum(axis=0) + np.abs(w["bias"])).max() > 60:
+        scores -= scores.max(axis=1, keepdims=True)
+    return inputs, hidden, scores
+
+
+def log_chances(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Log-probability of one class between each pair of neighbours."""
+    scores = forward(w, left, right)[2]
+    own = scores[np.arange(len(token)), token]
+    return own - np.log(np.exp(scores, out=scores) @ np.ones(TOKENS, dtype=scores.dtype))
 
 
 def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray,
-              counts: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean negative log-likelihood of ``counts`` (pairs of neighbours x tokens)."""
-    inputs, hidden, logp = forward(w, left, right)
-    total = counts.sum()
-    error = (np.exp(logp) * counts.sum(axis=1, keepdims=True) - counts) / total
+              row: np.ndarray, token: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+    """Of the mean negative log-likelihood of classes seen ``n`` times between the neighbours of ``row``.
+
+    No pair of ``row`` and ``token`` may come twice.
+    """
+    inputs, hidden, scores = forward(w, left, right)
+    part = (n / n.sum()).astype(scores.dtype)
+    error = np.exp(scores, out=scores)
+    error *= (np.bincount(row, part, len(left)) / (error @ np.ones(TOKENS, dtype=error.dtype))).astype(error.dtype)[:, None]
+    error[row, token] -= part
     back = (error @ w["out"].T) * (1 - hidden ** 2)
     reach = back @ w["hidden"].T
     out = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0)}
@@ -116,15 +133,14 @@ def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray,
 
 
 def counted_examples(frames: Iterator[pd.DataFrame], batch: int = 512) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of neighbour pairs and the counts of all classes between them."""
+    """Batches of neighbour pairs and the counts of the classes seen between them."""
     for frame in frames:
         for lo in range(0, len(frame), batch):
             part = frame.iloc[lo:lo + batch]
-            table = np.zeros((len(part), TOKENS))
             row = np.repeat(np.arange(len(part)), part["tokens"].str.len())
-            table[row, np.concatenate(part["tokens"].to_numpy())] = np.concatenate(part["counts"].to_numpy())
             pair = part["pair"].to_numpy()
-            yield pair // TOKENS, pair % TOKENS, table
+            yield (pair // TOKENS, pair % TOKENS, row, np.concatenate(part["tokens"].to_numpy()),
+                   np.concatenate(part["counts"].to_numpy()))
 
 
 def contexts(texts: list[str | None], vocabulary: np.ndarray, own: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -150,10 +166,10 @@ def train(data: DataFrame, examples: Callable, w: dict[str, np.ndarray], rounds:
         def fit(frames: Iterator[pd.DataFrame], w: dict = w, step: float = step) -> Iterator[pd.DataFrame]:
             w, seen, t = {k: v.astype(np.float32) for k, v in w.items()}, 0.0, 0
             first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-            for left, right, table in examples(frames):
+            for left, right, row, token, n in examples(frames):
                 t += 1
-                seen += float(table.sum())
-                for k, g in gradients(w, left, right, table.astype(np.float32)).items():
+                seen += float(n.sum())
+                for k, g in gradients(w, left, right, row, token, n).items():
                     g = g.astype(np.float32)
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.99 * second[k] + 0.01 * g * g
@@ -178,8 +194,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Training first uses the counts of all windows of classes, then every window of
     every document with its actual words.  The tables that tell words apart grow with
-    the number of different words.  Words outside the most frequent ones are looked up in
-    the counts of the whole collection by a join, so no task holds them all.
+    the number of different words.  Tasks hold the counts of the ``COUNTED`` most frequent
+    words; all others are looked up in the counts of the whole collection by a join.
 
     Returns id, ``n_tokens``, ``log_likelihood`` (the sum; 0 for a text without
     words) and ``mean_log_likelihood`` per token (null for such a text).  Null text is
@@ -189,12 +205,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = stored(rows.select("text").mapInPandas(count_words, "code long, shape long, n long")
                    .groupBy("code").agg(F.first("shape").alias("shape"), F.sum("n").alias("n")))
-    common = known.orderBy(F.desc("n"), "code").limit(TOKENS - SHAPES - 1).collect()
-    vocabulary = np.sort(np.array([r["code"] for r in common], dtype=np.int64).view(np.uint64))
+    top = known.orderBy(F.desc("n"), "code").limit(COUNTED).toPandas()
+    common = top.head(TOKENS - SHAPES - 1)
+    vocabulary = np.sort(common["code"].to_numpy(dtype=np.int64).view(np.uint64))
+    counted = top["code"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(counted)
+    counted, share = counted[order], np.append(np.log(top["n"].to_numpy(dtype=float))[order], 0)
     # Words in each class; a frequent word is all of its own.
     size = np.ones(TOKENS)
     for r in known.groupBy("shape").agg(F.sum("n").alias("n")).collect():
-        size[r["shape"]] = max(1, r["n"] - sum(c["n"] for c in common if c["shape"] == r["shape"]))
+        size[r["shape"]] = max(1, r["n"] - common.loc[common["shape"] == r["shape"], "n"].sum())
     # Pairs of rows are four times as many as different words.
     own = 2 * math.isqrt(known.count()) + 2
 
@@ -214,9 +234,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 _, ids, left, right = contexts(texts[lo:hi], vocabulary, own)
                 for at in range(0, len(ids), batch):
                     part = slice(at, at + batch)
-                    table = np.zeros((len(ids[part]), TOKENS), dtype=np.float32)
-                    table[np.arange(len(table)), ids[part]] = 1
-                    yield left[part], right[part], table
+                    token = ids[part]
+                    yield left[part], right[part], np.arange(len(token)), token, np.ones(len(token))
 
     counts = materialize(
         rows.select("text").mapInPandas(count_windows, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
@@ -235,8 +254,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 value = -np.log(size[ids])
                 for at in range(0, len(ids), 512):
                     part = slice(at, at + 512)
-                    value[part] += forward(w, left[part], right[part])[2][np.arange(len(ids[part])), ids[part]]
+                    value[part] += log_chances(w, left[part], right[part], ids[part])
+                place = find(counted, found.code)
                 rare = ids >= TOKENS - SHAPES
+                value += np.where(rare & (place >= 0), share[place], 0)
+                rare &= place < 0
                 n = np.bincount(found.doc, minlength=hi - lo)
                 edge = np.cumsum(np.bincount(found.doc[rare], minlength=hi - lo))[:-1]
                 yield pd.DataFrame({"id": frame["id"].to_numpy()[lo:hi], "n": n,

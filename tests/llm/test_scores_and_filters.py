@@ -159,8 +159,9 @@ def test_masked_model_learns_and_its_gradients_hold(spark):
     rng = np.random.default_rng(3)
     w = lm_scoring.new_weights(1)
     left, right, counts = np.array([1, 2, 9]), np.array([4, 2, 0]), rng.integers(0, 5, (3, lm_scoring.TOKENS)).astype(float)
-    loss = lambda: -(lm_scoring.forward(w, left, right)[2] * counts).sum() / counts.sum()
-    slopes = lm_scoring.gradients(w, left, right, counts)
+    row, token = np.indices(counts.shape).reshape(2, -1)
+    loss = lambda: -(lm_scoring.log_chances(w, left[row], right[row], token) * counts.ravel()).sum() / counts.sum()
+    slopes = lm_scoring.gradients(w, left, right, row, token, counts.ravel())
     for name, at in (("left", (2, 3)), ("right", (0, 1)), ("hidden", (5, 7)), ("out", (3, 200)), ("bias", (8,))):
         w[name][at] += 1e-5
         up = loss()
