@@ -44,11 +44,11 @@ def token_ids(texts: Texts, found: Words, vocabulary: np.ndarray) -> np.ndarray:
 
 def beside(found: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of each word's neighbours; 0 where the text ends."""
-    same = np.concatenate([[False], found.doc[1:] == found.doc[:-1], [False]])
-    edge = np.zeros_like(values[:1])
-    shape = (-1,) + (1,) * (values.ndim - 1)
-    return (np.where(same[:-1].reshape(shape), np.concatenate([edge, values[:-1]])[:len(values)], 0),
-            np.where(same[1:].reshape(shape), np.concatenate([values[1:], edge])[:len(values)], 0))
+    turn = np.flatnonzero(found.doc[1:] != found.doc[:-1])
+    left, right = np.concatenate([values[:1], values[:-1]]), np.concatenate([values[1:], values[:1]])
+    left[:1], right[-1:] = 0, 0
+    left[turn + 1], right[turn] = 0, 0
+    return left, right
 
 
 def windows(texts: Texts, found: Words, vocabulary: np.ndarray) -> np.ndarray:
@@ -88,48 +88,62 @@ def new_weights(seed: int, own: int = 0) -> dict[str, np.ndarray]:
             "out": rng.normal(0, HIDDEN ** -0.5, (HIDDEN, TOKENS)), "bias": np.zeros(TOKENS)}
 
 
-def forward(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Inputs, hidden values and scores of all classes between each pair of neighbours.
+def hidden_values(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs and hidden values of each pair of neighbours; the last hidden value is 1.
 
-    A neighbour is one row of its input table, or the sum of several.  The scores' exponentials are finite.
+    A neighbour is one row of its input table, or the sum of several.
     """
-    inputs = np.concatenate([sum(w[k][rows] for rows in at.reshape(len(at), -1).T)
+    inputs = np.concatenate([sum(w[k].take(rows, axis=0) for rows in at.reshape(len(at), -1).T)
                              for k, at in (("left", left), ("right", right))], axis=1)
     hidden = np.tanh(inputs @ w["hidden"] + w["bend"])
-    scores = hidden @ w["out"]
-    scores += w["bias"]
+    return inputs, np.concatenate([hidden, np.ones_like(hidden[:, :1])], axis=1)
+
+
+def class_scores(hidden: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """Scores of all classes, whose exponentials are finite; the last row of ``out`` is the bias."""
+    scores = hidden @ out
     # Hidden values lie between -1 and 1, so small weights can't give scores that need a shift.
-    if (np.abs(w["out"]).sum(axis=0) + np.abs(w["bias"])).max() > 60:
+    if np.abs(out).sum(axis=0).max() > 60:
         scores -= scores.max(axis=1, keepdims=True)
-    return inputs, hidden, scores
+    return scores
 
 
 def log_chances(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, token: np.ndarray) -> np.ndarray:
     """Log-probability of one class between each pair of neighbours."""
-    scores = forward(w, left, right)[2]
+    scores = class_scores(hidden_values(w, left, right)[1], np.concatenate([w["out"], w["bias"][None]]))
     own = scores[np.arange(len(token)), token]
     return own - np.log(np.exp(scores, out=scores) @ np.ones(TOKENS, dtype=scores.dtype))
 
 
-def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray,
-              row: np.ndarray, token: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, row: np.ndarray, token: np.ndarray,
+              n: np.ndarray, block: int = 512) -> dict[str, np.ndarray]:
     """Of the mean negative log-likelihood of classes seen ``n`` times between the neighbours of ``row``.
 
-    No pair of ``row`` and ``token`` may come twice.
+    ``row`` ascends, and no pair of ``row`` and ``token`` comes twice.  Class scores are
+    worked out for ``block`` rows at a time, which fit into the processor's cache.
     """
-    inputs, hidden, scores = forward(w, left, right)
-    part = (n / n.sum()).astype(scores.dtype)
-    error = np.exp(scores, out=scores)
-    error *= (np.bincount(row, part, len(left)) / (error @ np.ones(TOKENS, dtype=error.dtype))).astype(error.dtype)[:, None]
-    error[row, token] -= part
-    back = (error @ w["out"].T) * (1 - hidden ** 2)
+    inputs, hidden = hidden_values(w, left, right)
+    out, one = np.concatenate([w["out"], w["bias"][None]]), np.ones(TOKENS, dtype=hidden.dtype)
+    part = (n / n.sum()).astype(hidden.dtype)
+    weight = np.bincount(row, part, len(left)).astype(hidden.dtype)
+    slope, back = np.zeros_like(out), np.empty_like(hidden[:, :-1])
+    for lo in range(0, len(left), block):
+        rows, (first, last) = slice(lo, lo + block), np.searchsorted(row, [lo, lo + block])
+        error = class_scores(hidden[rows], out)
+        np.exp(error, out=error)
+        error *= (weight[rows] / (error @ one))[:, None]
+        error[row[first:last] - lo, token[first:last]] -= part[first:last]
+        slope += hidden[rows].T @ error
+        back[rows] = error @ w["out"].T
+    back *= 1 - hidden[:, :-1] ** 2
     reach = back @ w["hidden"].T
-    out = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": hidden.T @ error, "bias": error.sum(axis=0)}
+    found = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": slope[:-1], "bias": slope[-1]}
     for k, at, part in (("left", left, reach[:, :WIDTH]), ("right", right, reach[:, WIDTH:])):
-        at = at.reshape(len(at), -1)
-        cell = at[:, :, None] * WIDTH + np.arange(WIDTH)
-        out[k] = np.bincount(cell.ravel(), np.broadcast_to(part[:, None], cell.shape).ravel(), w[k].size).reshape(w[k].shape)
-    return out
+        cell = at.reshape(len(at), -1, 1) * WIDTH + np.arange(WIDTH)
+        total = np.zeros(w[k].size, dtype=part.dtype)
+        np.add.at(total, cell.ravel(), np.broadcast_to(part[:, None], cell.shape).ravel())
+        found[k] = total.reshape(w[k].shape)
+    return found
 
 
 def counted_examples(frames: Iterator[pd.DataFrame], batch: int = 512) -> Iterator[tuple[np.ndarray, ...]]:
