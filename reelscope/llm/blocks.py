@@ -68,6 +68,23 @@ def cut(keys: np.ndarray) -> np.ndarray:
     return keys & np.uint64(2**64 - 2 ** (64 - 8 * KEY_BYTES))
 
 
+def standing_in_several(each: list[np.ndarray]) -> list[np.ndarray]:
+    """Of each sorted array, the different keys that stand twice in all arrays together.
+
+    One sort settles all of them, so the cost depends on the keys and not on the number of arrays.
+    """
+    together = np.concatenate(each)
+    order = np.argsort(together, kind="stable")
+    same = together[order[1:]] == together[order[:-1]]
+    several = np.zeros(len(together), dtype=bool)
+    several[order[1:][same]] = several[order[:-1][same]] = True
+    edge = np.cumsum([0, *map(len, each)])
+    again = np.concatenate([[False], together[1:] == together[:-1]])
+    again[edge[:-1][edge[:-1] < len(together)]] = False
+    several &= ~again
+    return [keys[several[a:b]] for keys, a, b in zip(each, edge[:-1], edge[1:])]
+
+
 def shared_names(blocks: DataFrame, parts: int,
                  names: Callable[[list[str], np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """(block, keys): for each block, those of its names that stand in several documents.
@@ -84,10 +101,7 @@ def shared_names(blocks: DataFrame, parts: int,
                              "keys": [_packed(keys[edge[p]:edge[p + 1]]) for p in full]})
 
     def match(frame: pd.DataFrame) -> pd.DataFrame:
-        each = [unpacked(b) for b in frame["keys"]]
-        together = np.sort(np.concatenate(each))
-        several = together[1:][together[1:] == together[:-1]]
-        found = [np.unique(keys[np.isin(keys, several)]) if len(several) else several for keys in each]
+        found = standing_in_several([unpacked(b) for b in frame["keys"]])
         some = [i for i, keys in enumerate(found) if len(keys)]
         return pd.DataFrame({"block": frame["block"].to_numpy()[some], "keys": [_packed(found[i]) for i in some]})
 

@@ -1,9 +1,9 @@
 """Remove strings of bytes that an earlier document already has, with a multi-string suffix order.
 
-The suffixes of many short strings are ordered column by column: each round puts one
-more symbol before every string's suffix and updates the order of the whole
-collection from the symbols that stand before it (its Burrows-Wheeler transform).
-Equal strings end up side by side.
+The suffixes of many short strings are ordered column by column: each round puts two
+more symbols before every suffix and updates the order of the whole collection from
+the symbols that stand before it (its Burrows-Wheeler transform).  Only the symbols of
+a suffix's first window count.  Equal windows end up side by side.
 
 Texts are cut so that this works in parallel.  Every 50-byte window belongs to the
 smallest hash inside it, and windows in a row that share it travel together as one
@@ -26,13 +26,14 @@ from reelscope.llm.blocks import NO_ID, by_key, cut, part_edges, shared_names, s
 
 BYTE_CODE = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
 PLACE = np.uint64(2**32 - 1)
+SPREAD = 2         # parts of strings for each block: a string is several times as long as the stretch it stands for
 TOGETHER = 8_000   # strings whose suffixes are ordered at once: they stay in the processor's cache
 
 
 class Strings(NamedTuple):
     """Stretches of windows in a row that share their smallest hash."""
 
-    name: np.ndarray     # that hash
+    name: np.ndarray     # made from that hash
     doc: np.ndarray
     start: np.ndarray    # first byte of the first window
     windows: np.ndarray  # how many there are
@@ -55,7 +56,8 @@ def cut_strings(texts: Texts, width: int) -> Strings:
     start = np.flatnonzero(whole & (~before | np.concatenate([[True], place[1:] != place[:-1]])))
     ends = np.flatnonzero(whole & ~np.append(whole[1:], False))
     stop = np.minimum(np.append(start[1:], n), ends[np.searchsorted(ends, start)] + 1) if len(start) else start
-    return Strings(code[place[start]], np.searchsorted(texts.bounds, start, side="right") - 1, start, stop - start)
+    # Smallest hashes are small numbers: mixed again, they spread evenly over the parts.
+    return Strings(mixed(code[place[start]]), np.searchsorted(texts.bounds, start, side="right") - 1, start, stop - start)
 
 
 def identities(texts: Texts, s: Strings, width: int) -> np.ndarray:
@@ -70,29 +72,25 @@ def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarra
     return data[np.repeat(start - before, size) + np.arange(size.sum())]
 
 
-def suffix_order(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Places of all suffixes of a collection of strings, in order.
+def suffix_order(data: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """The places ``at`` in the order of the suffixes that start there, as far as their first ``width`` symbols tell.
 
-    ``data`` holds the strings with one spare byte behind each.  In round j the
-    suffixes of up to j symbols are in order.  Sorting them by the symbol before
-    each, and keeping the order of equals, gives the order of those of up to j + 1.
+    Each round has the last symbols of all these stretches in order.  Sorting them by the
+    two symbols before, and keeping the order of equals, gives the order of two more.
     """
-    empty = (start + size).astype(np.int32)
-    first = np.zeros(len(data), dtype=bool)
-    first[start] = True
-    order = empty
-    for _ in range(int(size.max(initial=0))):
-        longer = order[~first[order]] - 1
-        order = np.concatenate([empty, longer[np.argsort(data[longer], kind="stable")]])
-    return order
+    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    order = at.astype(np.int32)
+    for column in range(width - 2, -1, -2):
+        order = order[np.argsort(pairs[order + column], kind="stable")]
+    return order[np.argsort(data[order], kind="stable")] if width % 2 else order
 
 
 def earliest_holder(data: np.ndarray, start: np.ndarray, size: np.ndarray, ids: np.ndarray,
                     width: int) -> np.ndarray:
     """For each place in ``data``, the smallest id of a string that holds the window starting there."""
-    order = suffix_order(data, start, size)
     owner = np.repeat(np.arange(len(start)), size + 1)
-    order = order[start[owner[order]] + size[owner[order]] - order >= width]
+    count = size - width + 1  # shorter suffixes hold no window
+    order = suffix_order(data, np.repeat(start - (np.cumsum(count) - count), count) + np.arange(count.sum()), width)
     lowest = np.full(len(data), NO_ID, dtype=np.int64)
     if len(order):
         equal = np.ones(len(order) - 1, dtype=bool)
@@ -154,7 +152,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
             # Dealt by name, so that strings with common windows meet.
             order = np.argsort(s.name[row], kind="stable")
             same, row, low, high = same[order], row[order], low[order], high[order]
-            edge = part_edges(s.name[row], parts)
+            edge = part_edges(s.name[row], SPREAD * parts)
             size = s.windows[row] + width - 1
             for p in np.flatnonzero(np.diff(edge)):
                 mine = slice(edge[p], edge[p + 1])
@@ -167,8 +165,12 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         each = [np.frombuffer(b, dtype=np.int64).reshape(5, -1) for b in frame["rows"]]
         same, name, low, high, size = np.concatenate(each, axis=1)
         block = np.repeat(frame["block"].to_numpy(), [x.shape[1] for x in each])
-        data = np.frombuffer(b"".join(zlib.decompress(x) for x in frame["data"]), dtype=np.uint8)
         begin = np.cumsum(size) - size
+        data, end = np.empty(size.sum(), dtype=np.uint8), 0
+        for packed in frame["data"]:
+            piece = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+            data[end:end + len(piece)] = piece
+            end += len(piece)
         # Copies of a string, from any block, are ordered once.
         text, row, lowest, _ = by_key(same.view(np.uint64), low)
         order = np.argsort(name[row], kind="stable")
@@ -191,8 +193,11 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         back = value[which] < high[entry]
         which, entry = which[back], entry[back]
         answer = np.stack([same[entry], first[which], last[which], value[which]], axis=1)
+        # Entries came in rows of one block each, so most answers to a block stand together.
         to = block[entry]
-        return pd.DataFrame([(b, answer[to == b].tobytes()) for b in np.unique(to)], columns=["block", "rows"])
+        first = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else to
+        return pd.DataFrame([(to[a], answer[a:b].tobytes()) for a, b in zip(first, np.append(first[1:], len(to)))],
+                            columns=["block", "rows"])
 
     def strip(frame: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
         texts, ids, out = frame["text"].tolist(), frame["id"].to_numpy(), []
@@ -226,7 +231,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     shared = shared_names(blocks, parts, names)
     repeated = blocks.groupBy("block").cogroup(shared.groupBy("block")) \
         .applyInPandas(send, "part int, block int, rows binary, data binary") \
-        .repartition(2 * parts, "part").groupBy("part").applyInPandas(match, "block int, rows binary")
+        .repartition(2 * SPREAD * parts, "part").groupBy("part").applyInPandas(match, "block int, rows binary")
     result = blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInPandas(
         strip, "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col),

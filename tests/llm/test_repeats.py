@@ -5,16 +5,20 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelscope.llm import near_dedup
+from reelscope.llm.arrays import lay_out
+from reelscope.llm.blocks import part_edges, standing_in_several
 from reelscope.llm.exact_dedup import exact_duplicates
 from reelscope.llm.near_dedup import near_duplicates
 from reelscope.llm.passage_dedup import remove_repeated_passages
-from reelscope.llm.substring_dedup import remove_repeated_substrings
+from reelscope.llm.substring_dedup import cut_strings, remove_repeated_substrings, suffix_order
 
 LONG = " ".join(f"w{i}" for i in range(120))
 # Made up for the test: nulls, empty and white-space texts, runs, repeated rows and periodic text.
@@ -145,3 +149,29 @@ def test_near_duplicates_in_a_large_group(spark, monkeypatch):
     assert 1 < len(set(classes.values())) < 150
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.class_id for r in found} == classes
+
+
+def test_names_of_many_blocks_are_matched_in_one_pass():
+    rng = np.random.default_rng(3)
+    few = [np.sort(rng.integers(0, 40, size).astype(np.uint64)) for size in (0, 9, 1, 0, 12, 30, 0)]
+    together = np.concatenate(few).tolist()
+    assert [keys.tolist() for keys in standing_in_several(few)] == \
+        [sorted({k for k in keys.tolist() if together.count(k) > 1}) for keys in few]
+    many = [np.sort(rng.integers(0, 200_000, 200).astype(np.uint64)) for _ in range(4_000)]
+    start = time.process_time()
+    standing_in_several(many)
+    assert time.process_time() - start < 5  # comparing every block with all names takes minutes
+
+
+def test_strings_spread_evenly_over_parts():
+    rng = random.Random(5)
+    strings = cut_strings(lay_out(["".join(rng.choices("abcdefgh ", k=200_000))]), 50)
+    sizes = np.diff(part_edges(np.sort(strings.name), 50))
+    assert sizes.max() < 2 * sizes.mean()
+
+
+@pytest.mark.parametrize("width", [8, 9])
+def test_suffixes_are_ordered_by_their_first_window(width):
+    data = np.random.default_rng(2).integers(0, 3, 2_000).astype(np.uint8) * 120
+    order = suffix_order(data, np.arange(len(data) - width + 1), width)
+    assert order.tolist() == sorted(range(len(data) - width + 1), key=lambda i: data[i:i + width].tobytes())
