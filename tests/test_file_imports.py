@@ -15,7 +15,7 @@ import pytest
 
 from reelscope.operators import cuts
 from reelscope.plans import imports
-from reelscope.sources.files import PNG_PASSES, decode_png, sheet_records
+from reelscope.sources.files import PART_BYTES, PNG_PASSES, decode_png, gathered_rows, sheet_records
 from reelscope.sources.tables import Tables
 from tables import frame, video, write_tables
 
@@ -222,3 +222,19 @@ def test_text_maps(spark, tmp_path):
     assert found == {("ocr/v1.json", "v1"): texts, ("ocr/V1.JSON", "V1"): texts, ("ocr/v2.json", "v2"): {"a": "2", "h": "�"}}
     assert set(by_path(spark, tmp_path / "rejects")) == {"ocr/v3.json", "ocr/v4.json", "ocr/v5.json"}
     assert spark.read.parquet(f"{tmp_path}/texts").columns == ["media_id", "frame_file", "text"]
+
+
+# ---------------------------------------------------------------- size of what is handled at once
+
+def test_rows_of_small_files_travel_together():
+    def parse(content):
+        if content == b"bad":
+            raise ValueError("unreadable")
+        return [{"n": [len(content)], "data": [content]}]
+
+    small = [(str(i), b"bad" if i == 7 else b"x" * i) for i in range(1_000)]
+    parts = list(gathered_rows(small, parse, ["n", "data"]))
+    assert len(parts) == 1 and parts[0]["path"].tolist() == [path for path, _ in small]
+    assert parts[0].loc[7].tolist() == [None, None, "7", "unreadable"] and parts[0]["n"][8] == 8
+    large = list(gathered_rows([("a", b"x" * PART_BYTES), ("b", b"y" * PART_BYTES), ("c", None)], parse, ["n", "data"]))
+    assert [part["path"].tolist() for part in large] == [["a"], ["b"], ["c"]]
