@@ -238,3 +238,8 @@ def test_rows_of_small_files_travel_together():
     assert parts[0].loc[7].tolist() == [None, None, "7", "unreadable"] and parts[0]["n"][8] == 8
     large = list(gathered_rows([("a", b"x" * PART_BYTES), ("b", b"y" * PART_BYTES), ("c", None)], parse, ["n", "data"]))
     assert [part["path"].tolist() for part in large] == [["a"], ["b"], ["c"]]
+
+
+def test_each_image_is_decoded_once(spark, small_dir):
+    plan = imports.frame_pixels(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1
