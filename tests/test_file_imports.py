@@ -240,6 +240,12 @@ def test_rows_of_small_files_travel_together():
     assert [part["path"].tolist() for part in large] == [["a"], ["b"], ["c"]]
 
 
+def test_few_large_files_are_in_memory_at_once(spark):
+    files = spark.range(0, 40, 1, 1).selectExpr("cast(id as string) AS path", "cast(repeat('x', 1000000) AS binary) AS content")
+    found = files.mapInPandas(lambda batches: (batch[["path"]].assign(n=len(batch)) for batch in batches), "path string, n long")
+    assert found.agg({"n": "max"}).first()[0] <= 20
+
+
 def test_each_image_is_decoded_once(spark, small_dir):
     plan = imports.frame_pixels(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInPandas") == 1
