@@ -197,3 +197,16 @@ def test_saved_video_model_keeps_its_vocabulary_and_feature_order(spark, mid_dir
     assert len(names) == len(weights.first().w) == len(set(names))
     assert sum(n.startswith("term_") for n in names) == vocabulary.count() > 0
     assert 0 <= rows.agg({"pred_idx": "max"}).first()[0] < classes.count()
+
+
+def test_an_update_moves_all_layers_at_once():
+    rng, cfg = np.random.default_rng(4), mo.TrainConfig(hidden=5, batch_size=7)
+    start = mo._init_params(3, 2, cfg.hidden, rng)
+    x, y = rng.standard_normal((7, 3)), rng.integers(0, 2, 7)
+    flat = mo._flatten(start)
+    learner = mo._Learner(np.concatenate([flat, np.zeros(2 * len(flat) + 1)]), [a.shape for a in start], cfg, 2)
+    learner.learn(x, y)
+    assert all(np.shares_memory(layer, learner.flat) for layer in learner.params)
+    # The first step of Adam: the gradient over its own size.
+    for before, after, grad in zip(start, learner.params, mo._forward_backward(start, x, y, np.ones(2))[1]):
+        np.testing.assert_allclose(after, before - cfg.lr * grad / (np.abs(grad) + cfg.eps))
