@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscope.operators import annotations as ann
 from reelscope.operators import text as tx
@@ -45,6 +47,19 @@ def test_attached_csv_round_trip(spark, text_case, tmp_path):
     assert texts[3] == ""
 
 
+def test_long_text_of_many_annotations_is_stored_once(spark, tmp_path):
+    words = spark.range(100).select(F.lit("long").alias("media_id"), F.format_string("%06d.jpg", "id").alias("frame_file"),
+                                    F.expr("array_join(transform(sequence(1, 300), i -> sha2(cast(id * 300 + i as string), 256)), ' ')").alias("text"))
+    annotations = spark.range(300).select(F.col("id").alias("ann_id"), F.lit("long.mp4").alias("video_name"),
+                                          *[F.lit("x").alias(c) for c in ("start_time", "end_time", "label")])
+    tx.attach_text(annotations, words).write.parquet(str(tmp_path / "attached"))
+    back = spark.read.parquet(str(tmp_path / "attached"))
+    text = " ".join(r.text for r in words.orderBy("frame_file").collect())
+    assert back.groupBy(F.sha2("ocr_text", 256)).count().collect() == [(hashlib.sha256(text.encode()).hexdigest(), 300)]
+    stored = sum(f.stat().st_size for f in (tmp_path / "attached").glob("*.parquet"))
+    assert stored < 10 * len(text)
+
+
 def test_frame_text_map_json_round_trip(spark, text_case, tmp_path):
     direct = media.frame_text_maps(spark, text_case)
     back = media.frame_text_maps(spark, text_case, out_path=str(tmp_path / "maps"))
