@@ -34,8 +34,7 @@ from reelscope.session import materialize
 KEYS = ["media_id", "start_ms", "end_ms"]
 NB_KEYS = [f"nb_{c}" for c in KEYS]
 OUT_COLUMNS = KEYS + ["rank"] + NB_KEYS + ["similarity"]
-CELL_SCHEMA = ("media_id string, start_ms long, end_ms long, "
-               "nb_media_id string, nb_start_ms long, nb_end_ms long, similarity double")
+CELL_SCHEMA = "item long, nb_item long, similarity double"
 DIGITS = 9          # of a unit vector; similarities are right to about as many
 ROWS_AT_ONCE = 512  # of a cell's similarity matrix
 
@@ -62,28 +61,30 @@ def _cell_codes(vec, planes: np.ndarray):
 
 
 def _halved(cells: DataFrame, cell_size: int, tables: int, dim: int, rng: np.random.Generator) -> list[DataFrame]:
-    """The rows of ``cells`` (t, c, vec, ...), with every cell halved until it has ``cell_size`` rows at most."""
-    small = []
+    """The rows of ``cells`` (t, c, vec, ...), with every cell halved until it has ``cell_size`` rows at most.
+
+    Large cells are few beside the items, so their table is broadcast and rows stay where they are.
+    """
+    small, cell = [], ["t", "c"]
     while True:
         ways = F.array(*[F.array(*[F.lit(float(x)) for x in way]) for way in rng.standard_normal((tables, dim))])
-        placed = cells.withColumn("_way", F.element_at(ways, F.col("t") + 1)) \
-            .withColumn("_at", dot_fixed(F.col("vec"), F.col("_way"), dim)).drop("_way")
-        large = materialize(placed.groupBy("t", "c").agg(F.count(F.lit(1)).alias("_n"),
-                                                         F.percentile_approx("_at", 0.5).alias("_mid"))
-                            .filter(F.col("_n") > cell_size).drop("_n"))
+        large = materialize(cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > cell_size).drop("_n"))
         if large.isEmpty():
             return small + [cells]
-        small.append(cells.join(large, ["t", "c"], "left_anti"))
-        cells = materialize(placed.join(large, ["t", "c"])
+        small.append(cells.join(F.broadcast(large), cell, "left_anti"))
+        placed = cells.join(F.broadcast(large), cell).withColumn("_way", F.element_at(ways, F.col("t") + 1)) \
+            .withColumn("_at", dot_fixed(F.col("vec"), F.col("_way"), dim)).drop("_way")
+        middles = placed.groupBy(*cell).agg(F.percentile_approx("_at", 0.5).alias("_mid"))
+        cells = materialize(placed.join(F.broadcast(middles), cell)
                             .withColumn("c", F.xxhash64("c", F.col("_at") > F.col("_mid")))
                             .drop("_at", "_mid"))
 
 
 def _best_in_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` most similar items of other videos for each item of a cell; ties by key order."""
-    cell = cell.sort_values(KEYS, ignore_index=True)
-    vecs = np.stack(cell["vec"].to_numpy())
-    video = pd.factorize(cell["media_id"])[0]
+    """The ``k`` most similar items of other videos for each item of a cell; ties by item number."""
+    cell = cell.sort_values("item", ignore_index=True)
+    vecs = np.stack(cell["vec"].to_numpy()) / 10.0**DIGITS
+    item, video = cell["item"].to_numpy(), pd.factorize(cell["video"])[0]
     later = np.arange(len(cell)) * 1e-15  # below any difference that counts; settles ties
     mine, other = [], []
     for lo in range(0, len(cell), ROWS_AT_ONCE):
@@ -95,12 +96,10 @@ def _best_in_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
         mine.append(row + lo)
         other.append(best[row, place])
     mine, other = np.concatenate(mine), np.concatenate(other)
-    found = pd.concat([cell.loc[mine, KEYS].reset_index(drop=True),
-                       cell.loc[other, KEYS].set_axis(NB_KEYS, axis=1).reset_index(drop=True)], axis=1)
-    return found.assign(similarity=(vecs[mine] * vecs[other]).sum(axis=1))
+    return pd.DataFrame({"item": item[mine], "nb_item": item[other], "similarity": (vecs[mine] * vecs[other]).sum(axis=1)})
 
 
-def _top_k(scored: DataFrame, k: int) -> DataFrame:
+def _top_k(scored: DataFrame, k: int, keys: list[str] = KEYS, nb_keys: list[str] = NB_KEYS) -> DataFrame:
     """Keep the k best candidates per item; ties by the neighbour's keys.
 
     A neighbour met in several hash tables appears several times with the
@@ -109,11 +108,11 @@ def _top_k(scored: DataFrame, k: int) -> DataFrame:
     Each item has at most k candidates per table, so the window's groups
     are small.
     """
-    w = Window.partitionBy(*KEYS).orderBy(F.desc("similarity"), *NB_KEYS)
+    w = Window.partitionBy(*keys).orderBy(F.desc("similarity"), *nb_keys)
     return (scored.withColumn("rank", F.dense_rank().over(w))
             .filter(F.col("rank") <= k)
-            .dropDuplicates(KEYS + ["rank"])
-            .select(*KEYS, F.col("rank").cast("int").alias("rank"), *NB_KEYS, "similarity"))
+            .dropDuplicates([*keys, "rank"])
+            .select(*keys, F.col("rank").cast("int").alias("rank"), *nb_keys, "similarity"))
 
 
 def _first_of_others(asking: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -171,27 +170,32 @@ def similar_segments(items: DataFrame, k: int = 5, tables: int = 24, cell_size:
     if base.filter(F.size("vec") != dim).limit(1).count():
         raise ValueError(f"every image vector must have {dim} values")
     nonzero = base.filter(F.col("_norm") > 0).drop("_norm")
-    firsts = materialize(_first_of_direction(nonzero, k))
+    # Every item goes to many cells.  There it is a number, which follows the order of the
+    # keys, with its vector as whole billionths.
+    firsts = materialize(_first_of_direction(nonzero, k).orderBy(*KEYS).withColumn("item", F.monotonically_increasing_id()))
     n_items = firsts.count()
 
     rng = np.random.default_rng(seed)
-    searched = firsts.drop("_item")
+    searched = firsts.select("item", F.min("item").over(Window.partitionBy("media_id")).alias("video"), "vec")
+    whole = F.transform("vec", lambda x: F.when(~F.isnan(x), F.round(x * 10**DIGITS).cast("int"))).alias("vec")
     if n_items <= cell_size:
-        cells = [searched.withColumns({"t": F.lit(0), "c": F.lit(0).cast("long")})]
+        cells = [searched.select("item", "video", whole, F.lit(0).alias("t"), F.lit(0).cast("long").alias("c"))]
     else:
         bits = math.ceil(math.log2(n_items / cell_size))
         codes = _cell_codes(F.col("vec"), rng.standard_normal((tables, bits, dim)))
-        coded = materialize(searched.select("*", F.posexplode(codes).alias("t", "c")))
-        cells = _halved(coded, cell_size, tables, dim, rng)
+        coded = materialize(searched.select("item", "video", whole, codes.alias("codes")))
+        cells = _halved(coded.select("item", "video", "vec", F.posexplode("codes").alias("t", "c")), cell_size, tables, dim, rng)
     every = cells[0]
     for more in cells[1:]:
         every = every.unionByName(more)
     pairs = every.groupBy("t", "c").applyInPandas(lambda cell: _best_in_cell(cell, k), CELL_SCHEMA)
-    found = _top_k(pairs, k)
+    names = firsts.select("item", *KEYS)
+    found = _top_k(pairs, k, ["item"], ["nb_item"]).join(names, "item").join(names.toDF("nb_item", *NB_KEYS), "nb_item") \
+        .select(*OUT_COLUMNS)
 
     if n_items < nonzero.count():
         found = materialize(found)
-        repeats = nonzero.join(searched.select(*KEYS), KEYS, "left_anti")
+        repeats = nonzero.join(firsts.select(*KEYS), KEYS, "left_anti")
         found = found.unionByName(_top_k(_answers_of_repeats(repeats, firsts, found, dim), k))
     zero = base.filter(F.col("_norm") == 0)
     if zero.isEmpty():

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -96,6 +98,19 @@ def test_similar_segments_finds_neighbours_at_any_density(spark, kind, n):
     assert np.mean(recall) >= 0.9
 
 
+def test_similar_segments_moves_little_data(spark):
+    """Items go to 24 cells each, so what they carry there decides how much is exchanged."""
+    n = 12_000
+    vecs = _clouds("spread", n, np.random.default_rng(4))
+    df = spark.createDataFrame([(hashlib.sha256(b"%d" % (i % 500)).hexdigest(), i, i + 1, x.tolist()) for i, x in enumerate(vecs)],
+                               "media_id string, start_ms long, end_ms long, image_vec array<double>")
+    files = lambda: {f: f.stat().st_size for f in Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data")}
+    before = files()
+    assert sim.similar_segments(df, k=5, cell_size=1024).count() == 5 * n
+    exchanged = sum(size for f, size in files().items() if f not in before)
+    assert 0 < exchanged < 24 * n * 250
+
+
 def test_similar_segments_offers_zero_vectors_before_opposite_ones(spark):
     vec = lambda x: [float(x)] + [0.0] * 15
     rows = [("a", 0, 1, vec(1)), ("b", 0, 1, vec(-1)), ("c", 0, 1, vec(0)), ("c", 2, 3, vec(0)), ("d", 0, 1, vec(2)), ("a", 5, 6, vec(0))]
