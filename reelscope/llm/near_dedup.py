@@ -16,6 +16,7 @@ from reelscope.llm.stored import stored
 SMALL_BUCKET = 24   # members whose pairs are all compared at once
 CENTRES = 64        # most central members that all others are compared with before any of them leads
 BLOCK = 250_000     # shingles on each side of one comparison in a large bucket
+MARKS = 1 << 25     # bits that stand for the ids of documents whose shingles are compared
 DRAW = np.uint64(0xA0761D6478BD642F)
 
 
@@ -92,6 +93,18 @@ def links_of_leaders(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def possibly_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``, and a small share of the others.
+
+    Ids become bits of a broadcast table of bounded size, so rows with long texts are
+    picked where they are instead of being shuffled for a join.
+    """
+    place = f"pmod(xxhash64(id), {MARKS}L)"
+    word, bit = F.expr(f"{place} div 64").alias("word"), f"int({place} % 64)"
+    marks = ids.groupBy(word).agg(F.expr(f"bit_or(shiftleft(1L, {bit}))").alias("bits"))
+    return rows.select("*", word).join(F.broadcast(marks), "word").where(f"getbit(bits, {bit}) = 1").select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                     width: int = 5, bands: int = 20, rows: int = 5) -> DataFrame:
     """Give every document the class of near-duplicates that it belongs to.
@@ -157,9 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                     "set": pd.Series([code[a:b].view(np.int32)[::2] for a, b in zip(edge[:-1], edge[1:])],
                                                       dtype=object)})
 
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    sets = stored(known.join(wanted, "id", "left_semi").mapInPandas(read, "node long, set array<int>")
-                       .dropDuplicates(["node"]))
+    wanted = members.select(F.col("node").alias("id"))
+    sets = stored(possibly_among(known, wanted).mapInPandas(read, "node long, set array<int>").dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("set_a", "set_b"))

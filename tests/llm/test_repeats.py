@@ -135,6 +135,17 @@ def test_near_duplicates_with_a_repeated_line(spark):
     assert {r.doc_id: r.class_id for r in found} == classes
 
 
+def test_documents_to_compare_are_picked_where_they_are(spark, capsys):
+    docs = spark.range(100_000).withColumn("text", F.lit("some text"))
+    wanted = docs.select("id").where("id % 10 = 0")
+    found = near_dedup.possibly_among(docs, wanted)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning(id" not in plan
+    assert found.where("id % 10 = 0").count() == 10_000
+    assert found.count() < 10_500
+
+
 def test_near_duplicates_in_a_large_group(spark, monkeypatch):
     """Variants of one text, some just too different from all others, compared in several blocks."""
     monkeypatch.setattr(near_dedup, "BLOCK", 3_000)
