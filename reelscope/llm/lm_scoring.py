@@ -10,7 +10,7 @@ pseudo-log-likelihood.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,7 @@ from reelscope.session import materialize
 TOKENS = 256       # classes: 0 marks the edge of a text, then come frequent words, then word shapes
 SHAPES = 48
 COUNTED = 1 << 16  # words whose counts every task holds; those of all others are joined
+AT_ONCE = 1 << 18  # characters whose words are laid out together, so that their arrays use the same memory again
 WIDTH, HIDDEN = 16, 32
 
 
@@ -64,16 +65,29 @@ def input_rows(found: Words, ids: np.ndarray, own: int) -> np.ndarray:
     return np.concatenate([ids[:, None], TOKENS + pick.astype(np.int64)], axis=1)
 
 
+def add_up(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys, the total of ``n`` for each, and one place where it stands."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    start = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[start], np.add.reduceat(n[order], start), order[start]
+
+
 def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Hash, shape class and count of the different words."""
+    def counted(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+        block = lay_out(texts)
+        found = words(block)
+        code, n, at = add_up(found.code, np.ones(len(found.code), dtype=np.int64))
+        return code, n, token_ids(block, found, np.zeros(0, dtype=np.uint64))[at]
+
     for frame in frames:
         texts = frame["text"].tolist()
         for lo, hi in portions(texts):
-            block = lay_out(texts[lo:hi])
-            found = words(block)
-            code, first, n = np.unique(found.code, return_index=True, return_counts=True)
-            shape = token_ids(block, found, np.zeros(0, dtype=np.uint64))[first]
-            yield pd.DataFrame({"code": code.view(np.int64), "shape": shape, "n": n.astype(np.int64)})
+            some = texts[lo:hi]
+            code, n, shape = map(np.concatenate, zip(*(counted(some[a:b]) for a, b in portions(some, AT_ONCE))))
+            code, n, at = add_up(code, n)
+            yield pd.DataFrame({"code": code.view(np.int64), "shape": shape[at], "n": n})
 
 
 # Weights ---------------------------------------------------------------------------
@@ -99,50 +113,61 @@ def hidden_values(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray)
     return inputs, np.concatenate([hidden, np.ones_like(hidden[:, :1])], axis=1)
 
 
-def class_scores(hidden: np.ndarray, out: np.ndarray) -> np.ndarray:
-    """Scores of all classes, whose exponentials are finite; the last row of ``out`` is the bias."""
-    scores = hidden @ out
+def class_scores(hidden: np.ndarray, out: np.ndarray, block: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Scores of all classes for ``block`` rows at a time; their exponentials are finite.
+
+    The last row of ``out`` is the bias.  A block should fit into the processor's cache.
+    """
     # Hidden values lie between -1 and 1, so small weights can't give scores that need a shift.
-    if np.abs(out).sum(axis=0).max() > 60:
-        scores -= scores.max(axis=1, keepdims=True)
-    return scores
+    large = np.abs(out).sum(axis=0).max() > 60
+    for lo in range(0, len(hidden), block):
+        rows = slice(lo, lo + block)
+        scores = hidden[rows] @ out
+        if large:
+            scores -= scores.max(axis=1, keepdims=True)
+        yield rows, scores
 
 
-def log_chances(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, token: np.ndarray) -> np.ndarray:
+def log_chances(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, token: np.ndarray, block: int = 512) -> np.ndarray:
     """Log-probability of one class between each pair of neighbours."""
-    scores = class_scores(hidden_values(w, left, right)[1], np.concatenate([w["out"], w["bias"][None]]))
-    own = scores[np.arange(len(token)), token]
-    return own - np.log(np.exp(scores, out=scores) @ np.ones(TOKENS, dtype=scores.dtype))
+    hidden = hidden_values(w, left, right)[1]
+    own, total = np.empty_like(hidden[:, 0]), np.empty_like(hidden[:, 0])
+    one = np.ones(TOKENS, dtype=hidden.dtype)
+    for rows, scores in class_scores(hidden, np.concatenate([w["out"], w["bias"][None]]), block):
+        own[rows] = scores[np.arange(len(scores)), token[rows]]
+        total[rows] = np.exp(scores, out=scores) @ one
+    return own - np.log(total)
 
 
 def gradients(w: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray, row: np.ndarray, token: np.ndarray,
               n: np.ndarray, block: int = 512) -> dict[str, np.ndarray]:
     """Of the mean negative log-likelihood of classes seen ``n`` times between the neighbours of ``row``.
 
-    ``row`` ascends, and no pair of ``row`` and ``token`` comes twice.  Class scores are
-    worked out for ``block`` rows at a time, which fit into the processor's cache.
+    ``row`` ascends, and no pair of ``row`` and ``token`` comes twice.
     """
     inputs, hidden = hidden_values(w, left, right)
     out, one = np.concatenate([w["out"], w["bias"][None]]), np.ones(TOKENS, dtype=hidden.dtype)
     part = (n / n.sum()).astype(hidden.dtype)
     weight = np.bincount(row, part, len(left)).astype(hidden.dtype)
     slope, back = np.zeros_like(out), np.empty_like(hidden[:, :-1])
-    for lo in range(0, len(left), block):
-        rows, (first, last) = slice(lo, lo + block), np.searchsorted(row, [lo, lo + block])
-        error = class_scores(hidden[rows], out)
+    for rows, error in class_scores(hidden, out, block):
+        first, last = np.searchsorted(row, [rows.start, rows.stop])
         np.exp(error, out=error)
-        error *= (weight[rows] / (error @ one))[:, None]
-        error[row[first:last] - lo, token[first:last]] -= part[first:last]
-        slope += hidden[rows].T @ error
-        back[rows] = error @ w["out"].T
+        # Each row is its error divided by ``scale``, which then goes to the few hidden values, not to all classes.
+        scale, at = weight[rows] / (error @ one), row[first:last] - rows.start
+        error[at, token[first:last]] -= part[first:last] / scale[at]
+        slope += (hidden[rows] * scale[:, None]).T @ error
+        np.multiply(error @ w["out"].T, scale[:, None], out=back[rows])
     back *= 1 - hidden[:, :-1] ** 2
     reach = back @ w["hidden"].T
     found = {"hidden": inputs.T @ back, "bend": back.sum(axis=0), "out": slope[:-1], "bias": slope[-1]}
+    # Two values are added at once, as the parts of a complex number.
+    two, cells = np.result_type(reach, 1j), np.arange(WIDTH // 2)
     for k, at, part in (("left", left, reach[:, :WIDTH]), ("right", right, reach[:, WIDTH:])):
-        cell = at.reshape(len(at), -1, 1) * WIDTH + np.arange(WIDTH)
-        total = np.zeros(w[k].size, dtype=part.dtype)
-        np.add.at(total, cell.ravel(), np.broadcast_to(part[:, None], cell.shape).ravel())
-        found[k] = total.reshape(w[k].shape)
+        total, part = np.zeros(w[k].size // 2, dtype=two), np.ascontiguousarray(part).view(two).ravel()
+        for rows in at.reshape(len(at), -1).T:
+            np.add.at(total, (rows[:, None] * len(cells) + cells).ravel(), part)
+        found[k] = total.view(reach.dtype).reshape(w[k].shape)
     return found
 
 
@@ -165,6 +190,26 @@ def contexts(texts: list[str | None], vocabulary: np.ndarray, own: int) -> tuple
     return found, ids, *beside(found, input_rows(found, ids, own))
 
 
+def in_batches(parts: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of equally long arrays, ``size`` at a time, however many each part has."""
+    held: tuple[np.ndarray, ...] = ()
+    for part in parts:
+        held = tuple(np.concatenate(pair) for pair in zip(held, part)) if held else part
+        full = len(held[0]) // size * size
+        for lo in range(0, full, size):
+            yield tuple(values[lo:lo + size] for values in held)
+        held = tuple(values[full:] for values in held)
+    if held and len(held[0]):
+        yield held
+
+
+def word_examples(texts: list[str | None], vocabulary: np.ndarray, own: int, batch: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of the words of some texts, each word seen once between its neighbours."""
+    parts = (contexts(texts[lo:hi], vocabulary, own)[1:] for lo, hi in portions(texts, AT_ONCE))
+    for token, left, right in in_batches(parts, batch):
+        yield left, right, np.arange(len(token)), token, np.ones(len(token))
+
+
 def train(data: DataFrame, examples: Callable, w: dict[str, np.ndarray], rounds: int, rate: float) -> dict:
     """Fit the network to all ``examples`` that the rows of ``data`` give.
 
@@ -183,11 +228,18 @@ def train(data: DataFrame, examples: Callable, w: dict[str, np.ndarray], rounds:
             for left, right, row, token, n in examples(frames):
                 t += 1
                 seen += float(n.sum())
+                # The moments are kept as plain sums, 10 and 100 times the usual means.
+                root = math.sqrt(1 - 0.99 ** t)
                 for k, g in gradients(w, left, right, row, token, n).items():
-                    g = g.astype(np.float32)
-                    first[k] = 0.9 * first[k] + 0.1 * g
-                    second[k] = 0.99 * second[k] + 0.01 * g * g
-                    w[k] -= step * (first[k] / (1 - 0.9 ** t)) / (np.sqrt(second[k] / (1 - 0.99 ** t)) + 1e-8)
+                    first[k] *= 0.9
+                    first[k] += g
+                    second[k] *= 0.99
+                    second[k] += np.square(g, out=g)
+                    size = np.sqrt(second[k], out=g)
+                    size += 1e-7 * root
+                    change = np.divide(first[k], size, out=size)
+                    change *= step * root / (1 - 0.9 ** t)
+                    w[k] -= change
             if seen:
                 flat = np.concatenate([w[k].ravel() for k in names]).astype(float) * seen
                 yield pd.DataFrame({"at": np.arange(len(flat) + 1), "v": np.append(flat, seen)})
@@ -236,20 +288,17 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for frame in frames:
             texts = frame["text"].tolist()
             for lo, hi in portions(texts):
-                block = lay_out(texts[lo:hi])
-                value, n = np.unique(windows(block, words(block), vocabulary), return_counts=True)
-                yield pd.DataFrame({"window": value, "n": n.astype(np.int64)})
+                some = texts[lo:hi]
+                blocks = (lay_out(some[a:b]) for a, b in portions(some, AT_ONCE))
+                parts = (np.unique(windows(b, words(b), vocabulary), return_counts=True) for b in blocks)
+                value, n, _ = add_up(*map(np.concatenate, zip(*parts)))
+                yield pd.DataFrame({"window": value, "n": n})
 
     def all_examples(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
-        batch = max(512, own)
         for frame in frames:
             texts = frame["text"].tolist()
             for lo, hi in portions(texts):
-                _, ids, left, right = contexts(texts[lo:hi], vocabulary, own)
-                for at in range(0, len(ids), batch):
-                    part = slice(at, at + batch)
-                    token = ids[part]
-                    yield left[part], right[part], np.arange(len(token)), token, np.ones(len(token))
+                yield from word_examples(texts[lo:hi], vocabulary, own, max(512, own))
 
     counts = materialize(
         rows.select("text").mapInPandas(count_windows, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
@@ -258,16 +307,16 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("pair", F.col("of.t").alias("tokens"), F.col("of.n").alias("counts")))
     w = train(counts, counted_examples, new_weights(7, own), rounds=6, rate=0.01)
     w = train(rows.select("text"), all_examples, w, rounds=1, rate=0.002)
-    w = {k: v.astype(np.float32) for k, v in w.items()}
+    w, spread = {k: v.astype(np.float32) for k, v in w.items()}, -np.log(size)
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
-            for lo, hi in portions(texts):
+            for lo, hi in portions(texts, AT_ONCE):
                 found, ids, left, right = contexts(texts[lo:hi], vocabulary, own)
-                value = -np.log(size[ids])
-                for at in range(0, len(ids), 512):
-                    part = slice(at, at + 512)
+                value = spread[ids]
+                for at in range(0, len(ids), 4096):
+                    part = slice(at, at + 4096)
                     value[part] += log_chances(w, left[part], right[part], ids[part])
                 place = find(counted, found.code)
                 rare = ids >= TOKENS - SHAPES

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -173,6 +174,24 @@ def test_masked_model_learns_and_its_gradients_hold(spark):
     assert scores[0] > scores[99]
 
 
+def test_training_lays_out_few_words_at_once():
+    """The batches are those of all texts together, but memory for only a small part of them is ever needed."""
+    draw = np.random.default_rng(5)
+    texts = [None, ""] + [" ".join(map(str, draw.integers(0, 5000, 400))) for _ in range(2000)]
+    known = np.zeros(0, dtype=np.uint64)
+    _, *whole = lm_scoring.contexts(texts, known, 100)
+    tracemalloc.start()
+    seen = 0
+    for left, right, row, token, n in lm_scoring.word_examples(texts, known, 100, 3000):
+        part = slice(seen, seen + 3000)
+        assert all(np.array_equal(a, b[part]) for a, b in zip((token, left, right), whole))
+        assert np.array_equal(row, np.arange(len(token))) and n.sum() == len(token)
+        seen += len(token)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert seen == 800_000 and peak < 20e6
+
+
 def test_rare_words_have_their_own_probabilities(spark):
     """Words beyond the most frequent ones: known ones score above unknown ones of the same shape, by their counts."""
     draw = np.random.default_rng(4)
